@@ -167,9 +167,12 @@ def salesrep_order_aging(order_lines: DataFrame, settings: ReportSettings = WEEK
 
 
 def quote_summary(quote_lines: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
-    lines = branch_quote_lines(quote_lines, settings).withColumns(
-        {"month": F.month("order_date"), "year": F.year("order_date")}
-    )
+    return summarize_branch_quotes(branch_quote_lines(quote_lines, settings))
+
+
+def summarize_branch_quotes(branch_lines: DataFrame) -> DataFrame:
+    """Quote value per branch, customer, taker, rep, quote, PO, job, item and month."""
+    lines = branch_lines.withColumns({"month": F.month("order_date"), "year": F.year("order_date")})
     keys = [
         "location_id", "prefix", "customer_name", "created_by", "last_name", "order_no",
         "po_no", "job_name", "item_id", "month", "year",
@@ -177,27 +180,31 @@ def quote_summary(quote_lines: DataFrame, settings: ReportSettings = WEEKLY) ->
     return grouped_summary(lines, keys, {"open_value": exact_total("open_value")})
 
 
-def _orders_with_job(order_lines: DataFrame, settings: ReportSettings) -> DataFrame:
-    return branch_order_lines(order_lines, settings).withColumn(
-        "job_name", F.coalesce(F.col("job_name"), F.lit(NOT_AVAILABLE))
-    )
+def _with_job(branch_lines: DataFrame) -> DataFrame:
+    return branch_lines.withColumn("job_name", F.coalesce(F.col("job_name"), F.lit(NOT_AVAILABLE)))
 
 
-def orders_by_taker(order_lines: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+def summarize_orders_by_taker(branch_lines: DataFrame) -> DataFrame:
+    """Rounded open value per branch, taker, customer, PO and job, from typed branch lines."""
     keys = ["location_id", "prefix", "created_by", "customer_name", "po_no", "job_name"]
-    return grouped_summary(
-        _orders_with_job(order_lines, settings), keys, {"open_value": rounded_total("open_value")}
-    )
+    return grouped_summary(_with_job(branch_lines), keys, {"open_value": rounded_total("open_value")})
 
 
-def orders_by_customer(order_lines: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+def summarize_orders_by_customer(branch_lines: DataFrame) -> DataFrame:
+    """Rounded open value per branch, customer, taker, order, rep, PO, job and order date."""
     keys = [
         "location_id", "prefix", "customer_name", "created_by", "order_no", "salesrep",
         "po_no", "job_name", "order_date",
     ]
-    return grouped_summary(
-        _orders_with_job(order_lines, settings), keys, {"open_value": rounded_total("open_value")}
-    )
+    return grouped_summary(_with_job(branch_lines), keys, {"open_value": rounded_total("open_value")})
+
+
+def orders_by_taker(order_lines: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+    return summarize_orders_by_taker(branch_order_lines(order_lines, settings))
+
+
+def orders_by_customer(order_lines: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+    return summarize_orders_by_customer(branch_order_lines(order_lines, settings))
 
 
 def branch_coverage(

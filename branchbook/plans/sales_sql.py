@@ -274,9 +274,3 @@ SELECT order_no, line_no, location_id, order_date AS order_date_text,
        CASE WHEN ts IS NULL THEN 'bad_order_date' ELSE 'null_open_value' END AS reason
 FROM l WHERE ts IS NULL OR open_value IS NULL
 """
-
-QUOTES_ORDERS_RUN_SQL = f"""
-SELECT 'quotes' AS report, * FROM ({QUOTE_AGING_SQL})
-UNION ALL
-SELECT 'orders' AS report, * FROM ({ORDER_AGING_SQL})
-"""

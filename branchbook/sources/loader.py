@@ -110,3 +110,40 @@ def read_jdbc(
     # Databases fold identifier case; reports use lower-case names.
     df = df.toDF(*[c.lower() for c in df.columns])
     return conform(df, table)
+
+
+class JdbcSource:
+    """The ERP extracts read from a relational database.
+
+    ``ranges`` maps a table to ``(column, lower, upper, partitions)`` so that
+    large tables are read in parallel key ranges; ``relations`` maps a table
+    to the database relation (or parenthesised query) that holds it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        relations: Mapping[str, str] | None = None,
+        ranges: Mapping[str, tuple[str, int, int, int]] | None = None,
+    ):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties or {})
+        self.relations = dict(relations or {})
+        self.ranges = dict(ranges or {})
+
+    def table(self, table: str) -> DataFrame:
+        kwargs = {}
+        if table in self.ranges:
+            column, lower, upper, parts = self.ranges[table]
+            kwargs = dict(partition_column=column, lower_bound=lower, upper_bound=upper, num_partitions=parts)
+        return read_jdbc(
+            self.spark, self.url, table, self.relations.get(table, table), self.properties, **kwargs
+        )
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in REQUIRED:
+            return self.table(name)
+        raise AttributeError(name)
