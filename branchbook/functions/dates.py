@@ -33,20 +33,36 @@ def parse_db_timestamp(text: str | Column) -> Column:
     return F.when(t.rlike(DB_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def elapsed_days(start: str | Column, as_of: dt.datetime) -> Column:
-    """Whole 24-hour periods from ``start`` to ``as_of``, rounded down.
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, with no time zone applied.
 
-    Exact integer arithmetic on microseconds; a start after ``as_of`` gives a
-    negative number (one hour ahead gives -1).
+    Built from the calendar date and the wall-clock time, so the session time
+    zone (and its daylight-saving shifts) never enters the arithmetic.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(start), ts_literal(as_of))
+    t = _col(ts)
+    day = F.unix_date(F.to_date(t)).cast("long") * F.lit(MICROS_PER_DAY)
+    clock = (F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60) * F.lit(1_000_000)
+    return day + clock + F.date_format(t, "ssSSSSSS").cast("long")
+
+
+def floor_days(micros: Column) -> Column:
+    """Whole days in a microsecond span, rounded down (exact integer arithmetic)."""
     day = F.lit(MICROS_PER_DAY)
     return ((micros - F.pmod(micros, day)) / day).cast("int")
 
 
+def elapsed_days(start: str | Column, as_of: dt.datetime | Column) -> Column:
+    """Whole 24-hour periods from ``start`` to ``as_of``, rounded down.
+
+    A start after ``as_of`` gives a negative number (one hour ahead gives -1).
+    """
+    end = ts_literal(as_of) if isinstance(as_of, dt.datetime) else as_of
+    return floor_days(ntz_micros(end) - ntz_micros(start))
+
+
 def fractional_days(start: str | Column, as_of: dt.datetime) -> Column:
     """Days from ``start`` to ``as_of`` as a double."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), ts_literal(as_of))
+    micros = ntz_micros(ts_literal(as_of)) - ntz_micros(start)
     return micros.cast("double") / F.lit(float(MICROS_PER_DAY))
 
 

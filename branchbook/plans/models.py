@@ -126,9 +126,7 @@ def weekly_open_value(order_lines: DataFrame, run_times: list[dt.datetime], sett
     lines = branch_order_lines(order_lines, settings).where(F.col("order_date").isNotNull())
     reduced = lines.groupBy("location_id", "prefix", "order_date").agg(F.sum("open_value").alias("open_value"))
     per_run = reduced.withColumn("as_of", F.explode(F.array(*[ts_literal(t) for t in run_times])))
-    micros = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("as_of"))
-    day = F.lit(86_400_000_000)
-    per_run = per_run.where(((micros - F.pmod(micros, day)) / day) > 0)
+    per_run = per_run.where(elapsed_days("order_date", F.col("as_of")) > 0)
     return per_run.groupBy("location_id", "prefix", "as_of").agg(
         F.sum("open_value").cast("decimal(29,4)").alias("open_value")
     )
@@ -148,7 +146,7 @@ def open_order_value_forecast(
     first = settings.as_of - dt.timedelta(days=7 * (history_weeks - 1))
     runs = weekly_run_times(first, settings.as_of)
     history = weekly_open_value(order_lines, runs, settings)
-    week = (F.timestamp_diff("DAY", ts_literal(first), F.col("as_of")) / 7).cast("double")
+    week = (elapsed_days(ts_literal(first), F.col("as_of")) / 7).cast("double")
     y = F.col("open_value").cast("double")
     fit = history.groupBy("location_id", "prefix").agg(
         F.regr_slope(y, week).alias("slope"),

@@ -142,9 +142,7 @@ def weekly_aging_history(
         F.sum("open_value").alias("open_value")
     )
     per_run = reduced.withColumn("as_of", F.explode(F.array(*[ts_literal(t) for t in run_times])))
-    micros = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("as_of"))
-    day = F.lit(86_400_000_000)
-    per_run = per_run.withColumn("age_days", ((micros - F.pmod(micros, day)) / day).cast("int"))
+    per_run = per_run.withColumn("age_days", elapsed_days("order_date", F.col("as_of")))
     aged = with_age_bucket(per_run, "age_days", settings.buckets)
     return aged.groupBy("as_of", "sales_location", "age_bucket", "bucket_order").agg(
         rounded_total("open_value").alias("open_value")
