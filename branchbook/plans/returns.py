@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from branchbook.config import WEEKLY, ReportSettings
 from branchbook.functions.buckets import with_age_bucket
 from branchbook.functions.dates import calendar_days, elapsed_days
-from branchbook.functions.numeric import exact_total, rounded_total, thousands_text
+from branchbook.functions.numeric import count_where, exact_total, rounded_total, thousands_text
 from branchbook.operators.lookups import code_name, with_address_flag, with_address_name
 from branchbook.operators.summaries import spread_years
 from branchbook.sources.loader import ErpSource
@@ -109,6 +109,23 @@ def display_formatted_totals(rma_lines: DataFrame) -> DataFrame:
     )
 
 
+def rma_lines_quality(rma_lines: DataFrame) -> DataFrame:
+    """Per location: repeats, lines not open, missing dates, values and names, name spellings.
+
+    Lines that share (order_no, line_no) are copies of one another, so
+    repeats are the rows beyond the distinct line keys.
+    """
+    return rma_lines.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        (F.count(F.lit(1)) - F.countDistinct("order_no", "line_no")).alias("repeated_rows"),
+        count_where(~F.coalesce(F.col("qty_open") > 0, F.lit(False))).alias("not_open"),
+        count_where(F.col("order_date").isNull()).alias("null_order_date"),
+        count_where(F.col("open_line_value").isNull()).alias("null_open_value"),
+        count_where(F.col("location_name").isNull()).alias("null_location_name"),
+        F.countDistinct("location_name").alias("name_spellings"),
+    )
+
+
 # ---------------------------------------------------------------- supplier returns
 
 
@@ -405,6 +422,10 @@ def run_rma_aging(spark: SparkSession, source_dir: str, settings: ReportSettings
     return rma_aging(ErpSource(spark, source_dir).rma_lines, settings)
 
 
+def run_rma_lines_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rma_lines_quality(ErpSource(spark, source_dir).rma_lines)
+
+
 def run_rma_customer_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     return rma_customer_exposure(ErpSource(spark, source_dir).rma_lines)
 

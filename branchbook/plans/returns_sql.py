@@ -202,3 +202,13 @@ WITH c AS (
 )
 SELECT reason, count(*) AS line_count FROM r WHERE reason IS NOT NULL GROUP BY reason
 """
+
+RMA_LINES_QUALITY_SQL = """
+SELECT location_id, count(*) AS row_count, count(*) - count(DISTINCT (order_no, line_no)) AS repeated_rows,
+       count(*) FILTER (WHERE qty_open IS NULL OR qty_open <= 0) AS not_open,
+       count(*) FILTER (WHERE order_date IS NULL) AS null_order_date,
+       count(*) FILTER (WHERE open_line_value IS NULL) AS null_open_value,
+       count(*) FILTER (WHERE location_name IS NULL) AS null_location_name,
+       count(DISTINCT location_name) AS name_spellings
+FROM rma_lines GROUP BY location_id
+"""

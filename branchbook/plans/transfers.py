@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from branchbook.config import NOT_AVAILABLE, WEEKLY, ReportSettings
 from branchbook.functions.dates import calendar_days
 from branchbook.functions.numeric import count_where
-from branchbook.operators.lookups import is_exactly, is_not_exactly, normalize_flag, with_address_name
+from branchbook.operators.lookups import (
+    is_exactly,
+    is_not_exactly,
+    normalize_flag,
+    with_address_flag,
+    with_address_name,
+)
 from branchbook.operators.summaries import grouped_summary
 from branchbook.sources.loader import ErpSource
 
@@ -239,6 +245,33 @@ def column_width_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def transfer_hdr_quality(transfer_hdr: DataFrame, address: DataFrame) -> DataFrame:
+    """Per sending location: repeats, missing or inconsistent dates, stray flags and unknown ids.
+
+    Header rows that share a transfer number are copies of one another, so
+    repeats are the rows beyond the distinct transfer numbers.
+    """
+    hdr = with_address_flag(transfer_hdr, address, "from_location_id", "__from_known")
+    hdr = with_address_flag(hdr, address, "to_location_id", "__to_known")
+    hdr = with_address_flag(hdr, address, "carrier_id", "__carrier_known")
+    shipped = is_exactly("shipped_flag", "Y")
+    lower_flag = F.lit(False)
+    for c in ("shipped_flag", "complete_flag", "delete_flag", "approved"):
+        lower_flag = lower_flag | is_exactly(c, "y")
+    return hdr.groupBy("from_location_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        (F.count(F.lit(1)) - F.countDistinct("transfer_no")).alias("repeated_rows"),
+        count_where(F.col("transfer_date").isNull()).alias("null_transfer_date"),
+        count_where(F.col("date_created") > F.col("transfer_date")).alias("created_after_transfer"),
+        count_where(shipped & F.col("shipping_date").isNull()).alias("shipped_without_date"),
+        count_where(~shipped & F.col("received_date").isNotNull()).alias("received_not_shipped"),
+        count_where(lower_flag).alias("lower_case_flags"),
+        count_where(~F.col("__to_known")).alias("unknown_to_location"),
+        count_where(F.col("carrier_id").isNotNull() & ~F.col("__carrier_known")).alias("unknown_carrier"),
+        F.max(F.when(F.col("__from_known"), 0).otherwise(1)).cast("int").alias("unknown_from_location"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder of extracts
 
 
@@ -288,6 +321,11 @@ def run_transfer_link_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     return transfer_link_fanout(src.transfer_hdr, src.transfer_order_link)
 
 
+def run_transfer_hdr_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = ErpSource(spark, source_dir)
+    return transfer_hdr_quality(src.transfer_hdr, src.address)
+
+
 def run_column_width_profile(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:

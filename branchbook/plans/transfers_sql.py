@@ -152,3 +152,22 @@ FROM (SELECT unnest(['transfer_no', 'from_name', 'to_name', 'transfer_date', 'sh
                      'delete_flag', 'days_since_transfer'], 1) AS ordinal) o
 LEFT JOIN u ON u.column_name = o.column_name
 """
+
+TRANSFER_HDR_QUALITY_SQL = """
+SELECT h.from_location_id, count(*) AS row_count, count(*) - count(DISTINCT h.transfer_no) AS repeated_rows,
+       count(*) FILTER (WHERE h.transfer_date IS NULL) AS null_transfer_date,
+       count(*) FILTER (WHERE h.date_created > h.transfer_date) AS created_after_transfer,
+       count(*) FILTER (WHERE h.shipped_flag = 'Y' AND h.shipping_date IS NULL) AS shipped_without_date,
+       count(*) FILTER (WHERE (h.shipped_flag IS NULL OR h.shipped_flag <> 'Y') AND h.received_date IS NOT NULL)
+         AS received_not_shipped,
+       count(*) FILTER (WHERE h.shipped_flag = 'y' OR h.complete_flag = 'y' OR h.delete_flag = 'y'
+                        OR h.approved = 'y') AS lower_case_flags,
+       count(*) FILTER (WHERE t.id IS NULL) AS unknown_to_location,
+       count(*) FILTER (WHERE h.carrier_id IS NOT NULL AND c.id IS NULL) AS unknown_carrier,
+       CAST(max(CASE WHEN f.id IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS unknown_from_location
+FROM transfer_hdr h
+LEFT JOIN address f ON f.id = h.from_location_id
+LEFT JOIN address t ON t.id = h.to_location_id
+LEFT JOIN address c ON c.id = h.carrier_id
+GROUP BY h.from_location_id
+"""
