@@ -8,37 +8,42 @@ from pyspark.sql import functions as F
 from branchbook.config import AgeBuckets
 
 
-def _bucket_case(age: Column, buckets: AgeBuckets, values: list) -> Column:
+def bucket_order(age: Column, buckets: AgeBuckets) -> Column:
+    """1-based position of the right-closed bucket holding ``age``; null for no bucket.
+
+    Edges are tested in increasing order, so each edge is compared once.
+    """
     edges = list(buckets.edges)
+    expr = F.when(age.isNull() | (age <= F.lit(edges[0])), F.lit(None))
+    for i, upper in enumerate(edges[1:]):
+        expr = expr.when(age <= F.lit(upper), F.lit(i + 1))
+    return expr.otherwise(F.lit(len(edges))).cast("int")
+
+
+def label_of(order: Column, buckets: AgeBuckets) -> Column:
+    """Label of a bucket position (null stays null)."""
     expr = None
-    for i, lower in enumerate(edges):
-        upper = edges[i + 1] if i + 1 < len(edges) else None
-        cond = age > F.lit(lower)
-        if upper is not None:
-            cond = cond & (age <= F.lit(upper))
-        expr = F.when(cond, values[i]) if expr is None else expr.when(cond, values[i])
+    for i, label in enumerate(buckets.labels):
+        cond = order == F.lit(i + 1)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
 
 
 def bucket_label(age: Column, buckets: AgeBuckets) -> Column:
     """Label of the right-closed bucket holding ``age``; null for no bucket."""
-    return _bucket_case(age, buckets, [F.lit(x) for x in buckets.labels])
-
-
-def bucket_order(age: Column, buckets: AgeBuckets) -> Column:
-    """1-based position of the bucket holding ``age``; null for no bucket."""
-    return _bucket_case(age, buckets, [F.lit(i + 1) for i in range(len(buckets.labels))])
+    return label_of(bucket_order(age, buckets), buckets)
 
 
 def with_age_bucket(df, age_col: str, buckets: AgeBuckets, drop_unbucketed: bool = True):
-    """Add ``age_bucket`` and ``bucket_order``; drop ages in no bucket by default."""
-    age = F.col(age_col)
-    out = df.withColumns(
-        {"age_bucket": bucket_label(age, buckets), "bucket_order": bucket_order(age, buckets)}
-    )
+    """Add ``bucket_order`` and ``age_bucket``; drop ages in no bucket by default.
+
+    Ages in no bucket are exactly those at or below the first edge (or
+    missing), so the drop is a plain comparison on the age.
+    """
     if drop_unbucketed:
-        out = out.where(F.col("bucket_order").isNotNull())
-    return out
+        df = df.where(F.col(age_col) > F.lit(buckets.edges[0]))
+    out = df.withColumn("bucket_order", bucket_order(F.col(age_col), buckets))
+    return out.withColumn("age_bucket", label_of(F.col("bucket_order"), buckets))
 
 
 def bucket_frame(spark, buckets: AgeBuckets):

@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 # Text timestamps as the database prints them: seconds, optionally milliseconds.
 DB_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{3})?$"
 
@@ -33,22 +31,15 @@ def parse_db_timestamp(text: str | Column) -> Column:
     return F.when(t.rlike(DB_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def ntz_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, with no time zone applied.
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Exact seconds from ``start`` to ``end`` (``timestamp_ntz``), as a decimal.
 
-    Built from the calendar date and the wall-clock time, so the session time
-    zone (and its daylight-saving shifts) never enters the arithmetic.
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval with no
+    time zone involved, so daylight-saving changes of the session time zone
+    never shift the result.  Each side is referenced once, which keeps the
+    expression small when Catalyst inlines it into filters.
     """
-    t = _col(ts)
-    day = F.unix_date(F.to_date(t)).cast("long") * F.lit(MICROS_PER_DAY)
-    clock = (F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60) * F.lit(1_000_000)
-    return day + clock + F.date_format(t, "ssSSSSSS").cast("long")
-
-
-def floor_days(micros: Column) -> Column:
-    """Whole days in a microsecond span, rounded down (exact integer arithmetic)."""
-    day = F.lit(MICROS_PER_DAY)
-    return ((micros - F.pmod(micros, day)) / day).cast("int")
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
 
 
 def elapsed_days(start: str | Column, as_of: dt.datetime | Column) -> Column:
@@ -57,13 +48,12 @@ def elapsed_days(start: str | Column, as_of: dt.datetime | Column) -> Column:
     A start after ``as_of`` gives a negative number (one hour ahead gives -1).
     """
     end = ts_literal(as_of) if isinstance(as_of, dt.datetime) else as_of
-    return floor_days(ntz_micros(end) - ntz_micros(start))
+    return F.floor(seconds_between(start, end) / F.lit(86400)).cast("int")
 
 
 def fractional_days(start: str | Column, as_of: dt.datetime) -> Column:
     """Days from ``start`` to ``as_of`` as a double."""
-    micros = ntz_micros(ts_literal(as_of)) - ntz_micros(start)
-    return micros.cast("double") / F.lit(float(MICROS_PER_DAY))
+    return seconds_between(start, ts_literal(as_of)).cast("double") / F.lit(86400.0)
 
 
 def calendar_days(start: str | Column, as_of: dt.datetime | Column) -> Column:

@@ -65,3 +65,11 @@ def test_link_table_is_reduced_before_the_join(spark, folder):
 
     text = plan_text(transfers.run_open_transfers(spark, folder))
     assert "partial_max(order_number" in text.replace(" ", "") or "partial_max(order_number" in text
+
+
+def test_age_and_bucket_expressions_are_not_copied_into_every_branch(spark, folder):
+    from branchbook.plans import sales
+
+    text = plan_text(sales.run_order_aging(spark, folder))
+    # The text-date parse appears once in the scan filter and once in the projection.
+    assert text.count("RLIKE") <= 4
