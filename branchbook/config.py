@@ -38,6 +38,8 @@ class AgeBuckets:
 
     edges: tuple[int, ...] = (0, 30, 60, 90, 180)
     labels: tuple[str, ...] = ("0-30", "30-60", "60-90", "90-180", "180+")
+    # Put an age equal to the first edge (0 by default) in the first bucket.
+    include_lowest: bool = False
 
     def __post_init__(self) -> None:
         if len(self.labels) != len(self.edges):

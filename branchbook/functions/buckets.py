@@ -14,7 +14,8 @@ def bucket_order(age: Column, buckets: AgeBuckets) -> Column:
     Edges are tested in increasing order, so each edge is compared once.
     """
     edges = list(buckets.edges)
-    expr = F.when(age.isNull() | (age <= F.lit(edges[0])), F.lit(None))
+    below = age < F.lit(edges[0]) if buckets.include_lowest else age <= F.lit(edges[0])
+    expr = F.when(age.isNull() | below, F.lit(None))
     for i, upper in enumerate(edges[1:]):
         expr = expr.when(age <= F.lit(upper), F.lit(i + 1))
     return expr.otherwise(F.lit(len(edges))).cast("int")
@@ -41,7 +42,9 @@ def with_age_bucket(df, age_col: str, buckets: AgeBuckets, drop_unbucketed: bool
     missing), so the drop is a plain comparison on the age.
     """
     if drop_unbucketed:
-        df = df.where(F.col(age_col) > F.lit(buckets.edges[0]))
+        lowest = F.lit(buckets.edges[0])
+        age = F.col(age_col)
+        df = df.where(age >= lowest if buckets.include_lowest else age > lowest)
     out = df.withColumn("bucket_order", bucket_order(F.col(age_col), buckets))
     return out.withColumn("age_bucket", label_of(F.col("bucket_order"), buckets))
 

@@ -20,14 +20,18 @@ def ts_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def parse_db_timestamp(text: str | Column) -> Column:
+def parse_db_timestamp(text: str | Column, strict: bool = False) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.SSS]`` text to ``timestamp_ntz``.
 
     Anything else (empty text, words, impossible dates such as Feb 30) gives
     null instead of failing the job.  The shape is checked first so the cast
     never accepts looser forms such as a bare date.
+
+    With ``strict=True`` unusable text fails the job instead.
     """
     t = _col(text)
+    if strict:
+        return t.cast("timestamp_ntz")
     return F.when(t.rlike(DB_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 

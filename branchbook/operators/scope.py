@@ -59,3 +59,15 @@ def line_counts_by_branch(
             (n == 0).alias("is_empty"),
         )
     )
+
+
+def union_extracts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack extracts read separately (for example one per branch) by column name, keeping repeats.
+
+    A column missing from some part is null there.  When the branches share
+    one table, ``branch_scope`` over a single scan replaces this.
+    """
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out

@@ -203,7 +203,7 @@ def transfer_link_fanout(transfer_hdr: DataFrame, transfer_order_link: DataFrame
         F.count(F.lit(1)).alias("link_rows"),
         F.countDistinct("order_number").alias("distinct_orders"),
         F.max("order_number").alias("max_order_number"),
-        F.max(numeric).cast("long").alias("max_order_numeric"),
+        F.max(numeric).try_cast("long").alias("max_order_numeric"),
     )
     known = transfer_hdr.select("transfer_no")
     return per_transfer.join(known, "transfer_no", "left_semi")

@@ -36,3 +36,21 @@ def output_root(spark: SparkSession, *parts: str) -> str:
             )
         root = base.rstrip("/") + "/branchbook"
     return "/".join([root.rstrip("/"), *parts])
+
+
+# Settings for large runs: adaptive execution picks partition counts from
+# runtime sizes, splits skewed join partitions (a branch or location that
+# holds a third of the rows) and turns joins into broadcasts only when the
+# measured side is small.  Apply them with ``SparkSession.builder.config``.
+LARGE_RUN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}

@@ -160,3 +160,24 @@ def test_null_cost_gives_null_price_but_rule_counts(spark):
     )
     r = df.select(matched_priority(DEFAULT_PRICE_RULES).alias("p"), rule_price_expr(DEFAULT_PRICE_RULES).alias("x")).first()
     assert (r.p, r.x) == (4, None)
+
+
+def test_include_lowest_puts_age_zero_in_the_first_bucket(spark):
+    b = AgeBuckets(include_lowest=True)
+    df = spark.createDataFrame([(0,), (-1,), (30,)], "a int")
+    assert [r.o for r in df.select(bucket_order(F.col("a"), b).alias("o")).collect()] == [1, None, 1]
+
+
+def test_strict_parse_fails_on_bad_text(spark):
+    df = spark.createDataFrame([("TBD",)], "t string")
+    with pytest.raises(Exception):
+        df.select(parse_db_timestamp("t", strict=True)).collect()
+
+
+def test_union_extracts_keeps_repeats_and_fills_missing_columns(spark):
+    from branchbook.operators.scope import union_extracts
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "location_id long, v string")
+    b = spark.createDataFrame([(2,)], "location_id long")
+    rows = sorted(map(tuple, union_extracts([a, b]).collect()), key=lambda r: r[0])
+    assert rows == [(1, "x"), (1, "x"), (2, None)]
