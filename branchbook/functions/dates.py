@@ -79,3 +79,16 @@ def weekly_run_times(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]
         out.append(t)
         t += dt.timedelta(days=7)
     return out
+
+
+def day_offsets(run_times: list[dt.datetime]) -> list[int] | None:
+    """Whole days from the first run time to each run time; None if any gap is not whole days."""
+    first = run_times[0]
+    offsets = []
+    for t in run_times:
+        gap = t - first
+        if gap.seconds or gap.microseconds:
+            return None
+        offsets.append(gap.days)
+    return offsets
+

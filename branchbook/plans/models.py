@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY, ReportSettings
 from branchbook.functions.dates import calendar_days, elapsed_days, ts_literal, weekly_run_times
+from branchbook.operators.aging import ages_at_runs
 from branchbook.operators.lookups import is_exactly, with_address_name
 from branchbook.plans.sales import branch_order_lines
 from branchbook.plans.transfers import open_transfer_headers
@@ -120,15 +121,15 @@ def transfer_receipt_delay_model(
 def weekly_open_value(order_lines: DataFrame, run_times: list[dt.datetime], settings: ReportSettings = WEEKLY) -> DataFrame:
     """Open order value per branch at each weekly run time (lines aged more than 0 days).
 
-    Lines are reduced to exact totals per branch and order time before they
-    are repeated once per run time.
+    Lines are reduced to exact totals per branch and age before they are
+    repeated once per run time.
     """
     lines = branch_order_lines(order_lines, settings).where(F.col("order_date").isNotNull())
-    reduced = lines.groupBy("location_id", "prefix", "order_date").agg(F.sum("open_value").alias("open_value"))
-    per_run = reduced.withColumn("as_of", F.explode(F.array(*[ts_literal(t) for t in run_times])))
-    per_run = per_run.where(elapsed_days("order_date", F.col("as_of")) > 0)
-    return per_run.groupBy("location_id", "prefix", "as_of").agg(
-        F.sum("open_value").cast("decimal(29,4)").alias("open_value")
+    per_run = ages_at_runs(lines, "order_date", run_times, ["location_id", "prefix"], "open_value")
+    return (
+        per_run.where(F.col("age_days") > 0)
+        .groupBy("location_id", "prefix", "as_of")
+        .agg(F.sum("open_value").cast("decimal(29,4)").alias("open_value"))
     )
 
 

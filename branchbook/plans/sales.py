@@ -25,6 +25,7 @@ from branchbook.functions.dates import (
     weekly_run_times,
 )
 from branchbook.functions.numeric import count_where, exact_total, rounded_total
+from branchbook.operators.aging import ages_at_runs
 from branchbook.operators.lookups import with_address_flag
 from branchbook.operators.scope import branch_scope, line_counts_by_branch
 from branchbook.operators.summaries import grouped_summary, top_n_per_group
@@ -134,15 +135,13 @@ def weekly_aging_history(
 ) -> DataFrame:
     """The order aging table recomputed for each run time of a list.
 
-    Lines are first reduced to exact totals per sales location and order
-    time; only that reduced table is repeated once per run time.
+    Lines are reduced to exact totals per sales location and age before
+    they are repeated once per run time (see ``ages_at_runs``).
     """
-    lines = branch_order_lines(order_lines, settings).where(F.col("sales_location").isNotNull())
-    reduced = lines.groupBy("sales_location", "order_date").agg(
-        F.sum("open_value").alias("open_value")
+    lines = branch_order_lines(order_lines, settings).where(
+        F.col("sales_location").isNotNull() & F.col("order_date").isNotNull()
     )
-    per_run = reduced.withColumn("as_of", F.explode(F.array(*[ts_literal(t) for t in run_times])))
-    per_run = per_run.withColumn("age_days", elapsed_days("order_date", F.col("as_of")))
+    per_run = ages_at_runs(lines, "order_date", run_times, ["sales_location"], "open_value")
     aged = with_age_bucket(per_run, "age_days", settings.buckets)
     return aged.groupBy("as_of", "sales_location", "age_bucket", "bucket_order").agg(
         rounded_total("open_value").alias("open_value")

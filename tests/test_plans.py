@@ -73,3 +73,11 @@ def test_age_and_bucket_expressions_are_not_copied_into_every_branch(spark, fold
     text = plan_text(sales.run_order_aging(spark, folder))
     # The text-date parse appears once in the scan filter and once in the projection.
     assert text.count("RLIKE") <= 4
+
+
+@pytest.mark.parametrize("job", ["run_top_customers_open_orders", "run_extract_preview"])
+def test_rank_limits_apply_before_the_shuffle(spark, folder, job):
+    from branchbook.plans import sales
+
+    text = plan_text(getattr(sales, job)(spark, folder))
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -237,3 +237,22 @@ def test_branch_scope_and_coverage_include_empty_branches(spark):
     assert cov[("quotes", 10001)] == ("B01", 1, False)
     assert cov[("quotes", 10015)] == ("B15", 0, True)
     assert cov[("orders", 10001)] == ("B01", 0, True)
+
+
+def test_ages_at_runs_equals_brute_force_for_even_and_uneven_run_times(spark):
+    from branchbook.operators.aging import ages_at_runs
+
+    stamps = [dt.datetime(2024, 12, 1, 9, 0), dt.datetime(2024, 12, 1, 13, 0), dt.datetime(2025, 1, 8, 12, 30),
+              dt.datetime(2024, 3, 10, 1, 30), None]
+    df = spark.createDataFrame([("L", s, D(1)) for s in stamps], "k string, ts timestamp_ntz, v decimal(19,4)")
+    base = dt.datetime(2024, 12, 25, 12)
+    for runs in ([base, base + dt.timedelta(days=7), base + dt.timedelta(days=14)],
+                 [base, base + dt.timedelta(days=7, hours=3)]):
+        got = sorted((r.as_of, r.age_days, r.v) for r in ages_at_runs(df.where(F.col("ts").isNotNull()), "ts", runs, ["k"], "v").collect())
+        expected = defaultdict(Decimal)
+        for s in stamps:
+            if s is None:
+                continue
+            for t in runs:
+                expected[(t, (t - s) // dt.timedelta(days=1))] += D(1)
+        assert got == sorted((t, a, v) for (t, a), v in expected.items())
