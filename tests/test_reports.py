@@ -248,7 +248,11 @@ def test_ages_at_runs_equals_brute_force_for_even_and_uneven_run_times(spark):
     base = dt.datetime(2024, 12, 25, 12)
     for runs in ([base, base + dt.timedelta(days=7), base + dt.timedelta(days=14)],
                  [base, base + dt.timedelta(days=7, hours=3)]):
-        got = sorted((r.as_of, r.age_days, r.v) for r in ages_at_runs(df.where(F.col("ts").isNotNull()), "ts", runs, ["k"], "v").collect())
+        rows = ages_at_runs(df.where(F.col("ts").isNotNull()), "ts", runs, ["k"], "v")
+        got = sorted(
+            (r.as_of, r.age_days, r.v)
+            for r in rows.groupBy("as_of", "age_days").agg(F.sum("v").alias("v")).collect()
+        )
         expected = defaultdict(Decimal)
         for s in stamps:
             if s is None:
