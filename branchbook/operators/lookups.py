@@ -1,8 +1,10 @@
 """Lookups against the address table and small literal code lists.
 
-The address table is a fixed reference list (a few hundred ids), so it is
-broadcast: a lookup costs no shuffle of the fact table, whatever its size.
-Only ``id`` and ``name`` are shipped.
+No join side is broadcast by hint.  The address list is a few hundred rows,
+so Spark's size check (``spark.sql.autoBroadcastJoinThreshold``, re-checked
+at run time by adaptive execution) broadcasts it and the fact table is not
+shuffled for a lookup; should it ever grow past the threshold, the same
+plan falls back to a shuffle join.  Only ``id`` and ``name`` are read.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def names(address: DataFrame, alias: str = "name") -> DataFrame:
-    """Broadcastable (``id``, name) pairs of the address table."""
-    return F.broadcast(address.select(F.col("id").alias(f"{alias}__id"), F.col("name").alias(alias)))
+    """(``id``, name) pairs of the address table."""
+    return address.select(F.col("id").alias(f"{alias}__id"), F.col("name").alias(alias))
 
 
 def with_address_name(
@@ -31,7 +33,7 @@ def with_address_name(
 
 def with_address_flag(df: DataFrame, address: DataFrame, id_col: str, out_col: str) -> DataFrame:
     """Add a boolean ``out_col``: the id is in the address table."""
-    ids = F.broadcast(address.select(F.col("id").alias(f"{out_col}__id")).distinct())
+    ids = address.select(F.col("id").alias(f"{out_col}__id")).distinct()
     return (
         df.join(ids, F.col(id_col) == F.col(f"{out_col}__id"), "left")
         .withColumn(out_col, F.col(f"{out_col}__id").isNotNull())

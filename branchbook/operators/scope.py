@@ -50,7 +50,7 @@ def line_counts_by_branch(
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     return (
         branch_frame(spark, branches)
-        .join(F.broadcast(counts), "location_id", "left")
+        .join(counts, "location_id", "left")
         .select(
             F.lit(report).alias("report"),
             "location_id",

@@ -145,7 +145,7 @@ AUDIT_COLUMNS = COST_BASE_COLUMNS + [
 def stock_price_audit(base: DataFrame, address: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
     """Priced rows with location label, sellable class, non-stock flag and margin.
 
-    Labels and sellable names come from the (broadcast) address table: a
+    Labels and sellable names come from the small address table: a
     location's label is its name when it is a labelled location, else the
     text ``NULL``; a row is sellable when its label equals the name of a
     sellable location, so a second location sharing that name counts too.
@@ -160,12 +160,12 @@ def stock_price_audit(base: DataFrame, address: DataFrame, settings: ReportSetti
         .distinct()
     )
     priced = with_offer_price(base, settings)
-    priced = priced.join(F.broadcast(labels), F.col("location_id") == F.col("label_id"), "left")
+    priced = priced.join(labels, F.col("location_id") == F.col("label_id"), "left")
     priced = priced.withColumn(
         "location_name",
         F.when(F.col("label_id").isNotNull(), F.col("label_name")).otherwise(F.lit(stock.unlabelled)),
     )
-    priced = priced.join(F.broadcast(sellable), F.col("location_name") == F.col("sellable_name"), "left")
+    priced = priced.join(sellable, F.col("location_name") == F.col("sellable_name"), "left")
     sell_class = F.when(F.col("sellable_name").isNotNull(), F.lit(stock.sellable_label)).otherwise(
         F.lit(stock.not_sellable_label)
     )
@@ -307,7 +307,7 @@ def stock_join_losses(
     )
     rows = rows.join(items, F.col("inv_mast_uid") == F.col("im_uid"), "left")
     rows = rows.join(
-        F.broadcast(address.select(F.col("id").alias("sup_id"), F.lit(True).alias("has_supplier"))),
+        address.select(F.col("id").alias("sup_id"), F.lit(True).alias("has_supplier")),
         F.col("primary_supplier_id") == F.col("sup_id"),
         "left",
     )

@@ -5,7 +5,7 @@ exists, both statuses are known codes, the header location is a known
 address and the item has a stock record there.  The checks are joins in
 that order: header (shuffle on the header id, or a broadcast when the
 header side is small at run time), then the literal status list (a filter,
-no join), then the broadcast address table, then the stock position
+no join), then the small address table (broadcast by Spark's size check), then the stock position
 (shuffle on location and item).  Unvouched documents can match a line
 several times; reports that need one row per line reduce the unvouched
 table per (document, line) first, so no line is multiplied.

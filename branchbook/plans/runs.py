@@ -235,7 +235,7 @@ def land_extracts(spark: SparkSession, source, root: str, tables=TABLES, as_of:
     attempt.commit()
     counts = row_counts(landed)
     widths = spark.createDataFrame([(t, len(df.columns)) for t, df in landed], "table_name string, column_count int")
-    return counts.join(F.broadcast(widths), "table_name").select("table_name", "row_count", "column_count")
+    return counts.join(widths, "table_name").select("table_name", "row_count", "column_count")
 
 
 QUARANTINE = "order_lines_quarantine"

@@ -85,8 +85,8 @@ def aging_dense_grid(
 ) -> DataFrame:
     """Both aging tables on a full grid: every branch name x bucket x report, zeros filled.
 
-    The grid is small and bounded (branch names x buckets x 2), so the
-    aggregated values are joined onto it with a broadcast of the grid side.
+    The grid is small and bounded (branch names x buckets x 2); the
+    aggregated values are joined onto it.
     """
     def cells(lines: DataFrame, report: str) -> DataFrame:
         aged = with_age_bucket(
@@ -120,7 +120,7 @@ def aging_dense_grid(
         .withColumn("cell", F.explode(bucket_cells))
         .select("report", "sales_location", "cell.age_bucket", "cell.bucket_order")
     )
-    return F.broadcast(grid).join(values, ["report", "sales_location", "age_bucket"], "left").select(
+    return grid.join(values, ["report", "sales_location", "age_bucket"], "left").select(
         "report",
         "sales_location",
         "age_bucket",

@@ -8,8 +8,9 @@ summary.  Its plan:
   transfer *before* the join (a transfer can carry hundreds of links), and
   that reduced table is joined on the same key, so the header side is not
   shuffled again;
-* location and carrier names come from the broadcast address table, which
-  costs no shuffle even though one location sends a third of all transfers.
+* location and carrier names come from the small address table, which
+  Spark's size check broadcasts, so no shuffle of the transfers is needed
+  even though one location sends a third of all transfers.
 """
 
 from __future__ import annotations
