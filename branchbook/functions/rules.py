@@ -1,8 +1,8 @@
 """Ordered rule lists compiled to one ``CASE WHEN`` expression.
 
-The first matching rule wins.  Compiling the list into a single native
-expression keeps pricing inside whole-stage code generation, with no Python
-on the executors.
+The first matching rule wins.  The list becomes a single native expression
+(generated once as SQL text from the rules), so pricing stays inside
+whole-stage code generation with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -13,48 +13,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from branchbook.config import PriceRule
+from branchbook.functions.sqltext import case_when, ident, in_list, literal
 
 
-def rule_matches(rule: PriceRule) -> Column | None:
-    """Condition of a rule; ``None`` for the catch-all default rule."""
+def rule_condition(rule: PriceRule) -> str | None:
+    """SQL condition of a rule; ``None`` for the catch-all default rule."""
     if rule.match_column is None:
         return None
-    return F.col(rule.match_column).isin(list(rule.match_values))
+    return in_list(rule.match_column, rule.match_values)
 
 
-def rule_price(rule: PriceRule) -> Column:
-    """Price of a matched row, in double arithmetic and unrounded."""
+def rule_price(rule: PriceRule) -> str:
+    """SQL price of a matched row, in double arithmetic and unrounded."""
     if rule.constant is not None:
-        return F.lit(float(rule.constant))
-    base = F.col(rule.base_column).cast("double")
+        return literal(float(rule.constant))
+    price = f"CAST({ident(rule.base_column)} AS DOUBLE)"
     if rule.multiplier != 1.0:
-        base = base * F.lit(float(rule.multiplier))
+        price = f"({price} * {literal(float(rule.multiplier))})"
     if rule.divisor != 1.0:
-        base = base / F.lit(float(rule.divisor))
-    return base
+        price = f"({price} / {literal(float(rule.divisor))})"
+    return price
 
 
-def _first_match(rules: Sequence[PriceRule], value_of) -> Column:
-    ordered = sorted(rules, key=lambda r: r.priority)
-    expr = None
-    default = F.lit(None)
-    for rule in ordered:
-        cond = rule_matches(rule)
+def _first_match(rules: Sequence[PriceRule], value_of) -> str:
+    branches = []
+    default = "NULL"
+    for rule in sorted(rules, key=lambda r: r.priority):
+        cond = rule_condition(rule)
         if cond is None:
             default = value_of(rule)
             break
-        # isin() on a null key is null, which CASE treats as no match.
-        expr = F.when(cond, value_of(rule)) if expr is None else expr.when(cond, value_of(rule))
-    if expr is None:
-        return default
-    return expr.otherwise(default)
+        # IN on a null key is null, which CASE treats as no match.
+        branches.append((cond, value_of(rule)))
+    return case_when(branches, default)
 
 
 def matched_priority(rules: Sequence[PriceRule]) -> Column:
     """Priority of the first rule that matches the row."""
-    return _first_match(rules, lambda r: F.lit(r.priority)).cast("int")
+    return F.expr(f"CAST({_first_match(rules, lambda r: literal(r.priority))} AS INT)")
 
 
 def rule_price_expr(rules: Sequence[PriceRule]) -> Column:
     """Price given by the first rule that matches the row."""
-    return _first_match(rules, rule_price).cast("double")
+    return F.expr(f"CAST({_first_match(rules, rule_price)} AS DOUBLE)")

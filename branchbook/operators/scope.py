@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchbook.config import Branch
+from branchbook.functions.sqltext import case_when, ident, literal
 
 
-def branch_prefix(location: Column, branches: Sequence[Branch]) -> Column:
-    """Prefix of the branch at ``location``; null for other locations."""
-    expr = None
-    for b in branches:
-        cond = location == F.lit(b.location_id)
-        expr = F.when(cond, F.lit(b.prefix)) if expr is None else expr.when(cond, F.lit(b.prefix))
-    return expr
+def branch_prefix(location: str, branches: Sequence[Branch]) -> Column:
+    """Prefix of the branch at column ``location``; null for other locations."""
+    return F.expr(
+        case_when([(f"{ident(location)} = {literal(b.location_id)}", literal(b.prefix)) for b in branches])
+    )
 
 
 def branch_scope(df: DataFrame, branches: Sequence[Branch], location_col: str = "location_id") -> DataFrame:
@@ -26,9 +25,8 @@ def branch_scope(df: DataFrame, branches: Sequence[Branch], location_col: str =
     reaches the Parquet reader (or the database), and the prefix is a literal
     lookup evaluated in the same code-generated stage, with no join.
     """
-    loc = F.col(location_col)
     ids = [b.location_id for b in branches]
-    return df.where(loc.isin(ids)).withColumn("prefix", branch_prefix(loc, branches))
+    return df.where(F.col(location_col).isin(ids)).withColumn("prefix", branch_prefix(location_col, branches))
 
 
 def branch_frame(spark: SparkSession, branches: Sequence[Branch]) -> DataFrame:

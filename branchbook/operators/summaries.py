@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchbook.functions.sqltext import ident, literal
+
 
 def grouped_summary(
     df: DataFrame,
@@ -39,14 +41,14 @@ def spread_years(
     row's value; years without a row give 0.  Rows of other years drop, and
     only keys with at least one row in the listed years remain.
     """
-    cells = []
-    for m in measures:
-        for y in years:
-            cells.append(
-                F.coalesce(F.sum(F.when(F.col(year_col) == F.lit(y), F.col(m))), F.lit(0))
-                .cast("long")
-                .alias(f"{m}_{y}")
-            )
+    year = ident(year_col)
+    cells = [
+        F.expr(
+            f"CAST(COALESCE(SUM(CASE WHEN {year} = {literal(y)} THEN {ident(m)} END), 0) AS BIGINT)"
+        ).alias(f"{m}_{y}")
+        for m in measures
+        for y in years
+    ]
     return long_df.where(F.col(year_col).isin(list(years))).groupBy(key).agg(*cells)
 
 

@@ -18,12 +18,11 @@ from branchbook.sources.schemas import REQUIRED, MissingColumnError, declared_sc
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Check required columns and cast declared ones; keep extra columns."""
-    present = set(df.columns)
+    actual = {f.name: f.dataType for f in df.schema.fields}
     for name in REQUIRED.get(table, ()):
-        if name not in present:
+        if name not in actual:
             raise MissingColumnError(f"source table {table!r} lacks required column {name!r}")
     declared = {f.name: f.dataType for f in declared_schema(table).fields}
-    actual = {f.name: f.dataType for f in df.schema.fields}
     if all(declared.get(n, t) == t for n, t in actual.items()):
         return df
     return df.select(
