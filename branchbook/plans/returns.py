@@ -398,6 +398,73 @@ def returns_dropped_lines(
     )
 
 
+def return_lines_quality(
+    return_hdr: DataFrame, return_line: DataFrame, inv_loc: DataFrame, settings: ReportSettings = WEEKLY
+) -> DataFrame:
+    """Per header location: supplier-return lines, repeats, missing headers, statuses, prices, stock.
+
+    Lines without a header are grouped under a null location.  Lines that
+    share (header, line number) are copies, so repeats are the rows beyond
+    the distinct line keys.
+    """
+    lines = return_line.withColumnRenamed("row_status_flag", "line_status_code")
+    hdr = return_hdr.select("inventory_return_hdr_uid", "location_id", F.lit(True).alias("__has_header"))
+    joined = lines.join(hdr, "inventory_return_hdr_uid", "left")
+    stock = inv_loc.select(
+        F.col("location_id").alias("__stock_location"),
+        F.col("inv_mast_uid").alias("__stock_item"),
+        F.lit(True).alias("__has_stock"),
+    )
+    joined = joined.join(
+        stock,
+        (F.col("location_id") == F.col("__stock_location")) & (F.col("inv_mast_uid") == F.col("__stock_item")),
+        "left",
+    )
+    described = F.coalesce(_status_known(F.col("line_status_code"), settings), F.lit(False))
+    return joined.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        (F.count(F.lit(1)) - F.countDistinct("inventory_return_hdr_uid", "line_number")).alias("repeated_rows"),
+        count_where(F.col("__has_header").isNull()).alias("no_header"),
+        count_where(F.col("line_status_code").isNull()).alias("null_line_status"),
+        count_where(~described).alias("undescribed_line_status"),
+        count_where(F.col("unit_price").isNull()).alias("null_unit_price"),
+        count_where(F.col("extended_price").isNull()).alias("null_extended_price"),
+        count_where(F.col("qty_vouched").isNull()).alias("null_qty_vouched"),
+        count_where(F.col("__has_header").isNotNull() & F.col("__has_stock").isNull()).alias("no_stock_record"),
+    )
+
+
+def normalized_document(c: Column) -> Column:
+    """Document number with surrounding spaces and leading zeros removed."""
+    return F.regexp_replace(F.trim(c), r"^0+(?=[0-9])", "")
+
+
+def unvouched_key_variants(return_hdr: DataFrame, unvouched: DataFrame) -> DataFrame:
+    """How unvouched document lines relate to supplier return numbers.
+
+    ``exact``: the document text equals a return number written as plain
+    digits (the match the open-returns report uses); ``trim or zeros``: it
+    matches only once spaces and leading zeros are removed, so the report
+    misses it; ``none``: no return has that number.
+    """
+    numbers = return_hdr.select(F.col("return_number").cast("string").alias("__number")).distinct()
+    exact = numbers.select(F.col("__number").alias("__exact"))
+    loose = numbers.select(F.col("__number").alias("__loose"))
+    docs = unvouched.select("unvouched_document_no", "extended_cost_home")
+    docs = docs.join(exact, F.col("unvouched_document_no") == F.col("__exact"), "left")
+    docs = docs.join(loose, normalized_document(F.col("unvouched_document_no")) == F.col("__loose"), "left")
+    kind = (
+        F.when(F.col("__exact").isNotNull(), F.lit("exact"))
+        .when(F.col("__loose").isNotNull(), F.lit("trim or zeros"))
+        .otherwise(F.lit("none"))
+    )
+    return docs.groupBy(kind.alias("match_kind")).agg(
+        F.count(F.lit(1)).alias("unvouched_rows"),
+        F.countDistinct("unvouched_document_no").alias("document_count"),
+        exact_total("extended_cost_home").alias("cost_total"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder of extracts
 
 
@@ -471,6 +538,16 @@ def run_return_aging(spark: SparkSession, source_dir: str, settings: ReportSetti
     return return_aging(*_returns_inputs(spark, source_dir), settings)
 
 
+def run_return_lines_quality(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
+    src = ErpSource(spark, source_dir)
+    return return_lines_quality(src.return_hdr, src.return_line, src.inv_loc, settings)
+
+
+def run_unvouched_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = ErpSource(spark, source_dir)
+    return unvouched_key_variants(src.return_hdr, src.unvouched)
+
+
 def run_unvouched_multi_match(spark: SparkSession, source_dir: str) -> DataFrame:
     src = ErpSource(spark, source_dir)
     return unvouched_multi_match(src.return_hdr, src.return_line, src.unvouched)

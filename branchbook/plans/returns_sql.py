@@ -212,3 +212,38 @@ SELECT location_id, count(*) AS row_count, count(*) - count(DISTINCT (order_no,
        count(DISTINCT location_name) AS name_spellings
 FROM rma_lines GROUP BY location_id
 """
+
+RETURN_LINES_QUALITY_SQL = """
+WITH j AS (
+  SELECT l.*, h.location_id, h.inventory_return_hdr_uid AS hdr_uid,
+         EXISTS (SELECT 1 FROM inv_loc s WHERE s.location_id = h.location_id
+                 AND s.inv_mast_uid = l.inv_mast_uid) AS has_stock
+  FROM return_line l LEFT JOIN return_hdr h ON h.inventory_return_hdr_uid = l.inventory_return_hdr_uid
+)
+SELECT location_id, count(*) AS line_count,
+       count(*) - count(DISTINCT (inventory_return_hdr_uid, line_number)) AS repeated_rows,
+       count(*) FILTER (WHERE hdr_uid IS NULL) AS no_header,
+       count(*) FILTER (WHERE row_status_flag IS NULL) AS null_line_status,
+       count(*) FILTER (WHERE row_status_flag IS NULL OR row_status_flag NOT IN (702, 974, 975, 976))
+         AS undescribed_line_status,
+       count(*) FILTER (WHERE unit_price IS NULL) AS null_unit_price,
+       count(*) FILTER (WHERE extended_price IS NULL) AS null_extended_price,
+       count(*) FILTER (WHERE qty_vouched IS NULL) AS null_qty_vouched,
+       count(*) FILTER (WHERE hdr_uid IS NOT NULL AND NOT has_stock) AS no_stock_record
+FROM j GROUP BY location_id
+"""
+
+UNVOUCHED_KEY_VARIANTS_SQL = """
+WITH n AS (SELECT DISTINCT CAST(return_number AS VARCHAR) AS num FROM return_hdr),
+u AS (
+  SELECT u.unvouched_document_no, u.extended_cost_home,
+         EXISTS (SELECT 1 FROM n WHERE n.num = u.unvouched_document_no) AS exact,
+         EXISTS (SELECT 1 FROM n WHERE n.num = regexp_replace(trim(u.unvouched_document_no), '^0+([0-9])', '\\1'))
+           AS loose
+  FROM unvouched u
+)
+SELECT CASE WHEN exact THEN 'exact' WHEN loose THEN 'trim or zeros' ELSE 'none' END AS match_kind,
+       count(*) AS unvouched_rows, count(DISTINCT unvouched_document_no) AS document_count,
+       CAST(COALESCE(SUM(extended_cost_home), 0) AS DECIMAL(29,4)) AS cost_total
+FROM u GROUP BY 1
+"""
