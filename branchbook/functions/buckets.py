@@ -48,8 +48,3 @@ def with_age_bucket(df, age_col: str, buckets: AgeBuckets, drop_unbucketed: bool
     out = df.withColumn("bucket_order", bucket_order(F.col(age_col), buckets))
     return out.withColumn("age_bucket", label_of(F.col("bucket_order"), buckets))
 
-
-def bucket_frame(spark, buckets: AgeBuckets):
-    """The bucket list as a small DataFrame (age_bucket, bucket_order)."""
-    rows = [(label, i + 1) for i, label in enumerate(buckets.labels)]
-    return spark.createDataFrame(rows, "age_bucket string, bucket_order int")

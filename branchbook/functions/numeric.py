@@ -29,11 +29,6 @@ def rounded_total(c: str | Column) -> Column:
     return whole_units(F.coalesce(F.sum(_col(c)), F.lit(0)))
 
 
-def round_half_away(value: Column, places: int) -> Column:
-    """Round half away from zero, as SQL ``ROUND`` does."""
-    return F.round(value, places)
-
-
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator``; null when the denominator is 0 or null."""
     return F.when(denominator != 0, numerator / denominator)

@@ -6,7 +6,6 @@ from decimal import Decimal
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from branchbook.functions.dates import elapsed_days
 from branchbook.functions.numeric import exact_total

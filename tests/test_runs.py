@@ -12,7 +12,6 @@ from branchbook.plans import runs
 from branchbook.sinks.store import RunStore
 from branchbook.sources.loader import ErpSource, JdbcSource, TableSource
 from branchbook.sources.schemas import MissingColumnError
-from rows import table
 
 
 @pytest.fixture()
