@@ -159,38 +159,27 @@ def stock_price_audit(base: DataFrame, address: DataFrame, settings: ReportSetti
         .select(F.col("name").alias("sellable_name"))
         .distinct()
     )
-    priced = with_offer_price(base, settings)
-    priced = priced.join(labels, F.col("location_id") == F.col("label_id"), "left")
-    priced = priced.withColumn(
-        "location_name",
-        F.when(F.col("label_id").isNotNull(), F.col("label_name")).otherwise(F.lit(stock.unlabelled)),
+    priced = with_offer_price(base, settings).join(labels, F.col("location_id") == F.col("label_id"), "left")
+    location_name = F.when(F.col("label_id").isNotNull(), F.col("label_name")).otherwise(F.lit(stock.unlabelled))
+    priced = priced.withColumn("location_name", location_name).where(
+        F.col("location_name").isNotNull() & ~F.col("location_name").isin(list(stock.excluded_labels))
     )
     priced = priced.join(sellable, F.col("location_name") == F.col("sellable_name"), "left")
     sell_class = F.when(F.col("sellable_name").isNotNull(), F.lit(stock.sellable_label)).otherwise(
         F.lit(stock.not_sellable_label)
     )
-    priced = priced.withColumn("location_for_stockable", sell_class)
+    concated = F.concat(sell_class, F.lit("-"), F.col("stockable"))
     margin = F.col("offer_price") - F.col("moving_average_cost").cast("double")
-    non_stock_key = F.lit(f"{stock.sellable_label}-N")
-    priced = priced.withColumns(
-        {
-            "column3": F.concat(
-                F.col("location_for_stockable"), F.lit("-"), F.coalesce(F.col("stockable"), F.lit("None"))
-            ),
-            "concated": F.concat(F.col("location_for_stockable"), F.lit("-"), F.col("stockable")),
-            "gm_margin": margin,
-        }
-    )
-    priced = priced.withColumns(
-        {
-            "cc": F.when(F.col("concated") == non_stock_key, F.lit("Y")).otherwise(F.lit("N")),
-            "gm_pct": safe_ratio(F.col("gm_margin"), F.col("offer_price")),
-        }
-    )
-    priced = priced.where(
-        F.col("location_name").isNotNull() & ~F.col("location_name").isin(list(stock.excluded_labels))
-    )
-    return priced.select(*AUDIT_COLUMNS)
+    columns = {
+        "location_for_stockable": sell_class,
+        "column3": F.concat(sell_class, F.lit("-"), F.coalesce(F.col("stockable"), F.lit("None"))),
+        "gm_margin": margin,
+        "concated": concated,
+        "cc": F.when(concated == F.lit(f"{stock.sellable_label}-N"), F.lit("Y")).otherwise(F.lit("N")),
+        "gm_pct": safe_ratio(margin, F.col("offer_price")),
+    }
+    # One projection for every derived column, in the audit stage's column order.
+    return priced.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in AUDIT_COLUMNS])
 
 
 def margin_gate(settings: ReportSettings = WEEKLY) -> Column:
