@@ -20,7 +20,7 @@ from branchbook.config import WEEKLY, ReportSettings
 from branchbook.functions.buckets import with_age_bucket
 from branchbook.functions.dates import calendar_days, elapsed_days
 from branchbook.functions.numeric import count_where, exact_total, rounded_total, thousands_text
-from branchbook.operators.lookups import code_name, with_address_flag, with_address_name
+from branchbook.operators.lookups import code_name, names, with_address_flag, with_address_name
 from branchbook.operators.summaries import spread_years
 from branchbook.sources.loader import ErpSource
 
@@ -158,12 +158,14 @@ def qualifying_return_lines(
     One row per input line (repeats kept), with header columns, decoded
     statuses, location name, moving average cost and the imputed price.
     """
-    lines = not_yet_shipped_lines(return_line, settings).withColumnRenamed("row_status_flag", "line_status_code")
-    joined = lines.join(_header_columns(return_hdr), "inventory_return_hdr_uid", "inner")
-    joined = joined.where(
-        _status_known(F.col("line_status_code"), settings) & _status_known(F.col("hdr_status"), settings)
-    )
-    joined = with_address_name(joined, address, "location_id", "location_name", how="inner")
+    # Status checks apply to each side before the header join.
+    lines = return_line.where(
+        ~F.col("row_status_flag").isin(list(settings.closed_return_statuses))
+        & _status_known(F.col("row_status_flag"), settings)
+    ).withColumnRenamed("row_status_flag", "line_status_code")
+    headers = _header_columns(return_hdr).where(_status_known(F.col("hdr_status"), settings))
+    joined = lines.join(headers, "inventory_return_hdr_uid", "inner")
+    joined = joined.join(names(address, "location_name"), F.col("location_id") == F.col("location_name__id"), "inner")
     stock = inv_loc.select(
         F.col("location_id").alias("stock_location_id"),
         F.col("inv_mast_uid").alias("stock_inv_mast_uid"),
@@ -179,12 +181,12 @@ def qualifying_return_lines(
         F.col("extended_price") == 0,
         F.round((F.col("qty_returned") - F.col("qty_vouched")) * F.col("mac"), 2),
     ).otherwise(F.lit(0))
-    names = list(settings.return_status_names)
+    status_names = list(settings.return_status_names)
     return joined.withColumns(
         {
             "calc_ext_price": imputed.cast("decimal(19,2)"),
-            "line_status": code_name(F.col("line_status_code"), names),
-            "header_status": code_name(F.col("hdr_status"), names),
+            "line_status": code_name(F.col("line_status_code"), status_names),
+            "header_status": code_name(F.col("hdr_status"), status_names),
             "return_key": F.col("return_number").cast("string"),
         }
     )
@@ -302,15 +304,15 @@ def returns_status_mix(return_hdr: DataFrame, return_line: DataFrame, settings:
         "inventory_return_hdr_uid", "location_id", F.col("row_status_flag").alias("header_status_code")
     )
     joined = lines.join(hdr, "inventory_return_hdr_uid", "inner")
-    names = list(settings.return_status_names)
+    status_names = list(settings.return_status_names)
     counted = joined.groupBy("location_id", "line_status_code", "header_status_code").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.countDistinct("inventory_return_hdr_uid").alias("return_count"),
     )
     return counted.select(
         "location_id", "line_status_code", "header_status_code",
-        code_name(F.col("line_status_code"), names, "unknown").alias("line_status"),
-        code_name(F.col("header_status_code"), names, "unknown").alias("header_status"),
+        code_name(F.col("line_status_code"), status_names, "unknown").alias("line_status"),
+        code_name(F.col("header_status_code"), status_names, "unknown").alias("header_status"),
         "line_count", "return_count",
     )
 
