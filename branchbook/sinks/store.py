@@ -48,7 +48,8 @@ class RunStore:
     def begin(self, run_key: str, label: str | None = None) -> "RunAttempt":
         return RunAttempt(self, run_key, label)
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> DataFrame | None:
+        """The commit log: one row per published attempt (None before the first)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
         except Exception as exc:  # no run has committed yet
@@ -58,7 +59,7 @@ class RunStore:
 
     def latest(self, run_key: str) -> dict | None:
         """The latest committed attempt of ``run_key``: id, label and table schemas."""
-        commits = self._commits()
+        commits = self.commits()
         if commits is None:
             return None
         rows = (
@@ -73,7 +74,7 @@ class RunStore:
         return {"attempt_id": r.attempt_id, "label": r.label, "tables": json.loads(r.tables)}
 
     def run_keys(self) -> list[str]:
-        commits = self._commits()
+        commits = self.commits()
         if commits is None:
             return []
         return sorted(r.run_key for r in commits.select("run_key").distinct().collect())

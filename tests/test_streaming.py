@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY
 from branchbook.plans import sales
+from branchbook.sinks.store import RunStore
 from branchbook.sources.loader import ErpSource
 from branchbook.streaming import tables
 
@@ -41,6 +42,9 @@ def test_order_aging_stream_restarts_without_loss_or_double_count(spark, data_ro
         _arrive(s, watched)
     first = tables.order_aging_stream(spark, watched, state, WEEKLY, max_files_per_trigger=1)
     assert first.count() > 0
+    # One file per trigger: the table was published after each of the two batches.
+    store = RunStore(spark, state, "order_aging")
+    assert store.commits().where(F.col("run_key") == tables.CURRENT).count() == 2
     for s in staged[2:]:
         _arrive(s, watched)
     # A new query over the same state folder resumes after the files already counted.
