@@ -181,3 +181,16 @@ def test_union_extracts_keeps_repeats_and_fills_missing_columns(spark):
     b = spark.createDataFrame([(2,)], "location_id long")
     rows = sorted(map(tuple, union_extracts([a, b]).collect()), key=lambda r: r[0])
     assert rows == [(1, "x"), (1, "x"), (2, None)]
+
+
+def test_generated_sql_quotes_awkward_values(spark):
+    from branchbook.config import PriceRule
+
+    part = "O'BRIEN\\X-1"  # made-up part number with a quote and a backslash
+    rules = (PriceRule(1, "supplier_part_number", (part,), None, constant=7.0), PriceRule(2, None, (), divisor=0.5))
+    df = spark.createDataFrame(
+        [(part, 1, Decimal("1")), ("O'BRIEN", 1, Decimal("1"))],
+        "supplier_part_number string, primary_supplier_id bigint, highest_cost decimal(19,4)",
+    )
+    got = [(r.p, r.x) for r in df.select(matched_priority(rules).alias("p"), rule_price_expr(rules).alias("x")).collect()]
+    assert got == [(1, 7.0), (2, 2.0)]
