@@ -31,23 +31,23 @@ from branchbook.llm.text_arrays import mixed, shingle_set
 from branchbook.operators.graph import component_roots
 
 BANDS, BAND_ROWS = 25, 5  # two sets of similarity 0.85 miss each other in all bands once in 2 million
-SKETCH_BITS = 1024
-SLACK = 0.14  # four standard errors of the sketch's estimate at similarity 0.8
+SAMPLES = 512  # for the sketches; the bands use the first of them
+SKETCH_BITS = 2048
+SLACK = 0.08  # four standard errors of the estimate, for similarities of 0.8 and more
 PARTNERS = 256  # sets compared with one other set in one go
 BLOCK = 1024  # sets of a band compared with each other in one go
 
-_samples = BANDS * BAND_ROWS
 _random = np.random.Generator(np.random.PCG64(85))
-_FACTORS = _random.integers(1, 2**63, (_samples, 1), dtype=np.uint64) | np.uint64(1)
+_FACTORS = _random.integers(1, 2**63, (SAMPLES, 1), dtype=np.uint64) | np.uint64(1)
 _BAND_SEEDS = _random.integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
 
 
 def min_samples(shingles: np.ndarray) -> np.ndarray:
     """For each random order of all shingles, the smallest of the set."""
-    least = np.full(_samples, np.iinfo(np.uint64).max, np.uint64)
-    for k in range(0, len(shingles), 4096):
-        np.minimum(least, (_FACTORS * shingles[k : k + 4096]).min(axis=1), out=least)
-    return mixed(least + np.arange(_samples, dtype=np.uint64))
+    least = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
+    for k in range(0, len(shingles), 1024):
+        np.minimum(least, (_FACTORS * shingles[k : k + 1024]).min(axis=1), out=least)
+    return mixed(least + np.arange(SAMPLES, dtype=np.uint64))
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
@@ -58,7 +58,7 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 
 def most_differing_bits(similarity: float) -> int:
     """XOR bits up to which two sketches may belong to sets of this similarity."""
-    differing = 2 * _samples * (1 - max(0.0, similarity - SLACK))
+    differing = 2 * SAMPLES * (1 - max(0.0, similarity - SLACK))
     return int(np.ceil(SKETCH_BITS * (1 - np.exp(-2 * differing / SKETCH_BITS)) / 2))
 
 
@@ -71,7 +71,7 @@ def _sketched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((0, None, None, None))
                 continue
             samples = min_samples(shingles)
-            bands = (samples.reshape(BANDS, BAND_ROWS) * _BAND_SEEDS).sum(axis=1, dtype=np.uint64)
+            bands = (samples[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS) * _BAND_SEEDS).sum(axis=1, dtype=np.uint64)
             places = np.arange(len(shingles), dtype=np.uint64)
             identity = np.array([mixed(shingles + places).sum(), mixed(shingles ^ ~places).sum()])
             rows.append((len(shingles), identity.tobytes(), mixed(bands).view(np.int64), odd_sketch(samples)))
@@ -184,8 +184,8 @@ def near_copies(
         "id", F.xxhash64("place", "value").alias("band")
     )
     shared = stored(
-        banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("size"))
-        .where("first < last").join(banded, "band").select("band", "first", "size", "id"),
+        banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .where("first < last").join(banded, "band").select("band", "first", "id"),
         "shared-bands",
     )
     most_bits = most_differing_bits(percent / 100)
@@ -226,7 +226,8 @@ def near_copies(
 
     by_set = sets.join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return (
-        sketched.select("id", "n_shingles", "set_key").join(by_set, "set_key", "left")
+        sketched.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("set_key")).alias("set_key"))
+        .join(by_set, "set_key", "left")
         .select(
             F.col("id").alias(id_column), "n_shingles",
             F.coalesce("component_id", "id").alias("component_id"),
