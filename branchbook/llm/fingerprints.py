@@ -31,16 +31,16 @@ def fingerprint(text: str | Column, size: int = SIZE) -> Column:
     hashed = F.transform(words, lambda w: F.xxhash64(w))
 
     def shingles(codes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(codes) - SHINGLE, F.lit(0)))
+        starts = F.when(F.size(codes) > 0, F.sequence(F.lit(0), F.greatest(F.size(codes) - SHINGLE, F.lit(0)))).otherwise(
+            F.array().cast("array<int>")
+        )
         return F.transform(
             starts, lambda k: F.shiftrightunsigned(F.xxhash64(*[F.get(codes, k + j) for j in range(SHINGLE)]), 16)
         )
 
     # The one-element array names the hashed words, so that they are computed once.
     every = F.flatten(F.transform(F.array(hashed), shingles))
-    return F.when(F.length(F.trim(text)) > 0, F.slice(F.sort_array(F.array_distinct(every)), 1, size)).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    return F.slice(F.sort_array(F.array_distinct(every)), 1, size)
 
 
 def merged(left: str | Column, right: str | Column, size: int = SIZE) -> Column:
