@@ -1,23 +1,20 @@
 """Simple learned estimates: transfer transit times and open order value trends.
 
-Both are grouped aggregations (quantiles and least-squares fits per group),
-so they train on every row in parallel and never gather a group in one task.
+Both are grouped aggregations, so they learn from every row in parallel and never
+gather a group in one task.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY, ReportSettings
-from branchbook.functions.dates import calendar_days, elapsed_days, ts_literal, weekly_run_times
-from branchbook.operators.aging import ages_at_runs
+from branchbook.functions.dates import calendar_days, elapsed_days, ts_literal
 from branchbook.operators.lookups import is_exactly, with_address_name
 from branchbook.plans.sales import branch_order_lines
 from branchbook.plans.transfers import open_transfer_headers
-from branchbook.sources.loader import ErpSource
+from branchbook.sources.loader import open_source
 
 # ---------------------------------------------------------------- transit delay model
 
@@ -37,67 +34,51 @@ def received_transits(transfer_hdr: DataFrame) -> DataFrame:
     )
 
 
-def fit_transit_model(transits: DataFrame, quantile: float = 0.9, accuracy: int = 10_000) -> dict[str, DataFrame]:
-    """Transit-day quantile per (route, carrier), per route, and over all transfers."""
+def fit_transit_model(transits: DataFrame, quantile: float = 0.9) -> dict[str, DataFrame]:
+    """Transit-day quantile per (route, carrier), per route, and over all transfers.
+
+    The transfers are counted once per route, carrier and number of days; every
+    level is worked out from these counts.
+    """
+    route = ["from_location_id", "to_location_id"]
+    days = transits.groupBy(*route, "carrier_id", "transit_days").agg(F.count(F.lit(1)).alias("n"))
 
-    def stats(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("support"),
-            F.avg("transit_days").alias("mean_days"),
-            F.percentile_approx("transit_days", quantile, accuracy).cast("double").alias("limit_days"),
+    def limits(keys: list[str]) -> DataFrame:
+        return days.groupBy(*keys).agg(
+            F.sum("n").alias("support"), F.percentile("transit_days", quantile, F.col("n")).alias("limit_days")
         )
 
-    return {
-        "route_carrier": stats(transits, ["from_location_id", "to_location_id", "carrier_id"]),
-        "route": stats(transits, ["from_location_id", "to_location_id"]),
-        "all": stats(transits, []),
-    }
+    return {"route_carrier": limits([*route, "carrier_id"]), "route": limits(route), "all": limits([])}
 
 
 def score_in_transit(
     transfer_hdr: DataFrame,
     model: dict[str, DataFrame],
     settings: ReportSettings = WEEKLY,
-    min_support: int = 5,
+    prior_transfers: float = 5.0,
 ) -> DataFrame:
     """Open shipped transfers not yet received, with the expected limit and a late flag.
 
-    The limit comes from the most specific level with at least
-    ``min_support`` past transfers: route and carrier, else route, else all.
+    One formula holds for every transfer: the limit of all transfers is moved
+    towards the route's, and that towards the limit of the route's carrier, each by
+    the weight ``n / (n + prior_transfers)`` of its ``n`` past transfers.
     """
     in_transit = open_transfer_headers(transfer_hdr).where(
         is_exactly("shipped_flag", "Y") & F.col("received_date").isNull() & F.col("shipping_date").isNotNull()
     )
-    in_transit = in_transit.withColumn("days_in_transit", calendar_days("shipping_date", settings.as_of))
-    rc = model["route_carrier"].where(F.col("support") >= min_support).select(
-        "from_location_id", "to_location_id", "carrier_id",
-        F.col("limit_days").alias("rc_limit"), F.col("support").alias("rc_support"),
-    )
-    r = model["route"].where(F.col("support") >= min_support).select(
-        "from_location_id", "to_location_id",
-        F.col("limit_days").alias("r_limit"), F.col("support").alias("r_support"),
-    )
-    overall = model["all"]
-    scored = in_transit.join(rc, ["from_location_id", "to_location_id", "carrier_id"], "left").join(
-        r, ["from_location_id", "to_location_id"], "left"
-    )
-    all_limit = overall.select("limit_days").scalar()
-    all_support = overall.select("support").scalar()
-    limit = F.coalesce("rc_limit", "r_limit", all_limit)
-    basis = (
-        F.when(F.col("rc_limit").isNotNull(), F.lit("route_carrier"))
-        .when(F.col("r_limit").isNotNull(), F.lit("route"))
-        .otherwise(F.lit("all"))
-    )
-    scored = scored.withColumns(
-        {
-            "expected_days": limit,
-            "basis": basis,
-            "support": F.coalesce("rc_support", "r_support", all_support),
-        }
-    )
-    scored = scored.withColumn("likely_late", F.col("days_in_transit") > F.col("expected_days"))
-    return scored
+    scored = in_transit.withColumn("days_in_transit", calendar_days("shipping_date", settings.as_of))
+    limit = model["all"].select("limit_days").scalar()
+    for level, keys in (("route", 2), ("route_carrier", 3)):
+        columns = ["from_location_id", "to_location_id", "carrier_id"][:keys]
+        own = model[level].select(*columns, F.col("limit_days").alias(f"{level}_limit"), F.col("support").alias(f"{level}_support"))
+        scored = scored.join(own, columns, "left")
+        support = F.coalesce(f"{level}_support", F.lit(0))
+        weight = support / (support + prior_transfers)
+        limit = F.coalesce(weight * F.col(f"{level}_limit") + (1 - weight) * limit, limit)
+    return scored.withColumns(
+        {"expected_days": limit, "route_support": F.coalesce("route_support", F.lit(0)),
+         "support": F.coalesce("route_carrier_support", F.lit(0))}
+    ).withColumn("likely_late", F.col("days_in_transit") > F.col("expected_days"))
 
 
 def transfer_receipt_delay_model(
@@ -111,62 +92,55 @@ def transfer_receipt_delay_model(
     return scored.select(
         "transfer_no", "from_location_id", "from_name", "to_location_id", "to_name", "carrier_id",
         "carrier_name", F.to_date("shipping_date").alias("shipping_date"), "days_in_transit",
-        "expected_days", "basis", F.col("support").cast("long").alias("support"), "likely_late",
+        "expected_days", "route_support", "support", "likely_late",
     )
 
 
 # ---------------------------------------------------------------- open order value forecast
 
 
-def weekly_open_value(order_lines: DataFrame, run_times: list[dt.datetime], settings: ReportSettings = WEEKLY) -> DataFrame:
-    """Open order value per branch at each weekly run time (lines aged more than 0 days).
-
-    Lines are reduced to exact totals per branch and age before they are
-    repeated once per run time.
-    """
-    lines = branch_order_lines(order_lines, settings).where(F.col("order_date").isNotNull())
-    per_run = ages_at_runs(lines, "order_date", run_times, ["location_id", "prefix"], "open_value")
+def open_value_by_week(order_lines: DataFrame, settings: ReportSettings = WEEKLY, weeks: int = 26) -> DataFrame:
+    """Open value of each branch by the week the orders were placed in, 0 for the last seven days."""
+    age = elapsed_days("order_date", settings.as_of)
     return (
-        per_run.where(F.col("age_days") > 0)
-        .groupBy("location_id", "prefix", "as_of")
-        .agg(F.sum("open_value").cast("decimal(29,4)").alias("open_value"))
+        branch_order_lines(order_lines, settings).withColumn("age_week", F.floor(age / 7).cast("int"))
+        .where((age >= 0) & (F.col("age_week") < weeks))
+        .groupBy("location_id", "prefix", "age_week").agg(F.sum("open_value").cast("double").alias("open_value"))
     )
 
 
 def open_order_value_forecast(
     order_lines: DataFrame,
     settings: ReportSettings = WEEKLY,
-    history_weeks: int = 15,
+    weeks: int = 26,
+    recent_weeks: int = 4,
     horizon_weeks: int = 4,
 ) -> DataFrame:
-    """Linear trend of each branch's weekly open value, projected ``horizon_weeks`` ahead.
-
-    The fit is ordinary least squares per branch (``regr_slope`` and
-    ``regr_intercept``) over week numbers 0..history_weeks-1.
+    """Open order value of each branch in the coming weeks.
+
+    Only orders still open are known, so older weeks hold what is left of them.
+    How much stays open from one week to the next is estimated from the values by
+    age of all branches together: each age's value against that of the age before.
+    A branch's new orders per week are what its last ``recent_weeks`` weeks took in,
+    with what has closed since added back.  The forecast is what stays of today's
+    open value plus what stays of the new orders.
     """
-    first = settings.as_of - dt.timedelta(days=7 * (history_weeks - 1))
-    runs = weekly_run_times(first, settings.as_of)
-    history = weekly_open_value(order_lines, runs, settings)
-    week = (elapsed_days(ts_literal(first), F.col("as_of")) / 7).cast("double")
-    y = F.col("open_value").cast("double")
-    fit = history.groupBy("location_id", "prefix").agg(
-        F.regr_slope(y, week).alias("slope"),
-        F.regr_intercept(y, week).alias("intercept"),
-        F.count(F.lit(1)).alias("history_weeks"),
-        F.max_by("open_value", "as_of").alias("last_open_value"),
+    by_week = open_value_by_week(order_lines, settings, weeks)
+    older = F.sum(F.when(F.col("age_week") > 0, F.col("open_value")))
+    newer = F.sum(F.when(F.col("age_week") < weeks - 1, F.col("open_value")))
+    stays = by_week.agg(F.least(F.lit(0.99), F.greatest(F.lit(0.01), F.coalesce(older / newer, F.lit(0.5))))).scalar()
+    taken_in = F.when(F.col("age_week") < recent_weeks, F.col("open_value") / F.pow("weekly_share_kept", "age_week"))
+    branches = by_week.withColumn("weekly_share_kept", stays).groupBy("location_id", "prefix", "weekly_share_kept").agg(
+        F.coalesce(F.sum("open_value"), F.lit(0.0)).alias("open_value"),
+        (F.coalesce(F.sum(taken_in), F.lit(0.0)) / recent_weeks).alias("new_per_week"),
     )
-    ahead = fit.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))))
-    x = F.lit(float(history_weeks - 1)) + F.col("weeks_ahead")
-    value = F.coalesce(F.col("intercept") + F.col("slope") * x, F.col("last_open_value").cast("double"))
-    return ahead.select(
-        "location_id",
-        "prefix",
-        F.col("weeks_ahead").cast("int").alias("weeks_ahead"),
+    kept = F.pow("weekly_share_kept", "weeks_ahead")
+    new = F.col("new_per_week") * (1 - kept) / (1 - F.col("weekly_share_kept"))
+    return branches.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks)))).select(
+        "location_id", "prefix", "weeks_ahead",
         (ts_literal(settings.as_of) + F.expr("INTERVAL 7 DAYS") * F.col("weeks_ahead")).alias("forecast_as_of"),
-        value.alias("forecast_open_value"),
-        "slope",
-        "history_weeks",
-        "last_open_value",
+        (F.col("open_value") * kept + new).alias("forecast_open_value"),
+        "open_value", "new_per_week", "weekly_share_kept",
     )
 
 
@@ -176,11 +150,11 @@ def open_order_value_forecast(
 def run_transfer_receipt_delay_model(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return transfer_receipt_delay_model(src.transfer_hdr, src.address, settings)
 
 
 def run_open_order_value_forecast(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    return open_order_value_forecast(ErpSource(spark, source_dir).order_lines, settings)
+    return open_order_value_forecast(open_source(spark, source_dir).order_lines, settings)

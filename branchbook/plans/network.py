@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from branchbook.operators.graph import connected_components, with_component_size
 from branchbook.plans.transfers import open_transfer_headers
-from branchbook.sources.loader import ErpSource
+from branchbook.sources.loader import open_source
 
 
 def transfer_network_components(transfer_hdr: DataFrame) -> DataFrame:
@@ -27,4 +27,4 @@ def transfer_network_components(transfer_hdr: DataFrame) -> DataFrame:
 
 
 def run_transfer_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transfer_network_components(ErpSource(spark, source_dir).transfer_hdr)
+    return transfer_network_components(open_source(spark, source_dir).transfer_hdr)

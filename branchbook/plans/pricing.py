@@ -23,7 +23,7 @@ from branchbook.config import WEEKLY, ReportSettings, StockOfferSettings
 from branchbook.functions.numeric import count_where, exact_total, safe_ratio
 from branchbook.functions.rules import matched_priority, rule_price_expr
 from branchbook.operators.lookups import with_address_name
-from branchbook.sources.loader import ErpSource
+from branchbook.sources.loader import open_source
 
 COST_BASE_COLUMNS = [
     "item_id", "location_id", "qty_available", "primary_supplier_id", "description", "supplier",
@@ -77,9 +77,13 @@ def stock_cost_base_unsorted(
     address: DataFrame,
     item_supplier: DataFrame,
     settings: ReportSettings = WEEKLY,
+    offered_only: bool = False,
 ) -> DataFrame:
+    """``offered_only`` keeps just the rows that the offer list can take, before any join."""
     rows = stock_rows(inv_loc).where(F.col("item_id").isNotNull())
     rows = apply_exclusions(with_item_cost_peaks(rows), settings.stock)
+    if offered_only:
+        rows = rows.where((F.col("stockable") == "N") & F.col("location_id").isin(list(settings.stock.labelled_locations)))
     items = inv_mast.select(F.col("inv_mast_uid").alias("im_uid"), F.col("item_desc").alias("description"))
     rows = rows.join(items, F.col("inv_mast_uid") == F.col("im_uid"), "inner")
     rows = with_address_name(rows, address, "primary_supplier_id", "supplier", how="inner")
@@ -269,7 +273,7 @@ def stock_value_by_location(inv_loc: DataFrame, address: DataFrame) -> DataFrame
         count_where(on_hand > 0).alias("positive_rows"),
         count_where(on_hand == 0).alias("zero_rows"),
         count_where(on_hand < 0).alias("negative_rows"),
-        exact_total(F.when(valued, on_hand * F.col("moving_average_cost")), 38, 8).alias("on_hand_value"),
+        exact_total(F.when(valued, on_hand.cast("decimal(18,4)") * F.col("moving_average_cost")), 38, 8).alias("on_hand_value"),
         count_where((on_hand > 0) & F.col("moving_average_cost").isNull()).alias("unvalued_rows"),
     )
     return with_address_name(per_location, address, "location_id", "location_name").select(
@@ -321,19 +325,23 @@ def stock_join_losses(
 # ---------------------------------------------------------------- jobs over a folder of extracts
 
 
-def _base(spark: SparkSession, source_dir: str, settings: ReportSettings) -> tuple[DataFrame, DataFrame]:
-    src = ErpSource(spark, source_dir)
-    base = stock_cost_base_unsorted(src.inv_loc, src.inv_mast, src.address, src.item_supplier, settings)
+def _base(
+    spark: SparkSession, source_dir: str, settings: ReportSettings, offered_only: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    src = open_source(spark, source_dir)
+    base = stock_cost_base_unsorted(
+        src.inv_loc, src.inv_mast, src.address, src.item_supplier, settings, offered_only
+    )
     return base, src.address
 
 
 def run_stock_cost_base(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return stock_cost_base(src.inv_loc, src.inv_mast, src.address, src.item_supplier, settings)
 
 
 def run_item_cost_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return item_cost_peaks(ErpSource(spark, source_dir).inv_loc)
+    return item_cost_peaks(open_source(spark, source_dir).inv_loc)
 
 
 def run_stock_offer_price(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
@@ -347,12 +355,12 @@ def run_stock_price_audit(spark: SparkSession, source_dir: str, settings: Report
 
 
 def run_stock_offer_list(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    base, address = _base(spark, source_dir, settings)
+    base, address = _base(spark, source_dir, settings, offered_only=True)
     return stock_offer_list(stock_price_audit(base, address, settings), settings)
 
 
 def run_negative_stock_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return negative_stock_positions(src.inv_loc, src.inv_mast, src.address)
 
 
@@ -364,7 +372,7 @@ def run_price_rule_coverage(spark: SparkSession, source_dir: str, settings: Repo
 def run_offer_value_by_location(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    base, address = _base(spark, source_dir, settings)
+    base, address = _base(spark, source_dir, settings, offered_only=True)
     return offer_value_by_location(stock_offer_list(stock_price_audit(base, address, settings), settings))
 
 
@@ -379,10 +387,10 @@ def run_low_margin_stock(spark: SparkSession, source_dir: str, settings: ReportS
 
 
 def run_stock_value_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return stock_value_by_location(src.inv_loc, src.address)
 
 
 def run_stock_join_losses(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return stock_join_losses(src.inv_loc, src.inv_mast, src.address, src.item_supplier, settings)

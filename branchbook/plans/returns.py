@@ -22,7 +22,7 @@ from branchbook.functions.dates import calendar_days, elapsed_days
 from branchbook.functions.numeric import count_where, exact_total, rounded_total, thousands_text
 from branchbook.operators.lookups import code_name, names, with_address_flag, with_address_name
 from branchbook.operators.summaries import spread_years
-from branchbook.sources.loader import ErpSource
+from branchbook.sources.loader import open_source
 
 # ---------------------------------------------------------------- customer returns (RMA)
 
@@ -179,7 +179,7 @@ def qualifying_return_lines(
     )
     imputed = F.when(
         F.col("extended_price") == 0,
-        F.round((F.col("qty_returned") - F.col("qty_vouched")) * F.col("mac"), 2),
+        F.round((F.col("qty_returned") - F.col("qty_vouched")).cast("decimal(18,4)") * F.col("mac"), 2),
     ).otherwise(F.lit(0))
     status_names = list(settings.return_status_names)
     return joined.withColumns(
@@ -471,53 +471,53 @@ def unvouched_key_variants(return_hdr: DataFrame, unvouched: DataFrame) -> DataF
 
 
 def _returns_inputs(spark: SparkSession, source_dir: str):
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return src.return_hdr, src.return_line, src.address, src.inv_loc
 
 
 def run_open_rma_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return open_rma_lines(ErpSource(spark, source_dir).rma_lines)
+    return open_rma_lines(open_source(spark, source_dir).rma_lines)
 
 
 def run_rma_by_location_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rma_by_location_year(ErpSource(spark, source_dir).rma_lines)
+    return rma_by_location_year(open_source(spark, source_dir).rma_lines)
 
 
 def run_rma_crosstab(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return rma_crosstab(ErpSource(spark, source_dir).rma_lines, settings)
+    return rma_crosstab(open_source(spark, source_dir).rma_lines, settings)
 
 
 def run_rma_aging(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return rma_aging(ErpSource(spark, source_dir).rma_lines, settings)
+    return rma_aging(open_source(spark, source_dir).rma_lines, settings)
 
 
 def run_rma_lines_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rma_lines_quality(ErpSource(spark, source_dir).rma_lines)
+    return rma_lines_quality(open_source(spark, source_dir).rma_lines)
 
 
 def run_rma_customer_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rma_customer_exposure(ErpSource(spark, source_dir).rma_lines)
+    return rma_customer_exposure(open_source(spark, source_dir).rma_lines)
 
 
 def run_display_formatted_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return display_formatted_totals(ErpSource(spark, source_dir).rma_lines)
+    return display_formatted_totals(open_source(spark, source_dir).rma_lines)
 
 
 def run_open_returns(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return open_returns(src.return_hdr, src.return_line, src.address, src.inv_loc, src.unvouched, settings)
 
 
 def run_returns_by_location_year(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     detail = open_returns_unsorted(src.return_hdr, src.return_line, src.address, src.inv_loc, src.unvouched, settings)
     return returns_by_location_year_from_detail(detail)
 
 
 def run_returns_crosstab(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     detail = open_returns_unsorted(src.return_hdr, src.return_line, src.address, src.inv_loc, src.unvouched, settings)
     return returns_crosstab_from_detail(detail, settings)
 
@@ -525,14 +525,14 @@ def run_returns_crosstab(spark: SparkSession, source_dir: str, settings: ReportS
 def run_supplier_return_exposure(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return supplier_return_exposure(
         src.return_hdr, src.return_line, src.address, src.inv_loc, src.unvouched, settings
     )
 
 
 def run_returns_status_mix(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return returns_status_mix(src.return_hdr, src.return_line, settings)
 
 
@@ -541,17 +541,17 @@ def run_return_aging(spark: SparkSession, source_dir: str, settings: ReportSetti
 
 
 def run_return_lines_quality(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return return_lines_quality(src.return_hdr, src.return_line, src.inv_loc, settings)
 
 
 def run_unvouched_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return unvouched_key_variants(src.return_hdr, src.unvouched)
 
 
 def run_unvouched_multi_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return unvouched_multi_match(src.return_hdr, src.return_line, src.unvouched)
 
 

@@ -20,7 +20,7 @@ from branchbook.operators.scope import line_counts_by_branch
 from branchbook.plans import pricing, returns, sales, transfers
 from branchbook.session import output_root
 from branchbook.sinks.store import RunStore, row_counts
-from branchbook.sources.loader import ErpSource
+from branchbook.sources.loader import open_source
 from branchbook.sources.schemas import TABLES
 
 QUOTES_ORDERS = "quotes_orders"
@@ -257,15 +257,15 @@ def quarantine_order_lines(
 
 
 def run_quotes_orders(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return quotes_orders_run(spark, ErpSource(spark, source_dir), output_root(spark, "reports"), settings)
+    return quotes_orders_run(spark, open_source(spark, source_dir), output_root(spark, "reports"), settings)
 
 
 def run_transfers_returns(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return transfers_returns_run(spark, ErpSource(spark, source_dir), output_root(spark, "reports"), settings)
+    return transfers_returns_run(spark, open_source(spark, source_dir), output_root(spark, "reports"), settings)
 
 
 def run_stock_offer(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return stock_offer_run(spark, ErpSource(spark, source_dir), output_root(spark, "reports"), settings)
+    return stock_offer_run(spark, open_source(spark, source_dir), output_root(spark, "reports"), settings)
 
 
 def run_report_dispatch(
@@ -274,14 +274,14 @@ def run_report_dispatch(
     names: str = "stock_offer, Quotes, quotes_orders, transfers_RMA_inventory_returns",
     settings: ReportSettings = WEEKLY,
 ) -> DataFrame:
-    return report_dispatch(spark, ErpSource(spark, source_dir), output_root(spark, "reports"), names, settings)
+    return report_dispatch(spark, open_source(spark, source_dir), output_root(spark, "reports"), names, settings)
 
 
 def run_land_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return land_extracts(spark, ErpSource(spark, source_dir), output_root(spark, "landing"))
+    return land_extracts(spark, open_source(spark, source_dir), output_root(spark, "landing"))
 
 
 def run_order_lines_quarantine(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    return quarantine_order_lines(spark, ErpSource(spark, source_dir), output_root(spark, "quarantine"), settings)
+    return quarantine_order_lines(spark, open_source(spark, source_dir), output_root(spark, "quarantine"), settings)

@@ -29,7 +29,7 @@ from branchbook.operators.aging import ages_at_runs
 from branchbook.operators.lookups import with_address_flag
 from branchbook.operators.scope import branch_scope, line_counts_by_branch
 from branchbook.operators.summaries import grouped_summary, top_n_per_group
-from branchbook.sources.loader import ErpSource
+from branchbook.sources.loader import open_source
 
 # ---------------------------------------------------------------- inputs
 
@@ -328,26 +328,20 @@ def extract_preview(quote_lines: DataFrame, settings: ReportSettings = WEEKLY, n
 # ---------------------------------------------------------------- data quality
 
 
-def _row_identity(df: DataFrame, key: list[str]):
-    """Key columns plus a 64-bit hash of the whole row: equal rows share it."""
-    return F.struct(*[F.col(k) for k in key], F.xxhash64(*[F.col(c) for c in df.columns]))
-
-
 def quote_lines_quality(
     quote_lines: DataFrame, address: DataFrame, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
     """Per-location profile of the quote extract.
 
-    Exact repeats are found by counting distinct (order_no, line_no, row
-    hash) triples, which shuffles three numbers per row rather than every
-    column of the widest extract.
+    Lines of one order with the same number are copies, so repeats are the rows
+    beyond the distinct (order_no, line_no) pairs.
     """
     flagged = with_address_flag(quote_lines, address, "location_id", "__known")
     return (
         flagged.groupBy("location_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct(_row_identity(quote_lines, ["order_no", "line_no"])).alias("__distinct"),
+            F.countDistinct(F.struct("order_no", "line_no")).alias("__distinct"),
             count_where(F.col("po_no").isNull()).alias("null_po_no"),
             count_where(F.col("job_name").isNull()).alias("null_job_name"),
             count_where(F.col("last_name").isNull()).alias("null_last_name"),
@@ -374,7 +368,7 @@ def order_lines_quality(order_lines: DataFrame) -> DataFrame:
         order_lines.groupBy("location_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct(_row_identity(order_lines, ["order_no", "line_no"])).alias("__distinct"),
+            F.countDistinct(F.struct("order_no", "line_no")).alias("__distinct"),
             count_where(F.col("order_date").isNotNull() & parsed.isNull()).alias("bad_date"),
             count_where(F.col("order_date").isNull()).alias("null_date"),
             count_where(parsed < F.lit(SENTINEL_BEFORE).cast("timestamp_ntz")).alias("sentinel_date"),
@@ -460,15 +454,15 @@ def frequent_quoted_items(quote_lines: DataFrame, min_share: float = 0.01) -> Da
 
 
 def run_order_aging(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return order_aging(ErpSource(spark, source_dir).order_lines, settings)
+    return order_aging(open_source(spark, source_dir).order_lines, settings)
 
 
 def run_quote_aging(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return quote_aging(ErpSource(spark, source_dir).quote_lines, settings)
+    return quote_aging(open_source(spark, source_dir).quote_lines, settings)
 
 
 def run_aging_dense_grid(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return aging_dense_grid(src.quote_lines, src.order_lines, src.address, settings)
 
 
@@ -479,84 +473,84 @@ def run_weekly_aging_history(
 
     first = settings.as_of - dt.timedelta(days=7 * (weeks - 1))
     runs = weekly_run_times(first, settings.as_of)
-    return weekly_aging_history(ErpSource(spark, source_dir).order_lines, runs, settings)
+    return weekly_aging_history(open_source(spark, source_dir).order_lines, runs, settings)
 
 
 def run_salesrep_order_aging(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return salesrep_order_aging(ErpSource(spark, source_dir).order_lines, settings)
+    return salesrep_order_aging(open_source(spark, source_dir).order_lines, settings)
 
 
 def run_quote_summary(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return quote_summary(ErpSource(spark, source_dir).quote_lines, settings)
+    return quote_summary(open_source(spark, source_dir).quote_lines, settings)
 
 
 def run_orders_by_taker(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return orders_by_taker(ErpSource(spark, source_dir).order_lines, settings)
+    return orders_by_taker(open_source(spark, source_dir).order_lines, settings)
 
 
 def run_orders_by_customer(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return orders_by_customer(ErpSource(spark, source_dir).order_lines, settings)
+    return orders_by_customer(open_source(spark, source_dir).order_lines, settings)
 
 
 def run_branch_coverage(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return branch_coverage(src.quote_lines, src.order_lines, settings)
 
 
 def run_open_value_by_branch_month(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    return open_value_by_branch_month(ErpSource(spark, source_dir).order_lines, settings)
+    return open_value_by_branch_month(open_source(spark, source_dir).order_lines, settings)
 
 
 def run_top_customers_open_orders(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    return top_customers_open_orders(ErpSource(spark, source_dir).order_lines, settings)
+    return top_customers_open_orders(open_source(spark, source_dir).order_lines, settings)
 
 
 def run_taker_quote_backlog(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return taker_quote_backlog(ErpSource(spark, source_dir).quote_lines, settings)
+    return taker_quote_backlog(open_source(spark, source_dir).quote_lines, settings)
 
 
 def run_stale_quotes(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return stale_quotes(ErpSource(spark, source_dir).quote_lines, settings)
+    return stale_quotes(open_source(spark, source_dir).quote_lines, settings)
 
 
 def run_item_quote_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return item_quote_demand(ErpSource(spark, source_dir).quote_lines)
+    return item_quote_demand(open_source(spark, source_dir).quote_lines)
 
 
 def run_quote_order_customer_overlap(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return quote_order_customer_overlap(src.quote_lines, src.order_lines, settings)
 
 
 def run_extract_preview(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return extract_preview(ErpSource(spark, source_dir).quote_lines, settings)
+    return extract_preview(open_source(spark, source_dir).quote_lines, settings)
 
 
 def run_quote_lines_quality(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return quote_lines_quality(src.quote_lines, src.address, settings)
 
 
 def run_order_lines_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_lines_quality(ErpSource(spark, source_dir).order_lines)
+    return order_lines_quality(open_source(spark, source_dir).order_lines)
 
 
 def run_approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return approx_distinct_customers(src.quote_lines, src.order_lines)
 
 
 def run_approx_order_age_quantiles(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    return approx_order_age_quantiles(ErpSource(spark, source_dir).order_lines, settings)
+    return approx_order_age_quantiles(open_source(spark, source_dir).order_lines, settings)
 
 
 def run_frequent_quoted_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return frequent_quoted_items(ErpSource(spark, source_dir).quote_lines)
+    return frequent_quoted_items(open_source(spark, source_dir).quote_lines)

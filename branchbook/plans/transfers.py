@@ -29,7 +29,7 @@ from branchbook.operators.lookups import (
     with_address_name,
 )
 from branchbook.operators.summaries import grouped_summary
-from branchbook.sources.loader import ErpSource
+from branchbook.sources.loader import open_source
 
 OPEN_TRANSFER_COLUMNS = [
     "transfer_no", "from_name", "to_name", "transfer_date", "shipping_date", "shipped_flag",
@@ -103,6 +103,13 @@ def overdue(open_rows: DataFrame, settings: ReportSettings = WEEKLY) -> DataFram
     )
 
 
+def overdue_headers(transfer_hdr: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+    """Headers that can be overdue.  Rows of one transfer are copies, so this may come before they collapse."""
+    return transfer_hdr.where(
+        is_exactly("shipped_flag", "Y") & (calendar_days("transfer_date", settings.as_of) >= settings.min_transfer_days)
+    )
+
+
 def aged_transfers(open_rows: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
     keys = ["transfer_no", "from_name", "to_name", "shipped_flag", "transfer_tracking_no"]
     return grouped_summary(
@@ -276,54 +283,55 @@ def transfer_hdr_quality(transfer_hdr: DataFrame, address: DataFrame) -> DataFra
 # ---------------------------------------------------------------- jobs over a folder of extracts
 
 
-def _open_rows(spark: SparkSession, source_dir: str, settings: ReportSettings) -> DataFrame:
-    src = ErpSource(spark, source_dir)
-    return open_transfers_unsorted(src.transfer_hdr, src.transfer_order_link, src.address, settings)
+def _open_rows(spark: SparkSession, source_dir: str, settings: ReportSettings, late_only: bool = False) -> DataFrame:
+    src = open_source(spark, source_dir)
+    headers = overdue_headers(src.transfer_hdr, settings) if late_only else src.transfer_hdr
+    return open_transfers_unsorted(headers, src.transfer_order_link, src.address, settings)
 
 
 def run_open_transfers(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return open_transfers(src.transfer_hdr, src.transfer_order_link, src.address, settings)
 
 
 def run_aged_transfers(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return aged_transfers(_open_rows(spark, source_dir, settings), settings)
+    return aged_transfers(_open_rows(spark, source_dir, settings, late_only=True), settings)
 
 
 def run_partial_transfers(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
-    return partial_transfers(_open_rows(spark, source_dir, settings), settings)
+    return partial_transfers(_open_rows(spark, source_dir, settings, late_only=True), settings)
 
 
 def run_overdue_transfer_detail(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    return overdue_transfer_detail(_open_rows(spark, source_dir, settings), settings)
+    return overdue_transfer_detail(_open_rows(spark, source_dir, settings, late_only=True), settings)
 
 
 def run_transfer_lane_backlog(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    return transfer_lane_backlog(ErpSource(spark, source_dir).transfer_hdr, settings)
+    return transfer_lane_backlog(open_source(spark, source_dir).transfer_hdr, settings)
 
 
 def run_carrier_transfer_backlog(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return carrier_transfer_backlog(src.transfer_hdr, src.address, settings)
 
 
 def run_transfer_transit_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transfer_transit_times(ErpSource(spark, source_dir).transfer_hdr)
+    return transfer_transit_times(open_source(spark, source_dir).transfer_hdr)
 
 
 def run_transfer_link_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return transfer_link_fanout(src.transfer_hdr, src.transfer_order_link)
 
 
 def run_transfer_hdr_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = ErpSource(spark, source_dir)
+    src = open_source(spark, source_dir)
     return transfer_hdr_quality(src.transfer_hdr, src.address)
 
 

@@ -24,7 +24,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,18 @@ class RunStore:
             return []
         return sorted(r.run_key for r in commits.select("run_key").distinct().collect())
 
+    def superseded(self) -> DataFrame | None:
+        """(run_key, attempt_id, path) of published attempts that a later one replaced."""
+        commits = self.commits()
+        if commits is None:
+            return None
+        newest = Window.partitionBy("run_key").orderBy(F.desc("committed_at"), F.desc("attempt_id"))
+        path = F.concat(F.lit(f"{self.base}/run="), "run_key", F.lit("/attempt="), "attempt_id")
+        return (
+            commits.withColumn("place", F.row_number().over(newest)).where("place > 1")
+            .select("run_key", "attempt_id", path.alias("path"))
+        )
+
     def table_path(self, run_key: str, attempt_id: str, table: str) -> str:
         return f"{self.base}/run={run_key}/attempt={attempt_id}/{table}"
 
@@ -113,11 +125,11 @@ class RunAttempt:
     ) -> DataFrame:
         """Write ``table`` into this attempt and return it read back from storage.
 
-        Partitioned tables are sorted by the partition columns within each
-        task, so every task writes one file per partition at a time, without
-        a shuffle that would send a large branch to a single task.
+        Partitioned tables are rebalanced by the partition columns first: small
+        partitions come together in one file, and adaptive execution splits a
+        large one over several tasks.
         """
-        writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+        writer_df = df.hint("rebalance", *partition_by) if partition_by else df
         writer = writer_df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -10,14 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from branchbook.sources.schemas import REQUIRED, MissingColumnError, declared_schema
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Check required columns and cast declared ones; keep extra columns."""
+def wall_clock(column: str, zone: str) -> Column:
+    """The clock time that an instant has in ``zone``, whatever the session's time zone."""
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(F.unix_micros(column).cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)") % 86_400,
+        days=F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int"),
+    )
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def conform(df: DataFrame, table: str, zone: str = "UTC") -> DataFrame:
+    """Check required columns and cast declared ones; keep extra columns.
+
+    Instants (timestamps with a time zone) become the clock time of ``zone``.
+    """
     actual = {f.name: f.dataType for f in df.schema.fields}
     for name in REQUIRED.get(table, ()):
         if name not in actual:
@@ -27,7 +40,9 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         return df
     return df.select(
         [
-            F.col(n).cast(declared[n]).alias(n) if n in declared and declared[n] != t else F.col(n)
+            F.col(n) if declared.get(n, t) == t
+            else wall_clock(n, zone).alias(n) if (t, declared[n]) == (TimestampType(), TimestampNTZType())
+            else F.col(n).cast(declared[n]).alias(n)
             for n, t in actual.items()
         ]
     )
@@ -91,7 +106,7 @@ def read_jdbc(
     into the database's WHERE clause by Spark.
     """
     relation = source_relation or table
-    props = dict(properties or {})
+    props = {"preferTimestampNTZ": "true"} | dict(properties or {})
     if predicates:
         df = spark.read.jdbc(url, relation, predicates=list(predicates), properties=props)
     elif partition_column is not None:
@@ -116,7 +131,9 @@ class JdbcSource:
 
     ``ranges`` maps a table to ``(column, lower, upper, partitions)`` so that
     large tables are read in parallel key ranges; ``relations`` maps a table
-    to the database relation (or parenthesised query) that holds it.
+    to the database relation (or parenthesised query) that holds it;
+    ``predicates`` maps a table to SQL conditions read in parallel, such as one
+    for each branch.
     """
 
     def __init__(
@@ -126,16 +143,20 @@ class JdbcSource:
         properties: Mapping[str, str] | None = None,
         relations: Mapping[str, str] | None = None,
         ranges: Mapping[str, tuple[str, int, int, int]] | None = None,
+        predicates: Mapping[str, Sequence[str]] | None = None,
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.relations = dict(relations or {})
         self.ranges = dict(ranges or {})
+        self.predicates = dict(predicates or {})
 
     def table(self, table: str) -> DataFrame:
         kwargs = {}
-        if table in self.ranges:
+        if table in self.predicates:
+            kwargs = dict(predicates=self.predicates[table])
+        elif table in self.ranges:
             column, lower, upper, parts = self.ranges[table]
             kwargs = dict(partition_column=column, lower_bound=lower, upper_bound=upper, num_partitions=parts)
         return read_jdbc(
@@ -146,3 +167,8 @@ class JdbcSource:
         if name in REQUIRED:
             return self.table(name)
         raise AttributeError(name)
+
+
+def open_source(spark: SparkSession, source):
+    """``source`` itself if it offers tables, else the extracts in the folder that it names."""
+    return ErpSource(spark, source) if isinstance(source, str) else source

@@ -15,6 +15,7 @@ processing clock, so the streamed table ends equal to the batch report.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,35 +28,48 @@ from branchbook.operators.lookups import is_exactly, is_not_exactly
 from branchbook.plans.sales import branch_order_lines
 from branchbook.session import output_root
 from branchbook.sinks.store import RunStore
+from branchbook.sources.loader import conform
 from branchbook.sources.schemas import declared_schema
 
 CURRENT = "current"
 
 
-def extract_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """New files of one extract under ``folder``, read with its declared schema."""
-    reader = spark.readStream.schema(declared_schema(table)).option("pathGlobFilter", file_glob)
+def extract_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of one extract, read with its declared schema.
+
+    ``path`` may hold wildcards and match files as well as folders of part files.
+    A required column that the files lack is an error, as in batch reads.
+    """
+    conform(spark.read.parquet(path), table)
+    reader = spark.readStream.schema(declared_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The files present now, without their contents."""
+    return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
 
 
-def run_to_completion(
-    spark: SparkSession,
-    totals: DataFrame,
-    finish,
-    state_dir: str,
-    name: str,
-    once_per_file: bool = False,
-) -> RunStore:
+def run_to_completion(spark: SparkSession, path: str, totals: DataFrame, finish, state_dir: str, name: str) -> RunStore:
     """Process every file present now, publishing the finished table after each batch.
 
     ``totals`` is the streaming aggregate; ``finish`` turns its complete
-    result into the published table (for example rounding the totals).
+    result into the published table (for example rounding the totals).  If a file
+    counted earlier has since been changed or removed, the totals are built anew
+    from all files.
     """
     store = RunStore(spark, state_dir, name)
+    counted = RunStore(spark, state_dir, f"{name}_files")
+    present = _files(spark, path)
+    earlier = counted.latest(CURRENT)
+    progress = earlier["label"] if earlier else uuid.uuid4().hex
+    if earlier and not counted.read("files", CURRENT).join(present, present.columns, "left_anti").isEmpty():
+        progress = uuid.uuid4().hex
+    files = counted.begin(CURRENT, label=progress)
+    files.write("files", present)
+    files.commit()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         attempt = store.begin(CURRENT, label=f"batch {batch_id}")
@@ -65,7 +79,7 @@ def run_to_completion(
     query = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{state_dir}/{name}/_checkpoint")
+        .option("checkpointLocation", f"{state_dir}/{name}/_checkpoint/{progress}")
         .trigger(availableNow=True)
         .queryName(f"{name}_{hashlib.sha1(state_dir.encode()).hexdigest()[:8]}")
         .start()
@@ -97,11 +111,11 @@ def finish_order_aging(totals: DataFrame) -> DataFrame:
 
 
 def order_aging_stream(
-    spark: SparkSession, folder: str, state_dir: str, settings: ReportSettings = WEEKLY,
-    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, state_dir: str, settings: ReportSettings = WEEKLY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    lines = extract_stream(spark, folder, "order_lines", file_glob, max_files_per_trigger)
-    store = run_to_completion(spark, order_aging_totals(lines, settings), finish_order_aging, state_dir, "order_aging")
+    lines = extract_stream(spark, path, "order_lines", max_files_per_trigger)
+    store = run_to_completion(spark, path, order_aging_totals(lines, settings), finish_order_aging, state_dir, "order_aging")
     return store.read("order_aging", CURRENT)
 
 
@@ -119,11 +133,10 @@ def finish_quote_value(totals: DataFrame) -> DataFrame:
 
 
 def quote_value_stream(
-    spark: SparkSession, folder: str, state_dir: str,
-    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, state_dir: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    lines = extract_stream(spark, folder, "quote_lines", file_glob, max_files_per_trigger)
-    store = run_to_completion(spark, quote_value_totals(lines), finish_quote_value, state_dir, "quote_value")
+    lines = extract_stream(spark, path, "quote_lines", max_files_per_trigger)
+    store = run_to_completion(spark, path, quote_value_totals(lines), finish_quote_value, state_dir, "quote_value")
     return store.read("quote_value", CURRENT)
 
 
@@ -142,11 +155,10 @@ def open_transfer_totals(headers: DataFrame) -> DataFrame:
 
 
 def open_transfer_stream(
-    spark: SparkSession, folder: str, state_dir: str,
-    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, state_dir: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    headers = extract_stream(spark, folder, "transfer_hdr", file_glob, max_files_per_trigger)
-    store = run_to_completion(spark, open_transfer_totals(headers), lambda df: df, state_dir, "open_transfers")
+    headers = extract_stream(spark, path, "transfer_hdr", max_files_per_trigger)
+    store = run_to_completion(spark, path, open_transfer_totals(headers), lambda df: df, state_dir, "open_transfers")
     return store.read("open_transfers", CURRENT)
 
 
@@ -160,17 +172,17 @@ def _state_dir(spark: SparkSession, source_dir: str, name: str) -> str:
 def run_order_aging_stream(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
     """Stream the ``order_lines`` file(s) of ``source_dir`` into the order aging table."""
     return order_aging_stream(
-        spark, source_dir, _state_dir(spark, source_dir, "order_aging"), settings, file_glob="order_lines*.parquet"
+        spark, f"{source_dir}/order_lines*.parquet", _state_dir(spark, source_dir, "order_aging"), settings
     )
 
 
 def run_quote_value_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return quote_value_stream(
-        spark, source_dir, _state_dir(spark, source_dir, "quote_value"), file_glob="quote_lines*.parquet"
+        spark, f"{source_dir}/quote_lines*.parquet", _state_dir(spark, source_dir, "quote_value")
     )
 
 
 def run_open_transfer_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_transfer_stream(
-        spark, source_dir, _state_dir(spark, source_dir, "open_transfers"), file_glob="transfer_hdr*.parquet"
+        spark, f"{source_dir}/transfer_hdr*.parquet", _state_dir(spark, source_dir, "open_transfers")
     )

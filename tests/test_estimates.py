@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY
-from branchbook.functions.dates import weekly_run_times
 from branchbook.plans import models, sales
 from branchbook.sources.loader import ErpSource
 
@@ -69,26 +68,45 @@ def test_transit_limit_is_calibrated_on_held_out_transfers(spark, data_root):
     assert 0.03 <= share_late <= 0.17
 
 
-def test_delay_model_flags_only_in_transit_transfers(spark, data_root):
-    src = ErpSource(spark, os.path.join(data_root, "sf0.01"))
-    out = models.transfer_receipt_delay_model(src.transfer_hdr, src.address, WEEKLY)
-    rows = out.collect()
-    assert len({r.transfer_no for r in rows}) == len(rows)
-    for r in rows:
-        assert r.likely_late == (r.days_in_transit > r.expected_days)
-        assert r.basis in ("route_carrier", "route", "all")
-
-
-def test_forecast_equals_least_squares_on_the_weekly_history(spark, data_root):
-    orders = ErpSource(spark, os.path.join(data_root, "sf0.01")).order_lines
-    runs = weekly_run_times(WEEKLY.as_of - dt.timedelta(days=7 * 14), WEEKLY.as_of)
-    history = {}
-    for r in models.weekly_open_value(orders, runs, WEEKLY).collect():
-        history.setdefault(r.location_id, {})[r.as_of] = float(r.open_value)
-    got = models.open_order_value_forecast(orders, WEEKLY).collect()
-    for r in got:
-        series = history[r.location_id]
-        x = np.array([(t - runs[0]).days / 7 for t in sorted(series)])
-        y = np.array([series[t] for t in sorted(series)])
-        slope, intercept = np.polyfit(x, y, 1)
-        assert r.forecast_open_value == pytest.approx(intercept + slope * (14 + r.weeks_ahead), rel=1e-6, abs=1e-3)
+def headers(spark, transfers):
+    """Transfer headers made up for the test: (from, to, carrier, days until receipt or None, days since shipping)."""
+    rows = [
+        (k, a, b, c, WEEKLY.as_of - dt.timedelta(days=since), days and WEEKLY.as_of - dt.timedelta(days=since - days), "Y", "N", "N")
+        for k, (a, b, c, days, since) in enumerate(transfers)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "transfer_no long, from_location_id long, to_location_id long, carrier_id long, shipping_date timestamp_ntz,"
+        " received_date timestamp_ntz, shipped_flag string, delete_flag string, complete_flag string",
+    )
+
+
+def test_transit_limit_moves_smoothly_with_each_past_transfer(spark):
+    limits = []
+    for past in range(12):
+        rows = headers(spark, [(1, 2, 7, 2, 50)] * 100 + [(3, 4, 8, 20, 50)] * past + [(3, 4, 8, None, 9)])
+        scored = models.score_in_transit(rows, models.fit_transit_model(models.received_transits(rows))).collect()
+        assert len(scored) == 1 and scored[0].support == past
+        limits.append(scored[0].expected_days)
+        assert scored[0].likely_late == (9 > limits[-1])
+    assert limits[0] == 2 and limits == sorted(limits) and limits[-1] > 14
+    assert max(b - a for a, b in zip(limits, limits[1:], strict=False)) < 6
+
+
+def test_forecast_follows_intake(spark):
+    """Orders made up for the test: 60% of each week's value stays open into the next week."""
+    steady, falling = WEEKLY.branches[0].location_id, WEEKLY.branches[1].location_id
+    rows = []
+    for week in range(26):
+        day = (WEEKLY.as_of - dt.timedelta(days=7 * week + 3)).strftime("%Y-%m-%d %H:%M:%S")
+        for place, intake in ((steady, 1_000_000), (falling, 1000 if week < 4 else 5000)):
+            rows.append((place, day, intake * 0.6**week))
+    lines = spark.createDataFrame(rows, "location_id long, order_date string, value double").select(
+        "location_id", "order_date", F.col("value").cast("decimal(19,4)").alias("open_value"),
+        *[F.lit(None).cast("string").alias(c) for c in ("sales_location", "customer_name", "created_by")],
+    )
+    found = {}
+    for r in models.open_order_value_forecast(lines).orderBy("weeks_ahead").collect():
+        found.setdefault(r.location_id, [r.open_value]).append(r.forecast_open_value)
+    assert all(value == pytest.approx(found[steady][0], rel=0.02) for value in found[steady])
+    assert found[falling] == sorted(found[falling], reverse=True) and found[falling][-1] < 0.95 * found[falling][0]

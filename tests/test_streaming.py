@@ -3,12 +3,14 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY
 from branchbook.plans import sales
 from branchbook.sinks.store import RunStore
 from branchbook.sources.loader import ErpSource
+from branchbook.sources.schemas import MissingColumnError
 from branchbook.streaming import tables
 
 
@@ -72,10 +74,41 @@ def test_open_transfer_stream_counts_a_transfer_once_across_batches(spark, data_
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_quote_value_stream_equals_batch_totals(spark, data_root, scratch):
-    folder = os.path.join(data_root, "sf0.001")
-    state = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:8])
-    got = tables.quote_value_stream(spark, folder, state, file_glob="quote_lines*.parquet")
-    q = ErpSource(spark, folder).table("quote_lines")
-    expected = tables.finish_quote_value(tables.quote_value_totals(q))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+def test_quote_value_stream_by_hand(spark, data_root, scratch):
+    """Rows made up for the test, stored as a folder of part files; then the folder's files are replaced."""
+    folder = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:8])
+    template = ErpSource(spark, os.path.join(data_root, "sf0.001")).table("quote_lines")
+
+    def lines(rows):
+        made = spark.createDataFrame(rows, "location_id long, day string, value string")
+        known = {"location_id": F.col("location_id"), "order_date": F.col("day").cast("timestamp_ntz"),
+                 "open_value": F.col("value").cast("decimal(19,4)")}
+        return made.select(*[known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in template.schema])
+
+    rows = [(1, "2024-12-31 00:00:00", "1.5"), (1, "2024-12-01 00:00:00", None), (1, "2025-01-01 00:00:00", "-2.25"), (None, None, "4")]
+    lines(rows).repartition(3).write.parquet(f"{folder}/quote_lines.parquet")
+
+    def streamed():
+        result = tables.quote_value_stream(spark, f"{folder}/quote_lines*.parquet", f"{folder}/state")
+        return sorted([(*r[:4], float(r[4])) for r in result.collect()], key=str)
+
+    expected = [(1, 2024, 12, 2, 1.5), (1, 2025, 1, 1, -2.25), (None, None, None, 1, 4.0)]
+    assert streamed() == expected
+    assert streamed() == expected
+    lines(rows[:1]).write.mode("overwrite").parquet(f"{folder}/quote_lines.parquet")
+    assert streamed() == [(1, 2024, 12, 1, 1.5)]
+
+
+def test_stream_names_a_missing_column(spark, data_root, scratch):
+    folder = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:8])
+    ErpSource(spark, os.path.join(data_root, "sf0.001")).table("order_lines").drop("open_value").write.parquet(f"{folder}/a")
+    with pytest.raises(MissingColumnError, match="open_value"):
+        tables.order_aging_stream(spark, f"{folder}/a", f"{folder}/state")
+
+
+def test_stream_over_a_folder_of_extracts_equals_batch(spark, data_root, scratch):
+    folder = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:8])
+    lines = ErpSource(spark, os.path.join(data_root, "odd")).table("order_lines")
+    lines.repartition(4).write.parquet(f"{folder}/order_lines.parquet")
+    got = tables.run_order_aging_stream(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, sales.order_aging(lines, WEEKLY).collect()))
