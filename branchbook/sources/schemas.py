@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve ERP extracts.
+"""Declared schemas of the twelve ERP extracts and of two tables that past runs published.
 
 Each extract has a declared column list with Spark types, and a set of
 required columns: those some report reads.  A source that lacks a required
@@ -114,6 +114,14 @@ DECLARED: dict[str, str] = {
         f"inventory_supplier_uid bigint, supplier_id bigint, inv_mast_uid bigint, "
         f"supplier_part_no string, cost {_D}, lead_time_days int, delete_flag string"
     ),
+    "offer_history": (
+        f"as_of {_TS}, item_id string, item_desc string, qty_available {_D}, supplier_name string, "
+        f"offer_price double, location_name string"
+    ),
+    "order_history": (
+        f"as_of {_TS}, location_id bigint, prefix string, customer_name string, created_by string, "
+        f"order_no bigint, salesrep string, po_no string, job_name string, order_date {_TS}, open_value bigint"
+    ),
 }
 
 # Columns that some report reads; a source lacking one of them is rejected.
@@ -141,9 +149,13 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "inv_mast": ("inv_mast_uid", "item_id", "item_desc"),
     "inv_loc": tuple(c.split()[0] for c in DECLARED["inv_loc"].split(", ")),
     "item_supplier": ("supplier_id", "inv_mast_uid", "supplier_part_no"),
+    "offer_history": ("as_of", "item_id", "offer_price"),
+    "order_history": ("as_of", "location_id", "order_no", "open_value"),
 }
 
-TABLES: tuple[str, ...] = tuple(DECLARED)
+# Tables that past weekly runs published; all others come from the ERP database.
+HISTORY: tuple[str, ...] = ("offer_history", "order_history")
+TABLES: tuple[str, ...] = tuple(t for t in DECLARED if t not in HISTORY)
 
 
 def declared_schema(table: str) -> T.StructType:

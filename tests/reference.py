@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from branchbook.sources.schemas import TABLES
+from branchbook.sources.schemas import HISTORY, TABLES
 
 # DuckDB type names that correspond to each Spark type name.
 _DUCK_TO_SPARK = {
@@ -25,7 +25,7 @@ _DUCK_TO_SPARK = {
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, *HISTORY):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 

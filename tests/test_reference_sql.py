@@ -17,6 +17,8 @@ PAIRS = [
     ("branchbook.plans.returns", "branchbook.plans.returns_sql"),
     ("branchbook.plans.pricing", "branchbook.plans.pricing_sql"),
     ("branchbook.plans.network", "branchbook.plans.network_sql"),
+    ("branchbook.plans.fulfilment", "branchbook.plans.fulfilment_sql"),
+    ("branchbook.plans.history", "branchbook.plans.history_sql"),
 ]
 # Reports whose job function carries a different name than the report.
 JOB_NAMES = {"order_lines_quarantine": ("branchbook.plans.runs", "run_order_lines_quarantine")}
