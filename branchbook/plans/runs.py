@@ -10,6 +10,7 @@ the same run date replaces the set; a stopped run stays invisible.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,40 +165,49 @@ def report_dispatch(
 HISTORY = "history"
 
 
-def history_tables(source, settings: ReportSettings = WEEKLY) -> list[tuple[str, DataFrame]]:
-    """The fifteen report tables of one run time, as lazy plans."""
+def _history_plans(source, settings: ReportSettings) -> dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]]:
+    """The fifteen report tables of one run time; each plan may build on the tables before it."""
     q, o, a = source.table("quote_lines"), source.table("order_lines"), source.table("address")
     hdr, link = source.table("transfer_hdr"), source.table("transfer_order_link")
     rma = source.table("rma_lines")
     rh, rl, il, uv = (source.table(t) for t in ("return_hdr", "return_line", "inv_loc", "unvouched"))
-    base = pricing.stock_cost_base_unsorted(il, source.table("inv_mast"), a, source.table("item_supplier"), settings)
-    audit = pricing.stock_price_audit(base, a, settings)
-    open_rows = transfers.open_transfers_unsorted(hdr, link, a, settings)
-    return [
-        ("quote_summary", sales.quote_summary(q, settings)),
-        ("orders_by_taker", sales.orders_by_taker(o, settings)),
-        ("orders_by_customer", sales.orders_by_customer(o, settings)),
-        ("quote_aging", sales.quote_aging(q, settings)),
-        ("order_aging", sales.order_aging(o, settings)),
-        ("open_transfers", open_rows),
-        ("aged_transfers", transfers.aged_transfers(open_rows, settings)),
-        ("partial_transfers", transfers.partial_transfers(open_rows, settings)),
-        ("open_rma_lines", returns.open_rma_lines_unsorted(rma)),
-        ("rma_crosstab", returns.rma_crosstab(rma, settings)),
-        ("open_returns", returns.open_returns_unsorted(rh, rl, a, il, uv, settings)),
-        ("returns_crosstab", returns.returns_crosstab_from_detail(
-            returns.open_returns_unsorted(rh, rl, a, il, uv, settings), settings)),
-        ("stock_cost_base", base),
-        ("stock_price_audit", audit),
-        ("stock_offer_list", pricing.stock_offer_list(audit, settings)),
-    ]
+    items, parts = source.table("inv_mast"), source.table("item_supplier")
+    return {
+        "quote_summary": lambda done: sales.quote_summary(q, settings),
+        "orders_by_taker": lambda done: sales.orders_by_taker(o, settings),
+        "orders_by_customer": lambda done: sales.orders_by_customer(o, settings),
+        "quote_aging": lambda done: sales.quote_aging(q, settings),
+        "order_aging": lambda done: sales.order_aging(o, settings),
+        "open_transfers": lambda done: transfers.open_transfers_unsorted(hdr, link, a, settings),
+        "aged_transfers": lambda done: transfers.aged_transfers(done["open_transfers"], settings),
+        "partial_transfers": lambda done: transfers.partial_transfers(done["open_transfers"], settings),
+        "open_rma_lines": lambda done: returns.open_rma_lines_unsorted(rma),
+        "rma_crosstab": lambda done: returns.rma_crosstab(rma, settings),
+        "open_returns": lambda done: returns.open_returns_unsorted(rh, rl, a, il, uv, settings),
+        "returns_crosstab": lambda done: returns.returns_crosstab_from_detail(done["open_returns"], settings),
+        "stock_cost_base": lambda done: pricing.stock_cost_base_unsorted(il, items, a, parts, settings),
+        "stock_price_audit": lambda done: pricing.stock_price_audit(done["stock_cost_base"], a, settings),
+        "stock_offer_list": lambda done: pricing.stock_offer_list(done["stock_price_audit"], settings),
+    }
+
+
+def history_tables(source, settings: ReportSettings = WEEKLY) -> list[tuple[str, DataFrame]]:
+    """The fifteen report tables of one run time, as lazy plans."""
+    done: dict[str, DataFrame] = {}
+    for name, plan in _history_plans(source, settings).items():
+        done[name] = plan(done)
+    return list(done.items())
 
 
 def write_history(spark: SparkSession, source, root: str, settings: ReportSettings = WEEKLY) -> str:
-    """Write the fifteen tables of one run under its run date and publish them together."""
+    """Write the fifteen tables of one run under its run date and publish them together.
+
+    Tables that build on others read them as written, so each is computed once.
+    """
     attempt = RunStore(spark, root, HISTORY).begin(run_key(settings.as_of), run_date_label(settings.as_of))
-    for name, df in history_tables(source, settings):
-        attempt.write(name, df)
+    done: dict[str, DataFrame] = {}
+    for name, plan in _history_plans(source, settings).items():
+        done[name] = attempt.write(name, plan(done))
     attempt.commit()
     return attempt.run_key
 
@@ -206,9 +216,8 @@ def history_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """(run_date, table_name, row_count) over every published run date."""
     store = RunStore(spark, root, HISTORY)
     out = None
-    for key in store.run_keys():
-        tables = store.latest(key)["tables"]
-        counts = row_counts([(t, store.read(t, key)) for t in tables]).select(
+    for key, commit in store.published().items():
+        counts = row_counts([(t, store.read(t, key, commit)) for t in commit["tables"]]).select(
             F.lit(key).cast("date").alias("run_date"), "table_name", "row_count"
         )
         out = counts if out is None else out.unionByName(counts)

@@ -57,27 +57,24 @@ class RunStore:
                 return None
             raise
 
-    def latest(self, run_key: str) -> dict | None:
-        """The latest committed attempt of ``run_key``: id, label and table schemas."""
+    def published(self) -> dict[str, dict]:
+        """For each run key, its latest committed attempt: id, label and table schemas."""
         commits = self.commits()
         if commits is None:
-            return None
-        rows = (
-            commits.where(F.col("run_key") == run_key)
-            .orderBy(F.desc("committed_at"), F.desc("attempt_id"))
-            .limit(1)
-            .collect()
-        )
-        if not rows:
-            return None
-        r = rows[0]
-        return {"attempt_id": r.attempt_id, "label": r.label, "tables": json.loads(r.tables)}
+            return {}
+        newest = F.max_by(F.struct("attempt_id", "label", "tables"), F.struct("committed_at", "attempt_id"))
+        rows = commits.groupBy("run_key").agg(newest.alias("last")).orderBy("run_key").collect()
+        return {
+            r.run_key: {"attempt_id": r.last.attempt_id, "label": r.last.label, "tables": json.loads(r.last.tables)}
+            for r in rows
+        }
+
+    def latest(self, run_key: str) -> dict | None:
+        """The latest committed attempt of ``run_key``: id, label and table schemas."""
+        return self.published().get(run_key)
 
     def run_keys(self) -> list[str]:
-        commits = self.commits()
-        if commits is None:
-            return []
-        return sorted(r.run_key for r in commits.select("run_key").distinct().collect())
+        return list(self.published())
 
     def superseded(self) -> DataFrame | None:
         """(run_key, attempt_id, path) of published attempts that a later one replaced."""
@@ -94,9 +91,9 @@ class RunStore:
     def table_path(self, run_key: str, attempt_id: str, table: str) -> str:
         return f"{self.base}/run={run_key}/attempt={attempt_id}/{table}"
 
-    def read(self, table: str, run_key: str) -> DataFrame:
-        """The published copy of ``table`` for ``run_key``."""
-        commit = self.latest(run_key)
+    def read(self, table: str, run_key: str, commit: dict | None = None) -> DataFrame:
+        """The published copy of ``table`` for ``run_key``; pass ``commit`` if it is known already."""
+        commit = commit or self.latest(run_key)
         if commit is None or table not in commit["tables"]:
             raise KeyError(f"no published table {table!r} for run {run_key!r} in {self.base}")
         schema = T.StructType.fromJson(json.loads(commit["tables"][table]))
