@@ -19,9 +19,10 @@ from branchbook.sources.schemas import REQUIRED, MissingColumnError, declared_sc
 
 def wall_clock(column: str, zone: str) -> Column:
     """The clock time that an instant has in ``zone``, whatever the session's time zone."""
+    day = F.lit(86_400_000_000)
+    in_day = F.pmod(F.unix_micros(column), day)
     utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
-        secs=(F.unix_micros(column).cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)") % 86_400,
-        days=F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int"),
+        days=((F.unix_micros(column) - in_day) / day).cast("int"), secs=(in_day / 1_000_000).cast("decimal(18,6)")
     )
     return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
