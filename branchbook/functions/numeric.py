@@ -24,6 +24,15 @@ def whole_units(value: Column) -> Column:
     return F.bround(value, 0).cast("long")
 
 
+def count_few(column: str) -> Column:
+    """Distinct non-null values of a column that has few, such as locations.
+
+    Collecting them lets one other distinct count share the aggregation, where two
+    ``countDistinct`` would multiply the input rows.
+    """
+    return F.size(F.collect_set(column)).cast("long")
+
+
 def rounded_total(c: str | Column) -> Column:
     """Exact sum (0 when all null), then rounded half to even to a long."""
     return whole_units(F.coalesce(F.sum(_col(c)), F.lit(0)))

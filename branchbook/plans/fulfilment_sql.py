@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the fulfilment reports return."""
 
-from branchbook.plans.pricing_sql import STOCK_OFFER_LIST_SQL
+from branchbook.plans import pricing_sql
 from branchbook.plans.sales_sql import ORDER_TS
 
 _BASE = """
@@ -49,7 +49,7 @@ FROM order_lines JOIN held ON order_number = CAST(order_no AS VARCHAR)
 GROUP BY order_no, location_id, customer_id, transfer_count, since"""
 
 OFFER_QUOTE_LEADS_SQL = f"""
-WITH offers AS (SELECT * FROM ({STOCK_OFFER_LIST_SQL}) WHERE qty_available > 0 AND offer_price IS NOT NULL),
+WITH offers AS (SELECT * FROM ({pricing_sql.STOCK_OFFER_LIST_SQL}) WHERE qty_available > 0 AND offer_price IS NOT NULL),
 items AS (
   SELECT item_id, MIN(offer_price) AS lowest_offer_price, COUNT(DISTINCT location_name) AS location_count
   FROM offers GROUP BY ALL),

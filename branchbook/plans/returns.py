@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from branchbook.config import WEEKLY, ReportSettings
 from branchbook.functions.buckets import with_age_bucket
 from branchbook.functions.dates import calendar_days, elapsed_days
-from branchbook.functions.numeric import count_where, exact_total, rounded_total, thousands_text
+from branchbook.functions.numeric import count_few, count_where, exact_total, rounded_total, thousands_text
 from branchbook.operators.lookups import code_name, names, with_address_flag, with_address_name
 from branchbook.operators.summaries import spread_years
 from branchbook.sources.loader import open_source
@@ -98,7 +98,7 @@ def rma_customer_exposure(rma_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.sum("qty_open").cast("decimal(29,4)").alias("qty_open"),
         exact_total("open_line_value").alias("open_value"),
-        F.countDistinct("location_id").alias("location_count"),
+        count_few("location_id").alias("location_count"),
     )
 
 
@@ -122,7 +122,7 @@ def rma_lines_quality(rma_lines: DataFrame) -> DataFrame:
         count_where(F.col("order_date").isNull()).alias("null_order_date"),
         count_where(F.col("open_line_value").isNull()).alias("null_open_value"),
         count_where(F.col("location_name").isNull()).alias("null_location_name"),
-        F.countDistinct("location_name").alias("name_spellings"),
+        count_few("location_name").alias("name_spellings"),
     )
 
 

@@ -24,7 +24,7 @@ from branchbook.functions.dates import (
     ts_literal,
     weekly_run_times,
 )
-from branchbook.functions.numeric import count_where, exact_total, rounded_total
+from branchbook.functions.numeric import count_few, count_where, exact_total, rounded_total
 from branchbook.operators.aging import ages_at_runs
 from branchbook.operators.lookups import with_address_flag
 from branchbook.operators.scope import branch_scope, line_counts_by_branch
@@ -276,7 +276,7 @@ def item_quote_demand(quote_lines: DataFrame) -> DataFrame:
         F.countDistinct("order_no").alias("quote_count"),
         F.sum("qty_ordered").cast("decimal(29,4)").alias("qty_quoted"),
         exact_total("open_value").alias("open_value"),
-        F.countDistinct("location_id").alias("location_count"),
+        count_few("location_id").alias("location_count"),
     )
 
 
