@@ -109,7 +109,10 @@ def _confirmed(percent: int):
 
 
 def _promising(most_bits: int):
-    """Pairs of different components in one block of a band whose sketches are close."""
+    """Pairs of different components in one block of a band whose sketches are close.
+
+    A pair that shares several bands is given only in the first of them.
+    """
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, ["band", "row", "column"]):
@@ -118,6 +121,7 @@ def _promising(most_bits: int):
                 part = frame.iloc[start:end]
                 sketches = np.stack(part["odd"].to_list()).view(np.uint64)
                 components, ids = part["component"].to_numpy(), part["id"].to_numpy()
+                bands, place = np.stack(part["bands"].to_list()), part["place"].iloc[0]
                 across = part["row"].iloc[0] != part["column"].iloc[0]
                 second = part["second"].to_numpy()
                 for k in np.flatnonzero(~second) if across else range(len(part) - 1):
@@ -125,7 +129,9 @@ def _promising(most_bits: int):
                     rest = rest[components[rest] != components[k]]
                     if len(rest):
                         bits = np.bitwise_count(sketches[rest] ^ sketches[k]).sum(axis=1)
-                        found += [(ids[k], x) for x in ids[rest[bits <= most_bits]]]
+                        rest = rest[bits <= most_bits]
+                        first = (bands[rest] == bands[k]).argmax(axis=1) == place
+                        found += [(ids[k], x) for x in ids[rest[first]]]
             pairs = pd.DataFrame(found, columns=["a", "b"], dtype="int64")
             yield pd.DataFrame({"src": pairs.min(axis=1), "dst": pairs.max(axis=1)}, dtype="int64").drop_duplicates()
 
@@ -181,11 +187,11 @@ def near_copies(
     )
 
     banded = sets.select("id", F.posexplode("bands").alias("place", "value")).select(
-        "id", F.xxhash64("place", "value").alias("band")
+        "id", "place", F.xxhash64("place", "value").alias("band")
     )
     shared = stored(
         banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last").join(banded, "band").select("band", "first", "id"),
+        .where("first < last").join(banded, "band").select("band", "place", "first", "id"),
         "shared-bands",
     )
     most_bits = most_differing_bits(percent / 100)
@@ -200,7 +206,7 @@ def near_copies(
     first_links = stored(_links(pairs, sets, texts, percent), "links")
     roots = component_roots(first_links)
 
-    placed = shared.select("band", "id").join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = shared.select("band", "place", "id").join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = (
         placed.groupBy("band").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
@@ -209,11 +215,11 @@ def near_copies(
     )
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     cells = (
-        placed.join(several, "band").join(odd, "id").withColumn("own", block)
+        placed.join(several, "band").join(sets.select("id", "odd", "bands"), "id").withColumn("own", block)
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select(
             "band", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"),
-            (F.col("own") > F.col("other")).alias("second"), "id", "component", "odd",
+            (F.col("own") > F.col("other")).alias("second"), "place", "id", "component", "odd", "bands",
         )
     )
     rest = (
