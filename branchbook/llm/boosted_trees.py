@@ -8,7 +8,7 @@ import numpy as np
 class BoostedTrees:
     """Complete trees of equal depth, fitted to log loss on binned features."""
 
-    def __init__(self, trees: int = 60, depth: int = 4, rate: float = 0.2, bins: int = 32, least: float = 4.0):
+    def __init__(self, trees: int = 60, depth: int = 4, rate: float = 0.2, bins: int = 32, least: float = 1.0):
         self.trees, self.depth, self.rate, self.bins, self.least = trees, depth, rate, bins, least
         self.features = np.zeros((0, 2**depth - 1), int)
         self.cuts = np.zeros((0, 2**depth - 1))
@@ -40,7 +40,7 @@ class BoostedTrees:
             ]
             (left, left_bend), (total, total_bend) = (s[:, :, :-1] for s in sums), (s[:, :, -1:] for s in sums)
             gain = left**2 / (left_bend + 1) + (total - left) ** 2 / (total_bend - left_bend + 1) - total**2 / (total_bend + 1)
-            gain[(left_bend < self.least / 4) | (total_bend - left_bend < self.least / 4)] = 0
+            gain[(left_bend < self.least) | (total_bend - left_bend < self.least)] = 0
             best = gain.reshape(nodes, -1).argmax(axis=1)
             feature, place = np.divmod(best, width - 1)
             split = gain.reshape(nodes, -1).max(axis=1) > 1e-6
