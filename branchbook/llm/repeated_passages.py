@@ -129,19 +129,25 @@ def _opened(width: int):
 
     def emit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc, key, text, runs in zip(frame["id"], frame["text_key"], frame["text"], frame["runs"], strict=True):
-                few = [r for r in runs if not r["crowded"]]
+            parts = []
+            for row, (text, gram, start, count, crowded) in enumerate(
+                zip(*(frame[c] for c in ("text", "gram", "start", "count", "crowded")), strict=True)
+            ):
+                few, crowd = ~crowded, np.flatnonzero(crowded)
+                ends = start + count - 1 + width
+                pieces = [text[a:b] for a, b in zip(start[few].tolist(), ends[few].tolist(), strict=True)]
+                parts.append((np.full(len(pieces), row), gram[few], start[few], count[few], pieces))
+                if len(crowd):
+                    places = np.concatenate([np.arange(start[k], start[k] + count[k]) for k in crowd])
+                    codes = refined_codes(as_bytes(text), width)[places].view(np.int64)
+                    ones = np.ones(len(places), int)
+                    parts.append((ones * row, codes, places, ones, [None] * len(places)))
+            if parts:
+                row, code, start, count = (np.concatenate(part) for part in list(zip(*parts, strict=True))[:4])
                 yield pd.DataFrame({
-                    "code": [r["gram"] for r in few], "id": doc, "text_key": key,
-                    "start": [r["start"] for r in few], "count": [r["count"] for r in few],
-                    "piece": [text[r["start"] : r["start"] + r["count"] - 1 + width] for r in few],
+                    "code": code, "id": frame["id"].to_numpy()[row], "text_key": frame["text_key"].to_numpy()[row],
+                    "start": start, "count": count, "piece": [piece for part in parts for piece in part[4]],
                 })
-                if len(few) < len(runs):
-                    places = np.concatenate([np.arange(r["start"], r["start"] + r["count"]) for r in runs if r["crowded"]])
-                    codes = refined_codes(as_bytes(text), width)[places].view(np.int64)
-                    yield pd.DataFrame({
-                        "code": codes, "id": doc, "text_key": key, "start": places, "count": 1, "piece": None,
-                    })
 
     return emit
 
@@ -175,18 +181,16 @@ def _compared(width: int):
 
 def _merged(width: int):
     @F.pandas_udf("array<struct<start:int,end:int>>")
-    def merge(runs: pd.Series) -> pd.Series:
+    def merge(starts: pd.Series, counts: pd.Series) -> pd.Series:
         """Byte ranges covered by the windows of all runs, as disjoint spans."""
         out = []
-        for own in runs:
-            pairs = sorted((r["start"], r["start"] + r["count"] - 1 + width) for r in own)
-            spans = [list(pairs[0])]
-            for start, end in pairs[1:]:
-                if start <= spans[-1][1]:
-                    spans[-1][1] = max(spans[-1][1], end)
-                else:
-                    spans.append([start, end])
-            out.append([{"start": a, "end": b} for a, b in spans])
+        for start, count in zip(starts, counts, strict=True):
+            order = np.argsort(start, kind="stable")
+            start = start[order]
+            reach = np.maximum.accumulate(start + count[order] - 1 + width)
+            new = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+            ends = reach[np.append(new[1:] - 1, len(reach) - 1)]
+            out.append([{"start": a, "end": b} for a, b in zip(start[new].tolist(), ends.tolist(), strict=True)])
         return pd.Series(out)
 
     return merge
@@ -222,7 +226,7 @@ def repeated_spans(
     )
     unsettled = settled.where("open").groupBy("id", "text_key").agg(
         F.collect_set(F.struct("gram", "start", "count", "crowded")).alias("runs")
-    )
+    ).select("id", "text_key", "runs.gram", "runs.start", "runs.count", "runs.crowded")
     opened = stored(
         texts.join(unsettled, ["id", "text_key"]).mapInPandas(
             _opened(width), "code long, id long, text_key long, start int, count int, piece binary"
@@ -240,7 +244,7 @@ def repeated_spans(
         settled.where("not open").select("id", "text_key", "start", "count").unionByName(late)
         .unionByName(late_windows.select("id", "text_key", "start", "count"))
         .groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
-        .select("id", "text_key", _merged(width)("runs").alias("repeated_spans"))
+        .select("id", "text_key", _merged(width)("runs.start", "runs.count").alias("repeated_spans"))
     )
     nothing = F.array().cast("array<struct<start:int,end:int>>")
     return (
