@@ -99,12 +99,15 @@ def transfer_receipt_delay_model(
 # ---------------------------------------------------------------- open order value forecast
 
 
-def open_value_by_week(order_lines: DataFrame, settings: ReportSettings = WEEKLY, weeks: int = 26) -> DataFrame:
-    """Open value of each branch by the week the orders were placed in, 0 for the last seven days."""
+def open_value_by_week(order_lines: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+    """Open value of each branch by the week the orders were placed in, 0 for the last seven days.
+
+    Every open line counts; those without a date or dated after the run time have a null week.
+    """
     age = elapsed_days("order_date", settings.as_of)
     return (
-        branch_order_lines(order_lines, settings).withColumn("age_week", F.floor(age / 7).cast("int"))
-        .where((age >= 0) & (F.col("age_week") < weeks))
+        branch_order_lines(order_lines, settings)
+        .withColumn("age_week", F.when(age >= 0, F.floor(age / 7).cast("int")))
         .groupBy("location_id", "prefix", "age_week").agg(F.sum("open_value").cast("double").alias("open_value"))
     )
 
@@ -119,14 +122,15 @@ def open_order_value_forecast(
     """Open order value of each branch in the coming weeks.
 
     Only orders still open are known, so older weeks hold what is left of them.
-    How much stays open from one week to the next is estimated from the values by
-    age of all branches together: each age's value against that of the age before.
+    How much stays open from one week to the next is estimated from the values of
+    the last ``weeks`` weeks, all branches together: each age's value against that
+    of the age before.
     A branch's new orders per week are what its last ``recent_weeks`` weeks took in,
     with what has closed since added back.  The forecast is what stays of today's
-    open value plus what stays of the new orders.
+    open value, orders of every age included, plus what stays of the new orders.
     """
-    by_week = open_value_by_week(order_lines, settings, weeks)
-    older = F.sum(F.when(F.col("age_week") > 0, F.col("open_value")))
+    by_week = open_value_by_week(order_lines, settings)
+    older = F.sum(F.when(F.col("age_week").between(1, weeks - 1), F.col("open_value")))
     newer = F.sum(F.when(F.col("age_week") < weeks - 1, F.col("open_value")))
     stays = by_week.agg(F.least(F.lit(0.99), F.greatest(F.lit(0.01), F.coalesce(older / newer, F.lit(0.5))))).scalar()
     taken_in = F.when(F.col("age_week") < recent_weeks, F.col("open_value") / F.pow("weekly_share_kept", "age_week"))

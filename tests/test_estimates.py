@@ -110,3 +110,12 @@ def test_forecast_follows_intake(spark):
         found.setdefault(r.location_id, [r.open_value]).append(r.forecast_open_value)
     assert all(value == pytest.approx(found[steady][0], rel=0.02) for value in found[steady])
     assert found[falling] == sorted(found[falling], reverse=True) and found[falling][-1] < 0.95 * found[falling][0]
+
+
+def test_forecast_starts_from_open_orders_of_every_age(src):
+    expected = {
+        r.location_id: float(r.value or 0)
+        for r in sales.branch_order_lines(src.order_lines).groupBy("location_id").agg(F.sum("open_value").alias("value")).collect()
+    }
+    found = {r.location_id: r.open_value for r in models.open_order_value_forecast(src.order_lines).collect()}
+    assert found == pytest.approx(expected)
