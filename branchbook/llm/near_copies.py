@@ -138,6 +138,17 @@ def _promising(most_bits: int):
     return compare
 
 
+def _numbered(sets: DataFrame) -> DataFrame:
+    """``sets`` with a number of their own, ``id``, that ascends with ``doc`` and ``text_key``.
+
+    Documents of different texts may share an id, so that alone doesn't name a set.
+    """
+    return (
+        sets.repartitionByRange("doc", "text_key").sortWithinPartitions("doc", "text_key")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``src``, ``dst``) confirmed on whole texts."""
     blocks = pairs.groupBy("src").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("blocks"))
@@ -147,10 +158,10 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) ->
     wanted = (
         dealt.select("hub", "block", F.col("src").alias("id")).distinct()
         .unionByName(dealt.select("hub", "block", F.col("dst").alias("id")))
-        .join(sets.select("id", "text_key"), "id")
+        .join(sets.select("id", "doc", "text_key"), "id")
     )
     return (
-        texts.join(wanted, ["id", "text_key"])
+        texts.withColumnRenamed("id", "doc").join(wanted, ["doc", "text_key"])
         .select("hub", "block", "id", "text")
         .repartition("hub", "block")
         .sortWithinPartitions("hub", "block", F.col("id") != F.col("hub"))
@@ -158,20 +169,20 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) ->
     )
 
 
-def near_copies(
-    documents: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """(id, n_shingles, component_id, kept): one row for each row of ``documents``.
+def _text_key(text_column: str) -> Column:
+    return F.xxhash64(F.col(text_column).cast("binary"))
 
-    Two texts are linked if 100 * shared shingles >= ``percent`` * all their
-    shingles.  ``component_id`` is the smallest id reachable over links and
-    ``kept`` marks that document.  Null, empty and blank texts have no shingles
-    and no links.  Repeated rows each get their row.  A row with a null id is
-    linked with nothing: its ``component_id`` is null and it is kept.
+
+def _components(documents: DataFrame, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """(id, text_key, n_shingles, first): one row for each row of ``documents``.
+
+    ``first`` is the (doc, text_key) with the smallest id in the row's component;
+    null for rows without an id or shingles.
     """
     texts = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text")
-    ).withColumn("text_key", F.xxhash64("text"))
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"),
+        _text_key(text_column).alias("text_key"),
+    )
     sketched = stored(
         texts.mapInPandas(
             _sketched, "id long, text_key long, n_shingles long, set_key binary, bands array<long>, odd array<long>"
@@ -180,9 +191,9 @@ def near_copies(
     )
     named = sketched.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     sets = stored(
-        named.groupBy("set_key").agg(
-            F.min_by(F.struct("id", "text_key", "bands", "odd"), F.struct("id", "text_key")).alias("s")
-        ).select("set_key", "s.*"),
+        _numbered(named.groupBy("set_key").agg(
+            F.min_by(F.struct(F.col("id").alias("doc"), "text_key", "bands", "odd"), F.struct("id", "text_key")).alias("s")
+        ).select("set_key", "s.*")),
         "shingle-sets",
     )
 
@@ -230,18 +241,34 @@ def near_copies(
     links = first_links.unionByName(_links(stored(rest, "cross-pairs"), sets, texts, percent))
     final = component_roots(stored(links, "all-links"))
 
-    by_set = sets.join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
+    roots = sets.select(F.col("id").alias("component"), F.struct("doc", "text_key").alias("first"))
+    by_set = (
+        sets.join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
+        .join(roots, "component").select("set_key", "first")
+    )
     return (
-        sketched.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("set_key")).alias("set_key"))
-        .join(by_set, "set_key", "left")
-        .select(
-            F.col("id").alias(id_column), "n_shingles",
-            F.coalesce("component_id", "id").alias("component_id"),
-        )
-        .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
+        sketched.select("id", "text_key", "n_shingles", F.when(F.col("id").isNotNull(), F.col("set_key")).alias("set_key"))
+        .join(by_set, "set_key", "left").drop("set_key")
     )
 
 
+def near_copies(
+    documents: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """(id, n_shingles, component_id, kept): one row for each row of ``documents``.
+
+    Two texts are linked if 100 * shared shingles >= ``percent`` * all their
+    shingles.  ``component_id`` is the smallest id reachable over links and
+    ``kept`` marks that document.  Null, empty and blank texts have no shingles
+    and no links.  Repeated rows each get their row, and different texts that share
+    an id are linked each by itself.  A row with a null id is linked with nothing:
+    its ``component_id`` is null and it is kept.
+    """
+    return _components(documents, percent, id_column, text_column).select(
+        F.col("id").alias(id_column), "n_shingles", F.coalesce("first.doc", "id").alias("component_id")
+    ).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
+
+
 def _differing_bits(left: str, right: str) -> Column:
     """Population count of the XOR of two sketches."""
     bits = F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
@@ -251,16 +278,21 @@ def _differing_bits(left: str, right: str) -> Column:
 def one_of_each(documents: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without near copies: of each component the smallest id stays.
 
-    Of rows that share an id, the one with the first text by code point stays.
-    Rows with a null id all stay.
+    A row goes only for its own text: different texts that share an id all stay.
+    Of rows that repeat both id and text, one stays.  Rows with a null id all stay.
     """
-    gone = near_copies(documents, percent, id_column, text_column).where("not kept").select(id_column).distinct()
-    order = Window.partitionBy(id_column).orderBy(F.col(text_column))
+    gone = (
+        _components(documents, percent, id_column, text_column)
+        .where(F.struct(F.col("id").alias("doc"), "text_key") != F.col("first"))
+        .select(F.col("id").alias(id_column), F.col("text_key").alias("_text_key")).distinct()
+    )
+    order = Window.partitionBy(id_column, "_text_key").orderBy(F.lit(0))
     return (
-        documents.join(gone, id_column, "left_anti")
-        .withColumn("_place_in_id", F.row_number().over(order))
-        .where((F.col("_place_in_id") == 1) | F.col(id_column).isNull())
-        .drop("_place_in_id")
+        documents.withColumn("_text_key", _text_key(text_column))
+        .join(gone, [id_column, "_text_key"], "left_anti")
+        .withColumn("_place", F.row_number().over(order))
+        .where((F.col("_place") == 1) | F.col(id_column).isNull())
+        .select(*[F.col(f"`{c}`") for c in documents.columns])
     )
 
 

@@ -69,6 +69,17 @@ def test_near_copies_match_brute_force(documents):
     assert sorted(ids) == sorted(k for k in sets if root[k] == k)
 
 
+def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(1, one), (5, one + " more"), (5, two), (5, two), (6, two + " more"), (7, three), (7, three + " more"), (8, ""), (8, None)]
+    documents = frame(spark, [(k, text, "s") for k, text in rows])
+    kept = [(r.doc_id, r.text) for r in near_copies.one_of_each(documents).collect()]
+    assert len(kept) == 5 and {(1, one), (5, two), (8, ""), (8, None)} < set(kept)
+    assert [k for k, text in kept if text and text.startswith("c")] == [7]
+    components = {(r.doc_id, r.component_id) for r in near_copies.near_copies(documents).collect()}
+    assert components == {(1, 1), (5, 1), (5, 5), (6, 5), (7, 7), (8, 8)}
+
+
 def test_sketches_tell_alike_sets_from_others():
     for shared in (0.6, 0.95):
         for size in (300, 3000):
