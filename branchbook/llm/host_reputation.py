@@ -10,8 +10,9 @@ blocked if even the upper bound of its share of good pages is too low.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from branchbook.llm.tables import read_table
 
 #: (host and path, verdict).  A rule fits its host and all subdomains where the path starts with the rule's.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-#: Suffixes of two labels under which names are registered.
+#: Suffixes of several labels under which names are registered.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
 
 
@@ -45,14 +46,30 @@ def fitting_rule(host: str, path: str, rules: Sequence[tuple[str, str]] = RULES)
     return F.coalesce(*cases)
 
 
-def _suffix(host: Column) -> Column:
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*LONG_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
+def registered_parts(host: str, suffixes: Collection[str], most_labels: int) -> tuple[str, str]:
+    """(registered domain, suffix) of a host; ``most_labels`` is the length of the longest suffix."""
+    labels = host.split(".")
+    start = len(labels) - 1
+    for k in range(max(0, len(labels) - most_labels), len(labels)):
+        name, above = ".".join(labels[k:]), ".".join(labels[k + 1 :])
+        if "!" + name in suffixes:
+            start = k + 1
+            break
+        if name in suffixes or (above and "*." + above in suffixes):
+            start = k
+            break
+    return ".".join(labels[max(0, start - 1) :]), ".".join(labels[start:])
 
 
-def _domain(host: Column) -> Column:
-    long = F.substring_index(host, ".", -2).isin(*LONG_SUFFIXES)
-    return F.when(long, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+def _registered(suffixes: Collection[str]):
+    known = frozenset(suffixes)
+    most_labels = max((s.count(".") + 1 for s in known), default=1)
+
+    @F.pandas_udf("domain string, suffix string")
+    def parts(hosts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([registered_parts(h, known, most_labels) for h in hosts], columns=["domain", "suffix"])
+
+    return parts
 
 
 def _shrunk(level: DataFrame, most: float = 1000.0) -> DataFrame:
@@ -71,20 +88,25 @@ def _shrunk(level: DataFrame, most: float = 1000.0) -> DataFrame:
     return level.withColumn("strength", moments.select(F.coalesce(strength, F.lit(most))).scalar())
 
 
-def host_reputations(hosts: DataFrame, outcomes: DataFrame, errors: float = 2.0) -> DataFrame:
+def host_reputations(
+    hosts: DataFrame, outcomes: DataFrame, errors: float = 2.0, suffixes: Collection[str] = LONG_SUFFIXES
+) -> DataFrame:
     """(host, pages, expected, upper): the share of good pages of every host asked for.
 
     ``hosts`` has a column ``host``, ``outcomes`` has ``host`` and ``good`` (1 or 0;
     rows with nulls are passed over).  ``upper`` lies ``errors`` standard deviations
     of the posterior above ``expected``.  Hosts without outcomes get their domain's
     share, or what that is shrunk towards.
+
+    ``suffixes`` takes the rules of the public suffix list, ``*.`` and ``!`` rules
+    included, spelt as the hosts are.  Where none fits, the last label is the suffix.
     """
     known = outcomes.where("host is not null and good is not null").groupBy("host").agg(
         F.sum(F.col("good").cast("double")).alias("good"), F.count("*").alias("pages")
     )
     every = (
         hosts.select("host").distinct().join(known, "host", "full_outer").na.fill(0, ["good", "pages"])
-        .withColumns({"domain": _domain(F.col("host")), "suffix": _suffix(F.col("host"))})
+        .withColumn("parts", _registered(suffixes)("host")).select("host", "good", "pages", "parts.*")
     )
     share = (F.col("prior") * F.col("strength") + F.col("good")) / (F.col("strength") + F.col("pages"))
     sums = [F.sum("good").alias("good"), F.sum("pages").alias("pages")]
@@ -97,18 +119,19 @@ def host_reputations(hosts: DataFrame, outcomes: DataFrame, errors: float = 2.0)
 
 
 def judged_pages(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES, least_good: float = 0.5, url_column: str = "url"
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES, least_good: float = 0.5, url_column: str = "url",
+    suffixes: Collection[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """(page, host, path, rule, verdict, expected): one row for each row of ``pages``, held in ``page``.
 
     The longest fitting rule decides; without one, a host is blocked if the upper
     bound of its share of good pages is below ``least_good``.  ``outcomes`` has
     ``url`` and ``good``.  Null addresses and those without ``://`` have an empty
-    host, judged like any other.
+    host, judged like any other.  ``suffixes`` are those of ``host_reputations``.
     """
     seen = pages.select(F.struct("*").alias("page"), host_of(url_column).alias("host"), path_of(url_column).alias("path"))
     labelled = outcomes.select(host_of("url").alias("host"), "good")
-    reputations = host_reputations(seen.select("host"), labelled)
+    reputations = host_reputations(seen.select("host"), labelled, suffixes=suffixes)
     own = F.when(F.col("upper") < least_good, "block").otherwise("allow")
     return seen.join(reputations, "host").withColumn("fit", fitting_rule("host", "path", rules)).select(
         "page", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", own).alias("verdict"), "expected"

@@ -84,6 +84,24 @@ def test_rules_and_reputation(spark):
     assert host_reputation.judged_pages(pages, outcomes.limit(0)).count() == len(asked)
 
 
+def test_hosts_without_outcomes_follow_their_own_domain_under_any_suffix(spark):
+    rows = [(f"{name}{k}.{name}.com.cn", int(name == "good")) for name in ("good", "bad") for k in range(40)] * 3
+    outcomes = spark.createDataFrame(rows, "host string, good int")
+    asked = spark.createDataFrame([("new.good.com.cn",), ("new.bad.com.cn",)], "host string")
+    found = host_reputation.host_reputations(asked, outcomes, suffixes=["com", "cn", "com.cn"])
+    expected = {r.host: r.expected for r in found.collect()}
+    assert expected["new.good.com.cn"] > 0.8 and expected["new.bad.com.cn"] < 0.2
+
+
+def test_registered_domains_by_suffix_rules():
+    rules = {"com", "uk", "co.uk", "*.ck", "!www.ck", "k12.ma.us"}
+    for host, parts in {
+        "a.b.com": ("b.com", "com"), "a.b.co.uk": ("b.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "x.a.b.ck": ("a.b.ck", "b.ck"),
+        "x.www.ck": ("www.ck", "ck"), "x.y.k12.ma.us": ("y.k12.ma.us", "k12.ma.us"), "a.b.new": ("b.new", "new"), "": ("", ""),
+    }.items():
+        assert host_reputation.registered_parts(host, rules, 3) == parts
+
+
 @pytest.mark.parametrize("copies", [1, 30])
 def test_vectors_match_brute_force(spark, copies):
     draw = np.random.default_rng(1)
