@@ -17,11 +17,15 @@ _MARKED = re.compile(r"[.,;:!?]")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-HIDDEN = frozenset("head template svg math select button noscript canvas audio video object datalist dialog".split()) | RAW
+HIDDEN = frozenset("head template svg select button noscript canvas audio video object datalist dialog".split()) | RAW
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark output q ruby rb rp rt s samp small"
-    " span strike strong sub sup time tt u var".split()
+    " span strike strong sub sup time tt u var"
+    " math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace"
+    " msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split()
 )
+#: Hidden elements that take no room in a line, so the words around them may join.
+_NO_ROOM = frozenset("head template script style noscript".split())
 _NOT_IN_P = frozenset(
     "address article aside blockquote center details dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hgroup hr main menu nav ol p pre search section table ul".split()
@@ -31,7 +35,7 @@ ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table", "tbody", "thead", "tfoot"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"tbody", "thead", "tfoot"}, {"table"}), "tfoot": ({"tbody", "thead"}, {"table"}), "body": ({"head"}, set()),
-} | {tag: ({"p"}, {"td", "th", "li", "table", "button", "object"} | (_NOT_IN_P - {"p"})) for tag in _NOT_IN_P}
+} | {tag: ({"p"}, {"td", "th", "li", "table", "button", "object", "noscript", "template"} | (_NOT_IN_P - {"p"})) for tag in _NOT_IN_P}
 
 #: Kinds of element names, by what they usually hold.
 TAG_KINDS = [frozenset(x.split()) for x in (
@@ -74,7 +78,10 @@ class Page:
 
 
 def parsed(source: str) -> Page:
-    """The page's block elements; tags left open are closed as browsers do."""
+    """The page's block elements; tags left open are closed as browsers do.
+
+    Hidden elements don't end the block that they stand in.
+    """
     page = Page(["#page"], [[-1, 0, -1, 0, 0, 0, 0, 0, 0, 0]], [None])
     tags, figures = page.tags, page.figures
     stack: list[tuple[str, int]] = [("#page", 0)]  # open elements, inline ones with the block they stand in
@@ -83,6 +90,8 @@ def parsed(source: str) -> Page:
 
     def finish() -> None:
         nonlocal linked
+        if hidden:
+            return
         text = " ".join("".join(words).split())
         words.clear()
         if text:
@@ -139,7 +148,10 @@ def parsed(source: str) -> Page:
             links += tag == "a"
             stack.append((tag, stack[-1][1]))
             continue
-        finish()
+        if tag not in HIDDEN:
+            finish()
+        elif tag not in _NO_ROOM:
+            words.append(" ")
         parent = stack[-1][1]
         above, hints, mark = figures[parent], 0, None
         attributes = match[3] or match[6]

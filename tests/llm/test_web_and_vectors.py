@@ -57,6 +57,14 @@ def test_main_text(spark):
     assert found[2] == found[3] == "" and len(found) == 5
 
 
+def test_formulas_stay_and_hidden_elements_end_no_paragraph():
+    source = (
+        "<p>So <math><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow></math> holds<script>let x = '<p>'</script>, as"
+        "<svg><g><title>Icon</title></g></svg>drawn<noscript><div>Off</div></noscript>.</p><div>Next<p>Last</div>"
+    )
+    assert [text for _, text in parsed(source).blocks] == ["So a=2 holds, as drawn.", "Next", "Last"]
+
+
 def test_trees_hold_on_unseen_layouts():
     trees, right, total = main_text.layout_trees(), 0, 0
     for seed in range(90_000, 90_100):
