@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchbook.llm.tables import read_table, stored, whole_groups
@@ -36,6 +36,15 @@ GRAM = 32
 _PLACE = np.uint64(0xFFFFFFFF)
 _LATER = np.uint64(0xD6E8FEB86659FD93)
 _LAST_ID = 2**63 - 1  # rows with a null id stand after all others
+#: The bytes of ``text`` outside ``repeated_spans``.
+_KEPT = """
+    if(size(repeated_spans) = 0, text, cast(array_join(transform(
+        sequence(0, size(repeated_spans)),
+        k -> cast(substring(text,
+            if(k = 0, 0, get(repeated_spans, k - 1).end) + 1,
+            if(k = size(repeated_spans), octet_length(text), get(repeated_spans, k).start)
+                - if(k = 0, 0, get(repeated_spans, k - 1).end)) as string)
+    ), '') as binary))"""
 
 
 def _least_in_window(keys: np.ndarray, width: int) -> np.ndarray:
@@ -251,29 +260,38 @@ def repeated_spans(
         own.join(spans, ["id", "text_key"], "left")
         .withColumn("repeated_spans", F.coalesce("repeated_spans", nothing))
         .withColumn("text", F.coalesce("text", F.lit(b"")))
-        .select("document", "repeated_spans", F.expr("""
-            if(size(repeated_spans) = 0, text, cast(array_join(transform(
-                sequence(0, size(repeated_spans)),
-                k -> cast(substring(text,
-                    if(k = 0, 0, get(repeated_spans, k - 1).end) + 1,
-                    if(k = size(repeated_spans), octet_length(text), get(repeated_spans, k).start)
-                        - if(k = 0, 0, get(repeated_spans, k - 1).end)) as string)
-            ), '') as binary))""").alias("kept_text"))
+        .select("document", "repeated_spans", F.expr(_KEPT).alias("kept_text"))
     )
 
 
+def _whole_characters(text: str, spans: str) -> Column:
+    """The spans widened to take in the whole of each UTF-8 character they cut into."""
+
+    def inside(place: Column) -> Column:
+        """Whether the byte at ``place`` continues a character."""
+        return F.substring(text, place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+    def steps(place: Column, way: int) -> Column:
+        return F.when(~inside(place), 0).when(~inside(place + way), 1).when(~inside(place + 2 * way), 2).otherwise(3)
+
+    return F.transform(spans, lambda s: F.struct(
+        (s["start"] - steps(s["start"], -1)).alias("start"), (s["end"] + steps(s["end"], 1)).alias("end")
+    ))
+
+
 def without_repeats(documents: DataFrame, width: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with repeated passages cut out of their texts.
 
-    A character of which a cut left only some bytes goes as well.  Texts without
-    repeats, null ones included, stay as they are; one that repeats wholly becomes
-    empty.
+    A character that a cut would split goes as a whole; the rest of the text stays
+    as it is.  Texts without repeats, null ones included, stay unchanged; one that
+    repeats wholly becomes empty.
     """
     found = repeated_spans(documents, width, id_column=id_column, text_column=text_column)
-    left = F.when(F.size("repeated_spans") == 0, F.col("document")[text_column]).otherwise(
-        F.regexp_replace(F.expr("make_valid_utf8(cast(kept_text as string))"), "\ufffd", "")
+    cut = found.select("document", F.col("document")[text_column].cast("binary").alias("text"), "repeated_spans").withColumn(
+        "repeated_spans", _whole_characters("text", "repeated_spans")
     )
-    return found.select(*[
+    left = F.when(F.size("repeated_spans") == 0, F.col("document")[text_column]).otherwise(F.expr(_KEPT).cast("string"))
+    return cut.select(*[
         (left if name == text_column else F.col("document")[name]).alias(name) for name in documents.columns
     ])
 

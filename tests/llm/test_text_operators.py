@@ -114,6 +114,14 @@ def test_cut_texts_stay_valid_and_keep_columns(documents):
     assert cut.where("text = '' and doc_id > 0").count() > documents.where("text = ''").count()
 
 
+def test_cuts_take_whole_characters_and_leave_replacement_characters(spark):
+    """The replacement characters are put in for the test, as crawled text may hold them."""
+    passage = "\u00a9" + "".join(f"{k} " for k in range(60)) + "\u00e9"
+    rows = [(1, f"one {passage} end"), (2, f"t\ufffdwo \u00e9{passage[1:-1]}\u00e8 \ufffd end")]
+    cut = {r.doc_id: r.text for r in repeated_passages.without_repeats(frame(spark, [(k, text, "s") for k, text in rows])).collect()}
+    assert cut == {1: rows[0][1], 2: "t\ufffdwo  \ufffd end"}
+
+
 def test_mix_takes_near_the_target(spark):
     rows = [(k, "w " * (k % 50), ["big", "mid", "tiny", None][0 if k % 10 < 7 else k % 10 - 6]) for k in range(4000)]
     mix = source_mix.sampled_copies(frame(spark, rows))
