@@ -9,19 +9,41 @@ batches that fit the token budget.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchbook.llm.positions import joined_by_row, numbered, row_key, word_count
 from branchbook.llm.tables import read_table, stored
 
-FINE = 1024  # lengths up to this are counted singly, longer ones to within one part in FINE / 2
 
+def _with_one_more(lengths: list[int], upto: list[int], cost: list[int]) -> tuple[list[int], list[int]]:
+    """The least cost up to each length with one more bucket, and the bound before it (-1 for none).
 
-def length_cell(length: str) -> Column:
-    """The length rounded up to the histogram's steps: at most FINE / 2 for each doubling."""
-    step = F.greatest(F.lit(1.0), F.pow(2.0, F.ceil(F.log2(F.greatest(length, F.lit(1)) / FINE))))
-    return (F.ceil(F.col(length) / step) * step).cast("long")
+    As a function of the next bound, the cost after each earlier bound is a line.
+    Bounds ascend and slopes fall, so the cheapest line only moves forward, and each
+    length is handled once.
+    """
+    later, choice = cost.copy(), [-1] * len(cost)
+    lines: list[int] = []  # earlier bounds whose lines are somewhere the lowest
+    at = 0
+    for k in range(1, len(lengths)):
+        new = k - 1
+        while len(lines) > 1:
+            a, b = lines[-2:]
+            if (cost[new] - cost[a]) * (upto[b] - upto[a]) > (cost[b] - cost[a]) * (upto[new] - upto[a]):
+                break
+            lines.pop()
+        lines.append(new)
+        at = min(at, len(lines) - 1)
+        while at + 1 < len(lines) and (
+            cost[lines[at + 1]] - lengths[k] * upto[lines[at + 1]] < cost[lines[at]] - lengths[k] * upto[lines[at]]
+        ):
+            at += 1
+        best = lines[at]
+        total = cost[best] + lengths[k] * (upto[k] - upto[best])
+        if total < later[k]:
+            later[k], choice[k] = total, best
+    return later, choice
 
 
 def best_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -30,23 +52,17 @@ def best_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[i
     ``lengths`` ascend.  The cost of a bucket is its bound times its documents; the
     documents' own tokens are the same for every choice.
     """
-    upto = np.concatenate([[0.0], np.cumsum(counts, dtype=float)])
-    cost = lengths * upto[1:]
+    lengths, upto = lengths.tolist(), np.cumsum(counts).tolist()
+    cost = [length * documents for length, documents in zip(lengths, upto, strict=True)]
     choices = []
     for _ in range(min(buckets, len(lengths)) - 1):
-        later, choice = cost.copy(), np.full(len(lengths), -1)
-        for k in range(1, len(lengths)):
-            tries = cost[:k] + lengths[k] * (upto[k + 1] - upto[1 : k + 1])
-            least = int(np.argmin(tries))
-            if tries[least] < later[k]:
-                later[k], choice[k] = tries[least], least
+        cost, choice = _with_one_more(lengths, upto, cost)
         choices.append(choice)
-        cost = later
-    bounds, k = [int(lengths[-1])], len(lengths) - 1
+    bounds, k = [lengths[-1]], len(lengths) - 1
     for choice in reversed(choices):
         if choice[k] >= 0:
-            k = int(choice[k])
-            bounds.append(int(lengths[k]))
+            k = choice[k]
+            bounds.append(lengths[k])
     return bounds[::-1]
 
 
@@ -68,7 +84,7 @@ def length_batches(
         "lengths",
     )
     histogram = (
-        lengths.groupBy(length_cell("n_words").alias("length")).agg(F.count("*").alias("n")).orderBy("length").toPandas()
+        lengths.groupBy(F.col("n_words").alias("length")).agg(F.count("*").alias("n")).orderBy("length").toPandas()
     )
     bounds = best_bounds(histogram["length"].to_numpy(), histogram["n"].to_numpy(), buckets) if len(histogram) else [0]
     ladder = F.lit(bounds).cast("array<bigint>")

@@ -164,6 +164,12 @@ def test_bucket_bounds_need_least_padding():
     assert cost(length_batches.best_bounds(lengths, counts, 3)) == best
 
 
+def test_long_documents_are_padded_to_the_longest_of_their_bucket(spark):
+    rows = [(k, "w " * n, "s") for k, n in enumerate([3, 1025, 1027, 4097, 4099])]
+    batches = length_batches.length_batches(frame(spark, rows), buckets=3).collect()
+    assert {r.n_words: r.padded_length for r in batches} == {3: 3, 1025: 1027, 1027: 1027, 4097: 4099, 4099: 4099}
+
+
 def test_fingerprints(spark, documents):
     left, right = " ".join(f"a{k}" for k in range(1000)), " ".join(f"a{k}" for k in range(500, 1500))
     row = spark.createDataFrame([(left, right, left.upper())], "a string, b string, c string").select(
