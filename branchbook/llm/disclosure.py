@@ -31,7 +31,8 @@ EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_DOMAIN}++(?:\.{_DOMAIN}++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TERM = r"(?<![\p{L}\p{N}._%+@-])\p{L}{3,}+(?![\p{N}_%+@-]|\.[\p{L}\p{N}])"
+_TERM_START, _TERM_END = r"(?<![\p{L}\p{N}._%+@-])", r"(?![\p{L}\p{N}_%+@-]|\.[\p{L}\p{N}])"
+TERM = _TERM_START + r"\p{L}{3,}+" + _TERM_END
 KINDS = ("email", "ip", "card", "phone", "term")
 
 _IP_IN_RANGE = r"\A(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|\z)){4}"
@@ -60,7 +61,7 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, kind: str, pattern: str, reach: int, needs: str = "") -> Column:
+def matches(text: Column, kind: str, pattern: Column, reach: int, needs: str = "") -> Column:
     """All matches of ``pattern``, in order: (kind, number, gap, found, before, after).
 
     ``gap`` counts the characters since the match before.  ``before`` and ``after`` are
@@ -71,7 +72,7 @@ def matches(text: Column, kind: str, pattern: str, reach: int, needs: str = "")
 
     def described(gaps: Column) -> Column:
         return F.transform(
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+            F.regexp_extract_all(text, pattern, F.lit(0)),
             lambda found, k: F.struct(
                 F.lit(KINDS.index(kind)).alias("kind"), k.alias("number"), F.length(F.get(gaps, k)).alias("gap"),
                 found.alias("found"), F.right(F.get(gaps, k), F.lit(reach)).alias("before"),
@@ -101,7 +102,7 @@ def personal_data(documents: DataFrame, id_column: str, text_column: str, reach:
     """The rows (row, id, key), and the data found in them: (row, key, start, end, kind, entity, before, after)."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     every = F.concat(*[
-        F.coalesce(matches(text, kind, pattern, reach, needs), F.array())
+        F.coalesce(matches(text, kind, F.lit(pattern), reach, needs), F.array())
         for kind, pattern, needs in (("email", EMAIL, "@"), ("ip", IP, "."), ("card", CARD, ""), ("phone", PHONE, "+"))
     ])
     rows = stored(
@@ -132,12 +133,17 @@ def revealing_terms(
     """(term, disclosure) of the words that reveal an entity, and (key, term) for the texts that have them.
 
     A word counts as evidence only if it stands beside the entity in at least
-    ``contexts`` different surroundings.  They are weighed by entropy, so any number of
-    copies of one text, and copies with small changes, count as little more than one.
+    ``contexts`` different surroundings.  A surrounding is told by the smallest hash of
+    its word pairs, which copies with small changes mostly share, and surroundings are weighed
+    by entropy.  So any number of copies of one text counts as little more than one.
     """
     # A word cut by the edge of the window isn't one; a blank beyond a shorter window changes nothing.
     near = F.concat(F.regexp_replace("before", r"\A\S+", ""), F.lit(" "), F.regexp_replace("after", r"\S+\z", ""))
-    beside = found.select("row", "entity", F.xxhash64("before", "after").alias("context"), F.explode(terms_of(near)).alias("term"))
+    onward = F.slice("terms", F.lit(2), F.greatest(F.size("terms"), F.lit(1)))
+    context = F.array_min(F.zip_with("terms", onward, lambda term, after: F.xxhash64(term, after)))
+    beside = found.select("row", "entity", terms_of(near).alias("terms")).select(
+        "row", "entity", context.alias("context"), F.explode("terms").alias("term")
+    )
     once = beside.groupBy("row", "entity", "term").agg(F.min("context").alias("context"))
     n = F.col("n")
     candidates = stored(
@@ -181,9 +187,10 @@ def disclosures(
     _, places = revealing_terms(documents, found, id_column, text_column, generalise, contexts)
     per_text = places.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("terms"))
     texts = documents.select(text_key(documents, id_column, text_column).alias("key"), F.col(text_column).alias("text"))
+    any_term = F.concat(F.lit(f"(?iu){_TERM_START}(?:"), F.array_join(F.map_keys("terms"), "|"), F.lit(f"){_TERM_END}"))
     words = (
         texts.join(per_text, "key").dropDuplicates(["key"])
-        .select("key", "terms", F.explode(matches(F.col("text"), "term", TERM, 0)).alias("m"))
+        .select("key", "terms", F.explode(matches(F.col("text"), "term", any_term, 0)).alias("m"))
     )
     hits = (
         _spans(words, "key").withColumn("disclosure", F.try_element_at("terms", F.lower("m.found")))
