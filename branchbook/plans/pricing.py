@@ -23,6 +23,7 @@ from branchbook.config import WEEKLY, ReportSettings, StockOfferSettings
 from branchbook.functions.numeric import count_where, exact_total, safe_ratio
 from branchbook.functions.rules import matched_priority, rule_price_expr
 from branchbook.operators.lookups import with_address_name
+from branchbook.operators.ranking import with_running_total
 from branchbook.sources.loader import open_source
 
 COST_BASE_COLUMNS = [
@@ -282,6 +283,32 @@ def stock_value_by_location(inv_loc: DataFrame, address: DataFrame) -> DataFrame
     )
 
 
+def stock_value_classes(
+    inv_loc: DataFrame, inv_mast: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
+    """Items ranked by stock value and classed by the share of all value that ranks before them.
+
+    Items are A until those before hold ``a_percent`` of the total, B until they hold
+    ``b_percent``, and C from there on.
+    """
+    valued = (F.col("qty_on_hand") > 0) & F.col("moving_average_cost").isNotNull()
+    worth = exact_total(F.col("qty_on_hand").cast("decimal(18,4)") * F.col("moving_average_cost"), 38, 8)
+    items = inv_loc.where(valued).groupBy("inv_mast_uid").agg(worth.alias("stock_value")).where("stock_value > 0")
+    ranked = with_running_total(items, [F.desc("stock_value"), F.asc("inv_mast_uid")], "stock_value")
+
+    def reached(percent: int) -> Column:  # in narrower decimals, so that the products stay exact
+        before, total = F.col("before").cast("decimal(34,8)"), F.col("total").cast("decimal(34,8)")
+        return before * F.lit(100).cast("decimal(3,0)") >= total * F.lit(percent).cast("decimal(3,0)")
+
+    share = (F.col("before") + F.col("stock_value")).cast("double") / F.col("total").cast("double")
+    names = inv_mast.select("inv_mast_uid", "item_id")
+    return ranked.join(names, "inv_mast_uid", "left").select(
+        "inv_mast_uid", "item_id", "stock_value", F.col("rank").cast("bigint").alias("value_rank"),
+        share.alias("running_share"),
+        F.when(reached(b_percent), "C").when(reached(a_percent), "B").otherwise("A").alias("value_class"),
+    )
+
+
 def stock_join_losses(
     inv_loc: DataFrame,
     inv_mast: DataFrame,
@@ -394,3 +421,8 @@ def run_stock_value_by_location(spark: SparkSession, source_dir: str) -> DataFra
 def run_stock_join_losses(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
     src = open_source(spark, source_dir)
     return stock_join_losses(src.inv_loc, src.inv_mast, src.address, src.item_supplier, settings)
+
+
+def run_stock_value_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = open_source(spark, source_dir)
+    return stock_value_classes(src.inv_loc, src.inv_mast)

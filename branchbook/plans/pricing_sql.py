@@ -193,3 +193,14 @@ WITH c AS (
 )
 SELECT reason, count(*) AS row_count FROM r GROUP BY reason
 """
+
+STOCK_VALUE_CLASSES_SQL = """
+WITH items AS (
+  SELECT inv_mast_uid, CAST(SUM(CAST(qty_on_hand AS DECIMAL(18,4)) * moving_average_cost) AS DECIMAL(38,8)) AS stock_value
+  FROM inv_loc WHERE qty_on_hand > 0 AND moving_average_cost IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER w AS value_rank, SUM(stock_value) OVER w AS upto, SUM(stock_value) OVER () AS total
+  FROM items WHERE stock_value > 0 WINDOW w AS (ORDER BY stock_value DESC, inv_mast_uid))
+SELECT inv_mast_uid, item_id, stock_value, value_rank, CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) AS running_share,
+  CASE WHEN (upto - stock_value) * 100 < total * 80 THEN 'A' WHEN (upto - stock_value) * 100 < total * 95 THEN 'B' ELSE 'C' END AS value_class
+FROM ranked LEFT JOIN inv_mast USING (inv_mast_uid)"""

@@ -450,6 +450,27 @@ def frequent_quoted_items(quote_lines: DataFrame, min_share: float = 0.01) -> Da
     )
 
 
+# ---------------------------------------------------------------- subtotals
+
+
+def open_value_subtotals(order_lines: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+    """Open order value with distinct orders and customers for the company, branches, reps and customers.
+
+    Lines are first reduced to one row per order; all four levels then come from one
+    grouped pass.  ``level`` tells a rep without a name from a subtotal.
+    """
+    keys = ["location_id", "salesrep", "customer_id"]
+    orders = branch_scope(order_lines, settings.branches).groupBy(*keys, "order_no").agg(F.sum("open_value").alias("open_value"))
+    levels = [keys[:n] for n in range(len(keys) + 1)]
+    totals = orders.groupingSets(levels, *keys).agg(
+        F.grouping_id().alias("left_out"), exact_total("open_value").alias("open_value"),
+        F.countDistinct("order_no").alias("order_count"), F.countDistinct(F.col("customer_id") + 0).alias("customer_count"),
+    )
+    names = {7: "company", 3: "branch", 1: "salesrep", 0: "customer"}  # a bit for each key that is left out
+    level = F.create_map(*[F.lit(v) for pair in names.items() for v in pair])[F.col("left_out").cast("int")]
+    return totals.select(level.alias("level"), *keys, "open_value", "order_count", "customer_count")
+
+
 # ---------------------------------------------------------------- jobs over a folder of extracts
 
 
@@ -554,3 +575,7 @@ def run_approx_order_age_quantiles(
 
 def run_frequent_quoted_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return frequent_quoted_items(open_source(spark, source_dir).quote_lines)
+
+
+def run_open_value_subtotals(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
+    return open_value_subtotals(open_source(spark, source_dir).order_lines, settings)

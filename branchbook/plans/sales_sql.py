@@ -274,3 +274,10 @@ SELECT order_no, line_no, location_id, order_date AS order_date_text,
        CASE WHEN ts IS NULL THEN 'bad_order_date' ELSE 'null_open_value' END AS reason
 FROM l WHERE ts IS NULL OR open_value IS NULL
 """
+
+OPEN_VALUE_SUBTOTALS_SQL = """
+SELECT CASE GROUPING_ID(location_id, salesrep, customer_id) WHEN 7 THEN 'company' WHEN 3 THEN 'branch' WHEN 1 THEN 'salesrep' ELSE 'customer' END AS level,
+  location_id, salesrep, customer_id, CAST(COALESCE(SUM(open_value), 0) AS DECIMAL(29,4)) AS open_value,
+  COUNT(DISTINCT order_no) AS order_count, COUNT(DISTINCT customer_id) AS customer_count
+FROM order_lines WHERE location_id BETWEEN 10001 AND 10015
+GROUP BY GROUPING SETS ((), (location_id), (location_id, salesrep), (location_id, salesrep, customer_id))"""

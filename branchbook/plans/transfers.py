@@ -15,11 +15,11 @@ summary.  Its plan:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchbook.config import NOT_AVAILABLE, WEEKLY, ReportSettings
-from branchbook.functions.dates import calendar_days
+from branchbook.functions.dates import calendar_days, ts_literal
 from branchbook.functions.numeric import count_where
 from branchbook.operators.lookups import (
     is_exactly,
@@ -202,10 +202,49 @@ def transfer_transit_times(transfer_hdr: DataFrame) -> DataFrame:
     )
 
 
+def transit_peak_by_lane(transfer_hdr: DataFrame, settings: ReportSettings = WEEKLY) -> DataFrame:
+    """The most transfers under way on one day, per route, on how many days, and the first of them.
+
+    Each transfer adds one on its shipping day and takes it back on the day after its
+    receipt.  These changes are first added up per route and day, so a busy route has
+    no more rows to sort than days.  Transfers not received count up to the run time
+    if they are open, and not at all if they were closed or deleted.
+    """
+    today = F.to_date(ts_literal(settings.as_of))
+    still_open = is_not_exactly("delete_flag", "Y") & is_not_exactly("complete_flag", "Y")
+    received = F.to_date("received_date")
+    end = F.when(received.isNotNull(), received).when(still_open, today)
+    under_way = (
+        transfer_hdr.where(~is_exactly("delete_flag", "Y") & is_exactly("shipped_flag", "Y") & F.col("shipping_date").isNotNull())
+        .dropDuplicates(["transfer_no"])
+        .select("from_location_id", "to_location_id", F.to_date("shipping_date").alias("first_day"), end.alias("last_day"))
+        .where((F.col("last_day") >= F.col("first_day")) & (F.col("first_day") <= today))
+    )
+    changes = F.array(
+        F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add(F.least("last_day", today), 1).alias("day"), F.lit(-1).alias("change")),
+    )
+    route = ["from_location_id", "to_location_id"]
+    in_time = Window.partitionBy(*route).orderBy("day")
+    levels = (
+        under_way.select(*route, F.explode(changes).alias("c")).groupBy(*route, "c.day").agg(F.sum("c.change").alias("change"))
+        .select(
+            *route, "day", F.sum("change").over(in_time).alias("level"),
+            F.datediff(F.lead("day").over(in_time), F.col("day")).cast("long").alias("days"),
+        )
+        .where("days is not null")
+    )
+    # One row for each level; the greatest is the peak.
+    return levels.groupBy(*route, "level").agg(F.sum("days").alias("days"), F.min("day").alias("first_day")).groupBy(*route).agg(
+        F.max("level").alias("peak_count"), F.max_by("days", "level").alias("peak_days"),
+        F.max_by("first_day", "level").alias("first_peak_day"),
+    )
+
+
 def transfer_link_fanout(transfer_hdr: DataFrame, transfer_order_link: DataFrame) -> DataFrame:
     """Links per transfer; reduced per transfer first, then kept for known transfers."""
     numeric = F.when(
-        F.col("order_number").rlike("^[0-9]+$"), F.col("order_number").try_cast("decimal(38,0)")
+        F.col("order_number").rlike(r"^[0-9]+\z"), F.col("order_number").try_cast("decimal(38,0)")
     )
     per_transfer = transfer_order_link.groupBy(F.col("po_no").alias("transfer_no")).agg(
         F.count(F.lit(1)).alias("link_rows"),
@@ -339,3 +378,7 @@ def run_column_width_profile(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
     return column_width_profile(_open_rows(spark, source_dir, settings))
+
+
+def run_transit_peak_by_lane(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
+    return transit_peak_by_lane(open_source(spark, source_dir).transfer_hdr, settings)

@@ -171,3 +171,19 @@ LEFT JOIN address t ON t.id = h.to_location_id
 LEFT JOIN address c ON c.id = h.carrier_id
 GROUP BY h.from_location_id
 """
+
+TRANSIT_PEAK_BY_LANE_SQL = """
+WITH once AS (SELECT DISTINCT ON (transfer_no) * FROM transfer_hdr
+  WHERE delete_flag IS DISTINCT FROM 'Y' AND shipped_flag = 'Y' AND shipping_date IS NOT NULL),
+spans AS (
+  SELECT from_location_id, to_location_id, CAST(shipping_date AS DATE) AS a,
+    CASE WHEN received_date IS NOT NULL THEN CAST(received_date AS DATE)
+      WHEN delete_flag <> 'Y' AND complete_flag <> 'Y' THEN DATE '2025-01-08' END AS b
+  FROM once),
+days AS (
+  SELECT from_location_id, to_location_id, unnest(generate_series(a, LEAST(b, DATE '2025-01-08'), INTERVAL 1 DAY)) AS day
+  FROM spans WHERE b >= a),
+counts AS (SELECT from_location_id, to_location_id, day, COUNT(*) AS n FROM days GROUP BY ALL),
+peaks AS (SELECT *, MAX(n) OVER (PARTITION BY from_location_id, to_location_id) AS most FROM counts)
+SELECT from_location_id, to_location_id, most AS peak_count, COUNT(*) AS peak_days, CAST(MIN(day) AS DATE) AS first_peak_day
+FROM peaks WHERE n = most GROUP BY ALL"""

@@ -150,7 +150,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "inv_loc": tuple(c.split()[0] for c in DECLARED["inv_loc"].split(", ")),
     "item_supplier": ("supplier_id", "inv_mast_uid", "supplier_part_no"),
     "offer_history": ("as_of", "item_id", "offer_price"),
-    "order_history": ("as_of", "location_id", "order_no", "open_value"),
+    "order_history": ("as_of", "location_id", "customer_name", "order_no", "order_date", "open_value"),
 }
 
 # Tables that past weekly runs published; all others come from the ERP database.

@@ -19,6 +19,7 @@ PAIRS = [
     ("branchbook.plans.network", "branchbook.plans.network_sql"),
     ("branchbook.plans.fulfilment", "branchbook.plans.fulfilment_sql"),
     ("branchbook.plans.history", "branchbook.plans.history_sql"),
+    ("branchbook.plans.customers", "branchbook.plans.customers_sql"),
 ]
 # Reports whose job function carries a different name than the report.
 JOB_NAMES = {"order_lines_quarantine": ("branchbook.plans.runs", "run_order_lines_quarantine")}
