@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY, ReportSettings
 from branchbook.functions.dates import calendar_days
-from branchbook.operators.lookups import with_address_name
+from branchbook.operators.lookups import is_exactly, with_address_name
 from branchbook.plans import pricing
 from branchbook.plans.sales import branch_quote_lines, typed_order_lines
 from branchbook.plans.transfers import open_transfer_headers, overdue_headers
@@ -55,14 +55,19 @@ def _stretches(places: DataFrame, amount: Column, name: str) -> DataFrame:
     )
 
 
+def demand_and_stock(order_lines: DataFrame, inv_loc: DataFrame) -> DataFrame:
+    """(item_id, location_id, demand, free): what open orders want and what is free, 0 for none."""
+    demand = wanted_lines(order_lines).groupBy(*PLACE).agg(F.sum("qty_open").alias("demand"))
+    return demand.join(free_stock(inv_loc), PLACE, "full_outer").na.fill(0, ["demand", "free"])
+
+
 def transfer_proposal(order_lines: DataFrame, inv_loc: DataFrame) -> DataFrame:
     """Transfers that cover what locations lack for open orders with what others can spare.
 
     Lacks and spares of an item are laid end to end, largest first; where a lack and
     a spare overlap, that much is moved.
     """
-    demand = wanted_lines(order_lines).groupBy(*PLACE).agg(F.sum("qty_open").alias("demand"))
-    places = demand.join(free_stock(inv_loc), PLACE, "full_outer").na.fill(0, ["demand", "free"])
+    places = demand_and_stock(order_lines, inv_loc)
     lacks = _stretches(places, F.col("demand") - F.col("free"), "to")
     spares = _stretches(places, F.col("free") - F.col("demand"), "from")
     overlap = F.least("from_end", "to_end") - F.greatest("from_start", "to_start")
@@ -72,6 +77,34 @@ def transfer_proposal(order_lines: DataFrame, inv_loc: DataFrame) -> DataFrame:
     )
 
 
+def cheapest_suppliers(inv_mast: DataFrame, item_supplier: DataFrame) -> DataFrame:
+    """(item_id, supplier_id, supplier_part_no, cost, lead_time_days) of each item's best offer.
+
+    The lowest cost wins, then the shortest known lead time, then the smallest record number.
+    """
+    order = ["cost", F.col("lead_time_days").isNull().alias("unknown"), "lead_time_days", "inventory_supplier_uid"]
+    rest = ["supplier_id", "supplier_part_no"]
+    return (
+        item_supplier.where((F.col("cost") > 0) & ~is_exactly("delete_flag", "Y"))
+        .join(inv_mast.select("inv_mast_uid", "item_id"), "inv_mast_uid")
+        .groupBy("item_id").agg(F.min(F.struct(*order, *rest)).alias("best"))
+        .select("item_id", *[f"best.{c}" for c in (*rest, "cost", "lead_time_days")])
+    )
+
+
+def purchase_proposal(
+    order_lines: DataFrame, inv_loc: DataFrame, transfers: DataFrame, inv_mast: DataFrame, item_supplier: DataFrame
+) -> DataFrame:
+    """What locations still lack for open orders after ``transfers``, with the supplier to buy it from."""
+    received = transfers.groupBy("item_id", F.col("to_location_id").alias("location_id")).agg(F.sum("quantity").alias("received"))
+    lack = F.col("demand") - F.col("free") - F.coalesce("received", F.lit(0))
+    return (
+        demand_and_stock(order_lines, inv_loc).join(received, PLACE, "left")
+        .select(*PLACE, lack.cast("decimal(29,4)").alias("quantity")).where("quantity > 0")
+        .join(cheapest_suppliers(inv_mast, item_supplier), "item_id", "left")
+    )
+
+
 def orders_held_by_transfers(
     transfer_hdr: DataFrame, transfer_order_link: DataFrame, order_lines: DataFrame, settings: ReportSettings = WEEKLY
 ) -> DataFrame:

@@ -10,6 +10,7 @@ the same run date replaces the set; a stopped run stays invisible.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from branchbook.config import DEFAULT_AS_OF, WEEKLY, ReportSettings
 from branchbook.functions.dates import run_date_label
-from branchbook.operators.scope import line_counts_by_branch
-from branchbook.plans import pricing, returns, sales, transfers
+from branchbook.functions.numeric import exact_total
+from branchbook.operators.scope import branch_frame, line_counts_by_branch
+from branchbook.plans import fulfilment, pricing, returns, sales, transfers
 from branchbook.session import output_root
 from branchbook.sinks.store import RunStore, row_counts
-from branchbook.sources.loader import open_source
+from branchbook.sources.loader import BranchExtracts, TableSource, open_source
 from branchbook.sources.schemas import TABLES
 
 QUOTES_ORDERS = "quotes_orders"
@@ -160,6 +162,59 @@ def report_dispatch(
     return spark.createDataFrame(outcome, "position int, report_name string, ran boolean")
 
 
+# ---------------------------------------------------------------- replenishment
+
+REPLENISHMENT = "replenishment"
+
+
+def replenishment_run(spark: SparkSession, source, root: str, settings: ReportSettings = WEEKLY) -> DataFrame:
+    """Write the week's transfers and the purchases for what they leave open; return the purchases.
+
+    Purchases are written as one list for each supplier, with one for items that none sells.
+    """
+    store = RunStore(spark, root, REPLENISHMENT)
+    attempt = store.begin(run_key(settings.as_of), run_date_label(settings.as_of))
+    orders, stock = source.table("order_lines"), source.table("inv_loc")
+    moved = attempt.write("transfers", fulfilment.transfer_proposal(orders, stock))
+    bought = fulfilment.purchase_proposal(orders, stock, moved, source.table("inv_mast"), source.table("item_supplier"))
+    attempt.write("purchases", bought, ["supplier_id"])
+    attempt.commit()
+    return store.read("purchases", run_key(settings.as_of)).select(
+        "item_id", "location_id", "quantity", "supplier_id", "supplier_part_no", "cost", "lead_time_days"
+    )
+
+
+# ---------------------------------------------------------------- reports from one extract per branch
+
+BRANCH_EXTRACTS = "branch_extracts"
+
+
+def reports_from_branch_extracts(spark: SparkSession, source, root: str, settings: ReportSettings = WEEKLY) -> DataFrame:
+    """Run all weekly reports, reading quotes and orders one branch at a time.
+
+    The stacked quotes and orders are written first, and the report of quotes and
+    orders is made from them.  Returns control totals for each branch, also for those
+    without lines, to be held against the database.
+    """
+    extracts = BranchExtracts(source, [b.location_id for b in settings.branches])
+    attempt = RunStore(spark, root, BRANCH_EXTRACTS).begin(run_key(settings.as_of), run_date_label(settings.as_of))
+    stacked = {name: attempt.write(name, extracts.table(name)) for name in ("quote_lines", "order_lines")}
+    attempt.commit()
+    quotes_orders_run(spark, TableSource(stacked), root, settings)
+    transfers_returns_run(spark, source, root, settings)
+    stock_offer_run(spark, source, root, settings)
+    branches = branch_frame(spark, settings.branches).select("location_id")
+    totals = [
+        branches.join(lines, "location_id", "left").groupBy("location_id").agg(
+            F.count("order_no").alias("row_count"), F.countDistinct("order_no").alias("order_count"),
+            exact_total("open_value").alias("open_value"), F.min("requested_date").alias("first_requested"),
+            F.max("requested_date").alias("last_requested"),
+        ).select(F.lit(report).alias("report"), "*")
+        for report, lines in (("quotes", stacked["quote_lines"]), ("orders", stacked["order_lines"]))
+    ]
+    return totals[0].unionByName(totals[1])
+
+
 # ---------------------------------------------------------------- history of weekly runs
 
 HISTORY = "history"
@@ -226,6 +281,22 @@ def history_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def stopped_and_repeated_runs(
+    spark: SparkSession, source, root: str, runs: tuple[dt.datetime, dt.datetime], tables_before_stop: int = 6
+) -> DataFrame:
+    """Rehearse a stopped run: write the first run, stop the second part-way, then repeat it.
+
+    Returns the row counts of the history afterwards, which show what readers see.
+    """
+    first, second = (WEEKLY.with_as_of(as_of) for as_of in runs)
+    write_history(spark, source, root, first)
+    stopped = RunStore(spark, root, HISTORY).begin(run_key(second.as_of))
+    for name, df in history_tables(source, second)[:tables_before_stop]:
+        stopped.write(name, df)
+    write_history(spark, source, root, second)
+    return history_row_counts(spark, root)
+
+
 # ---------------------------------------------------------------- landing and quarantine
 
 LANDING = "landing"
@@ -294,3 +365,19 @@ def run_order_lines_quarantine(
     spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY
 ) -> DataFrame:
     return quarantine_order_lines(spark, open_source(spark, source_dir), output_root(spark, "quarantine"), settings)
+
+
+def run_replenishment(spark: SparkSession, source_dir: str, settings: ReportSettings = WEEKLY) -> DataFrame:
+    return replenishment_run(spark, open_source(spark, source_dir), output_root(spark, "plans"), settings)
+
+
+def run_reports_from_branch_extracts(spark: SparkSession, source, settings: ReportSettings = WEEKLY) -> DataFrame:
+    """``source`` is a folder of extracts or a source object, such as a database."""
+    return reports_from_branch_extracts(spark, open_source(spark, source), output_root(spark, "reports"), settings)
+
+
+def run_stopped_and_repeated_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history after the run of 1 January 2025, a stopped run a week later, and its repeat."""
+    root = output_root(spark, "history-rehearsals", uuid.uuid4().hex[:12])
+    weeks = (DEFAULT_AS_OF - dt.timedelta(days=7), DEFAULT_AS_OF)
+    return stopped_and_repeated_runs(spark, open_source(spark, source_dir), root, weeks)

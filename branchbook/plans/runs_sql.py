@@ -49,3 +49,32 @@ LAND_ERP_EXTRACTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {t}"
     for t, n in _LANDED
 )
+
+REPLENISHMENT_SQL = """
+WITH wanted AS (SELECT DISTINCT ON (order_no, line_no) * FROM order_lines WHERE qty_open > 0),
+demand AS (SELECT item_id, location_id, SUM(qty_open) AS demand FROM wanted GROUP BY ALL),
+stock AS (
+  SELECT item_id, location_id, GREATEST(SUM(COALESCE(qty_on_hand - qty_allocated - qty_backordered, 0)), 0) AS free
+  FROM inv_loc WHERE item_id IS NOT NULL GROUP BY ALL),
+places AS (
+  SELECT item_id, location_id, COALESCE(demand, 0) - COALESCE(free, 0) AS lack FROM demand FULL JOIN stock USING (item_id, location_id)),
+laid AS (
+  SELECT item_id, location_id, lack, SUM(lack) OVER (PARTITION BY item_id ORDER BY lack DESC, location_id) AS upto,
+    (SELECT COALESCE(-SUM(p.lack), 0) FROM places p WHERE p.item_id = places.item_id AND p.lack < 0) AS spare
+  FROM places WHERE lack > 0),
+offers AS (
+  SELECT DISTINCT ON (item_id) item_id, supplier_id, supplier_part_no, cost, lead_time_days
+  FROM item_supplier s JOIN inv_mast m USING (inv_mast_uid) WHERE cost > 0 AND s.delete_flag IS DISTINCT FROM 'Y'
+  ORDER BY item_id, cost, lead_time_days NULLS LAST, inventory_supplier_uid)
+SELECT item_id, location_id, CAST(LEAST(lack, upto - spare) AS DECIMAL(29,4)) AS quantity, supplier_id, supplier_part_no, cost, lead_time_days
+FROM laid LEFT JOIN offers USING (item_id) WHERE upto > spare"""
+
+REPORTS_FROM_BRANCH_EXTRACTS_SQL = """
+WITH branches AS (SELECT unnest(generate_series(10001, 10015)) AS location_id),
+lines AS (
+  SELECT 'quotes' AS report, location_id, order_no, open_value, requested_date FROM quote_lines
+  UNION ALL SELECT 'orders', location_id, order_no, open_value, requested_date FROM order_lines),
+every AS (SELECT * FROM branches, (VALUES ('quotes'), ('orders')) t(report))
+SELECT report, location_id, COUNT(order_no) AS row_count, COUNT(DISTINCT order_no) AS order_count,
+  CAST(COALESCE(SUM(open_value), 0) AS DECIMAL(29,4)) AS open_value, MIN(requested_date) AS first_requested, MAX(requested_date) AS last_requested
+FROM every LEFT JOIN lines USING (report, location_id) GROUP BY ALL"""

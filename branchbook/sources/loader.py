@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from branchbook.operators.scope import union_extracts
 from branchbook.sources.schemas import REQUIRED, MissingColumnError, declared_schema
 
 
@@ -170,6 +171,24 @@ class JdbcSource:
         raise AttributeError(name)
 
 
+class BranchExtracts:
+    """Another source whose ``tables`` are read as one extract for each location, then stacked.
+
+    Databases answer many small queries better than one that spans all locations, and
+    locations that aren't listed are never read.  All other tables are read as usual.
+    """
+
+    def __init__(self, source, locations: Sequence[int], tables: Sequence[str] = ("quote_lines", "order_lines")):
+        self.source = source
+        self.locations = list(locations)
+        self.tables = set(tables)
+
+    def table(self, table: str) -> DataFrame:
+        if table not in self.tables:
+            return self.source.table(table)
+        return union_extracts([self.source.table(table).where(F.col("location_id") == n) for n in self.locations])
+
+
 def open_source(spark: SparkSession, source):
     """``source`` itself if it offers tables, else the extracts in the folder that it names."""
     return ErpSource(spark, source) if isinstance(source, str) else source

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY, ReportSettings
@@ -162,6 +162,37 @@ def open_transfer_stream(
     return store.read("open_transfers", CURRENT)
 
 
+def order_book_totals(history: DataFrame) -> DataFrame:
+    """The newest known row of every order, whatever the order in which its rows arrive.
+
+    A later row takes the place of the one before it, so the order's old value no longer
+    counts, at its old branch either.  The state holds one small row for each order; at
+    large scale use the RocksDB state store provider.
+    """
+    return history.groupBy("order_no").agg(
+        F.max(F.struct("as_of", "location_id", F.coalesce("open_value", F.lit(0)).alias("value"))).alias("last")
+    )
+
+
+def finish_order_book(orders: DataFrame) -> DataFrame:
+    """Open and finished orders per branch: those of the newest run, and those last seen before it."""
+    by_run = orders.groupBy("last.location_id", "last.as_of").agg(F.count(F.lit(1)).alias("orders"), F.sum("last.value").alias("value"))
+    is_open = F.col("as_of") == F.max("as_of").over(Window.partitionBy())
+    parts = {
+        f"{state}_{name}": F.coalesce(F.sum(F.when(F.col("is_open") == (state == "open"), F.col(name))), F.lit(0))
+        for state in ("open", "finished") for name in ("orders", "value")
+    }
+    return by_run.withColumn("is_open", is_open).groupBy("location_id").agg(*[part.alias(name) for name, part in parts.items()])
+
+
+def order_book_stream(
+    spark: SparkSession, path: str, state_dir: str, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    history = extract_stream(spark, path, "order_history", max_files_per_trigger)
+    store = run_to_completion(spark, path, order_book_totals(history), finish_order_book, state_dir, "order_book")
+    return store.read("order_book", CURRENT)
+
+
 # ---------------------------------------------------------------- jobs over a folder of extracts
 
 
@@ -186,3 +217,9 @@ def run_open_transfer_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_transfer_stream(
         spark, f"{source_dir}/transfer_hdr*.parquet", _state_dir(spark, source_dir, "open_transfers")
     )
+
+
+def run_order_book_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_book_stream(
+        spark, f"{source_dir}/order_history*.parquet", _state_dir(spark, source_dir, "order_book")
+    )

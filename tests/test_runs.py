@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchbook.config import WEEKLY
-from branchbook.plans import runs
+from branchbook.plans import runs, runs_sql
 from branchbook.sinks.store import RunStore
 from branchbook.sources.loader import ErpSource, JdbcSource, TableSource
 from branchbook.sources.schemas import MissingColumnError
+from reference import compare, duck_connection
 
 
 @pytest.fixture()
@@ -99,13 +100,55 @@ def test_quarantine_partitions_every_row(spark, data_root, root):
     assert dict(clean.dtypes)["order_date"] == "timestamp_ntz"
 
 
-def test_jdbc_source_reads_in_key_ranges(spark, data_root, scratch):
-    url = f"jdbc:derby:{scratch}/derby-{uuid.uuid4().hex[:6]};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+class RecordedReader:
+    """Stands in for ``spark.read``: notes the arguments and answers with a given frame."""
+
+    def __init__(self, answer):
+        self.answer, self.calls = answer, []
+        self.read = self
+
+    def jdbc(self, url, relation, **options):
+        self.calls.append((url, relation, options))
+        return self.answer
+
+
+def test_database_source_passes_its_options_and_conforms_rows(spark, data_root):
     hdr = ErpSource(spark, os.path.join(data_root, "sf0.001")).table("transfer_hdr")
-    hdr.write.jdbc(url, "TRANSFER_HDR", mode="overwrite", properties=props)
-    src = JdbcSource(spark, url.replace(";create=true", ""), props, ranges={"transfer_hdr": ("transfer_no", 0, 10**7, 4)})
-    back = src.table("transfer_hdr")
-    assert back.rdd.getNumPartitions() == 4
-    assert back.count() == hdr.count()
-    assert sorted(back.columns) == sorted(hdr.columns)
+    # A database folds names to upper case and gives instants where the reports want clock times.
+    answer = hdr.withColumn("transfer_date", F.col("transfer_date").cast("timestamp")).toDF(*[c.upper() for c in hdr.columns])
+    reader = RecordedReader(answer)
+    source = JdbcSource(
+        reader, "jdbc:some:db", {"user": "reports"}, relations={"transfer_hdr": "erp.transfers"},
+        ranges={"transfer_hdr": ("transfer_no", 0, 100, 4)},
+    )
+    back = source.table("transfer_hdr")
+    url, relation, options = reader.calls[0]
+    assert (url, relation) == ("jdbc:some:db", "erp.transfers")
+    assert options == {
+        "column": "transfer_no", "lowerBound": 0, "upperBound": 100, "numPartitions": 4,
+        "properties": {"preferTimestampNTZ": "true", "user": "reports"},
+    }
+    assert back.schema == hdr.schema and back.exceptAll(hdr).isEmpty() and hdr.exceptAll(back).isEmpty()
+
+
+def test_reports_from_one_extract_per_branch(spark, data_root, root):
+    folder = os.path.join(data_root, "odd")
+    source = ErpSource(spark, folder)
+    totals = runs.reports_from_branch_extracts(spark, source, root, WEEKLY)
+    ok, msg = compare(totals, duck_connection(folder), runs_sql.REPORTS_FROM_BRANCH_EXTRACTS_SQL)
+    assert ok, msg
+    store = RunStore(spark, root, runs.QUOTES_ORDERS)
+    aging = store.read("order_aging", "2025-01-08")
+    assert sorted(map(tuple, aging.collect())) == sorted(map(tuple, runs.sales.order_aging(source.order_lines, WEEKLY).collect()))
+    for report in (runs.TRANSFERS_RETURNS, runs.STOCK_OFFER, runs.BRANCH_EXTRACTS):
+        assert RunStore(spark, root, report).run_keys() == ["2025-01-08"]
+
+
+def test_history_after_a_stopped_run_has_every_table_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    by_date = {}
+    for r in runs.run_stopped_and_repeated_runs(spark, folder).collect():
+        by_date.setdefault(str(r.run_date), []).append((r.table_name, r.row_count))
+    assert sorted(by_date) == ["2025-01-01", "2025-01-08"] and len(by_date["2025-01-01"]) == 15
+    expected = [(name, df.count()) for name, df in runs.history_tables(ErpSource(spark, folder), WEEKLY)]
+    assert sorted(by_date["2025-01-08"]) == sorted(expected)
