@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,20 +13,17 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def numbered(rows: DataFrame, group: list[str], order: list[str], per_task: int = 4) -> DataFrame:
+def numbered(rows: DataFrame, group: list[str], order: list[str], share: int = 100_000) -> DataFrame:
     """``rows`` with ``position``: 0, 1, 2 ... within each group.
 
     ``group`` names columns without nulls; the first of them is the group, the
-    others are coarse ranks whose values come one after another.  A rank with many
-    rows is dealt into parts by a hash of ``order``, and each part is numbered by
-    itself from where the parts before it end, so no task sorts a whole group.
-    ``rows`` should be a stored table: it is read three times.
+    others are coarse ranks whose values come one after another.  A rank of more than
+    ``share`` rows is dealt into parts by a hash of ``order``, and each part is numbered
+    by itself from where the parts before it end, so no task sorts a whole group.
+    Positions follow from the rows and ``share`` alone, not from the session's settings.
+    ``rows`` should be a stored table: it is read twice.
     """
-    spark = rows.sparkSession
-    parts = per_task * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*group).agg(F.count("*").alias("rank_rows"))
-    total = rows.count()
-    share = max(1, math.ceil(total / parts))
     dealt = rows.join(counts, group).withColumn(
         "part", F.pmod(F.xxhash64(*order), F.ceil(F.col("rank_rows") / share)).cast("int")
     ).drop("rank_rows")
