@@ -85,6 +85,8 @@ def parsed(source: str) -> Page:
     page = Page(["#page"], [[-1, 0, -1, 0, 0, 0, 0, 0, 0, 0]], [None])
     tags, figures = page.tags, page.figures
     stack: list[tuple[str, int]] = [("#page", 0)]  # open elements, inline ones with the block they stand in
+    depths: dict[str, list[int]] = {}  # where in the stack each kind of element is open
+    outer_depths = [0]  # the same for all elements that aren't inline
     words: list[str] = []
     links = hidden = at = linked = 0
 
@@ -109,10 +111,23 @@ def parsed(source: str) -> Page:
             if stack[-1][0] not in INLINE:
                 finish()
             tag, _ = stack.pop()
+            depths[tag].pop()
+            if tag not in INLINE:
+                outer_depths.pop()
             links -= tag == "a"
             hidden -= tag in HIDDEN
 
-    for match in _TAG.finditer(source):
+    def opened(tag: str, element: int) -> None:
+        depths.setdefault(tag, []).append(len(stack))
+        if tag not in INLINE:
+            outer_depths.append(len(stack))
+        stack.append((tag, element))
+
+    def innermost(kinds) -> int:
+        return max((depths[kind][-1] for kind in kinds if depths.get(kind)), default=0)
+
+    # No tag ends after the last ">", so what follows is never searched for one.
+    for match in _TAG.finditer(source, 0, source.rfind(">") + 1):
         if match.start() < at:
             continue
         if not hidden and match.start() > at:
@@ -122,31 +137,28 @@ def parsed(source: str) -> Page:
         at = match.end()
         tag = (match[2] or match[5] or "").lower()
         if not tag:
+            if source.startswith("<!--", match.start()) and not source.endswith("-->", match.start(), at):
+                at = len(source)  # a comment that never ends
             continue
         if match[1] or match[4]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    close(depth)
-                    break
-                if tag in INLINE and stack[depth][0] not in INLINE:
-                    break
+            depth = innermost([tag])
+            if depth and (tag not in INLINE or depth > outer_depths[-1]):
+                close(depth)
             continue
         if tag in VOID:
-            words.append(" ")
+            if tag != "wbr":
+                words.append(" ")
             if tag == "hr":
                 finish()
             continue
         if tag in ENDS:
             ends, walls = ENDS[tag]
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in ends:
-                    close(depth)
-                    break
-                if stack[depth][0] in walls:
-                    break
+            depth = innermost(ends)
+            if depth and depth > innermost(walls):
+                close(depth)
         if tag in INLINE:
             links += tag == "a"
-            stack.append((tag, stack[-1][1]))
+            opened(tag, stack[-1][1])
             continue
         if tag not in HIDDEN:
             finish()
@@ -167,14 +179,14 @@ def parsed(source: str) -> Page:
         figures.append([parent, above[1] + 1, _TAG_KIND.get(tag, -1), hints, above[3] | above[4], outer, 0, 0, 0, 0])
         tags.append(tag)
         page.marks.append(mark if mark is not None else page.marks[parent])
-        stack.append((tag, len(tags) - 1))
+        opened(tag, len(tags) - 1)
         if tag in HIDDEN:
             hidden += 1
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b", re.I).search(source, at)
                 at = end.start() if end else len(source)
     if not hidden and at < len(source):
-        words.append(html.unescape(source[at:]))
+        words.append(html.unescape(source[at:].partition("<!--")[0]))
     close(1)
     finish()
     return page
