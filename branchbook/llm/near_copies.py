@@ -11,10 +11,12 @@
    are confirmed on their full shingle sets.
 4. The links found make components.  Bands that still hold several components
    are then searched completely, pair by pair on the sketches inside tasks of
-   bounded size, and promising pairs of different components are confirmed.
+   bounded size.  Each such task gets the texts that have a close sketch in another
+   component, once each, and confirms the links between components itself.
 
-So no pairs are written for copies already known to be linked, and no link
-between different components is given up.
+So no pairs are written for copies already known to be linked, nor for the many
+texts of one template that stay just below the threshold, and no link between
+different components is given up.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ SAMPLES = 512  # for the sketches; the bands use the first of them
 SKETCH_BITS = 2048
 SLACK = 0.08  # four standard errors of the estimate, for similarities of 0.8 and more
 PARTNERS = 256  # sets compared with one other set in one go
-BLOCK = 1024  # sets of a band compared with each other in one go
+BLOCK = 512  # sets of a band compared with each other in one go
+CELL = ["band", "row", "column"]
 
 _random = np.random.Generator(np.random.PCG64(85))
 _FACTORS = _random.integers(1, 2**63, (SAMPLES, 1), dtype=np.uint64) | np.uint64(1)
@@ -108,36 +111,73 @@ def _confirmed(percent: int):
     return check
 
 
-def _promising(most_bits: int):
-    """Pairs of different components in one block of a band whose sketches are close.
+def _close_pairs(part: pd.DataFrame, most_bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a band's block with the rows of other components whose sketches are close.
 
     A pair that shares several bands is given only in the first of them.
     """
+    sketches = np.stack(part["odd"].to_list()).view(np.uint64)
+    bands, place = np.stack(part["bands"].to_list()), part["place"].iloc[0]
+    components, second = part["component"].to_numpy(), part["second"].to_numpy()
+    across = part["row"].iloc[0] != part["column"].iloc[0]
+    for k in np.flatnonzero(~second) if across else range(len(part) - 1):
+        rest = np.flatnonzero(second) if across else np.arange(k + 1, len(part))
+        rest = rest[components[rest] != components[k]]
+        if len(rest):
+            rest = rest[np.bitwise_count(sketches[rest] ^ sketches[k]).sum(axis=1) <= most_bits]
+            rest = rest[(bands[rest] == bands[k]).argmax(axis=1) == place]
+        if len(rest):
+            yield k, rest
+
+
+def _promising(most_bits: int):
+    """The rows of each block that have a close sketch in another component."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, ["band", "row", "column"]):
-            found = []
-            for start, end in group_bounds(frame, ["band", "row", "column"]):
+        for frame in whole_groups(frames, CELL):
+            for start, end in group_bounds(frame, CELL):
                 part = frame.iloc[start:end]
-                sketches = np.stack(part["odd"].to_list()).view(np.uint64)
-                components, ids = part["component"].to_numpy(), part["id"].to_numpy()
-                bands, place = np.stack(part["bands"].to_list()), part["place"].iloc[0]
-                across = part["row"].iloc[0] != part["column"].iloc[0]
-                second = part["second"].to_numpy()
-                for k in np.flatnonzero(~second) if across else range(len(part) - 1):
-                    rest = np.flatnonzero(second) if across else np.arange(k + 1, len(part))
-                    rest = rest[components[rest] != components[k]]
-                    if len(rest):
-                        bits = np.bitwise_count(sketches[rest] ^ sketches[k]).sum(axis=1)
-                        rest = rest[bits <= most_bits]
-                        first = (bands[rest] == bands[k]).argmax(axis=1) == place
-                        found += [(ids[k], x) for x in ids[rest[first]]]
-            pairs = pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-            yield pd.DataFrame({"src": pairs.min(axis=1), "dst": pairs.max(axis=1)}, dtype="int64").drop_duplicates()
+                wanted = np.zeros(len(part), bool)
+                for k, rest in _close_pairs(part, most_bits):
+                    wanted[k] = True
+                    wanted[rest] = True
+                yield part[wanted]
 
     return compare
 
 
+def _linked_in_blocks(most_bits: int, percent: int):
+    """Links between components, confirmed on the full shingle sets of each block's texts.
+
+    Every text is cut into shingles once.  A link that joins two components already
+    joined in the block adds nothing and is left out.
+    """
+
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, CELL):
+            found = []
+            for start, end in group_bounds(frame, CELL):
+                part = frame.iloc[start:end].reset_index(drop=True)
+                sets = [shingle_set(text) for text in part["text"]]
+                sizes = np.array([len(x) for x in sets])
+                begins = np.cumsum(sizes) - sizes
+                _, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+                own = np.zeros(numbers.max() + 1, bool)
+                ids, component = part["id"].to_numpy(), part["component"].to_numpy().copy()
+                for k, rest in _close_pairs(part, most_bits):
+                    mine = numbers[begins[k] : begins[k] + sizes[k]]
+                    own[mine] = True
+                    both = np.add.reduceat(own[numbers], begins)[rest]
+                    own[mine] = False
+                    for other in rest[100 * both >= percent * (sizes[k] + sizes[rest] - both)]:
+                        if component[other] != component[k]:
+                            found.append((ids[k], ids[other]))
+                            component[component == component[other]] = component[k]
+            yield pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
+
+    return check
+
+
 def _numbered(sets: DataFrame) -> DataFrame:
     """``sets`` with a number of their own, ``id``, that ascends with ``doc`` and ``text_key``.
 
@@ -233,12 +273,17 @@ def _components(documents: DataFrame, percent: int, id_column: str, text_column:
             (F.col("own") > F.col("other")).alias("second"), "place", "id", "component", "odd", "bands",
         )
     )
+    promising = stored(
+        cells.repartition(*CELL).sortWithinPartitions(*CELL).mapInPandas(_promising(most_bits), cells.schema),
+        "promising-sets",
+    )
     rest = (
-        cells.repartition("band", "row", "column").sortWithinPartitions("band", "row", "column")
-        .mapInPandas(_promising(most_bits), "src long, dst long")
-        .distinct()
+        promising.join(sets.select("id", "doc", "text_key"), "id")
+        .join(texts.withColumnRenamed("id", "doc").dropDuplicates(["doc", "text_key"]), ["doc", "text_key"])
+        .select(*promising.columns, "text").repartition(*CELL).sortWithinPartitions(*CELL)
+        .mapInPandas(_linked_in_blocks(most_bits, percent), "src long, dst long")
     )
-    links = first_links.unionByName(_links(stored(rest, "cross-pairs"), sets, texts, percent))
+    links = first_links.unionByName(rest)
     final = component_roots(stored(links, "all-links"))
 
     roots = sets.select(F.col("id").alias("component"), F.struct("doc", "text_key").alias("first"))
@@ -284,15 +329,15 @@ def one_of_each(documents: DataFrame, percent: int = 85, id_column: str = "doc_i
     gone = (
         _components(documents, percent, id_column, text_column)
         .where(F.struct(F.col("id").alias("doc"), "text_key") != F.col("first"))
-        .select(F.col("id").alias(id_column), F.col("text_key").alias("_text_key")).distinct()
+        .select("id", "text_key").distinct()
+    )
+    own = documents.select(
+        F.struct("*").alias("document"), F.col(id_column).cast("long").alias("id"), _text_key(text_column).alias("text_key")
     )
-    order = Window.partitionBy(id_column, "_text_key").orderBy(F.lit(0))
+    order = Window.partitionBy("id", "text_key").orderBy(F.lit(0))
     return (
-        documents.withColumn("_text_key", _text_key(text_column))
-        .join(gone, [id_column, "_text_key"], "left_anti")
-        .withColumn("_place", F.row_number().over(order))
-        .where((F.col("_place") == 1) | F.col(id_column).isNull())
-        .select(*[F.col(f"`{c}`") for c in documents.columns])
+        own.join(gone, ["id", "text_key"], "left_anti").withColumn("place", F.row_number().over(order))
+        .where("place = 1 or id is null").select("document.*")
     )
 
 
