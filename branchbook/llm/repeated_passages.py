@@ -13,11 +13,12 @@ of sorting every suffix.
    of runs with equal bytes, all but the earliest repeat.  Copies are settled
    here, a whole run at a time, and first of all inside each input batch.
 3. Where a bucket holds runs of different bytes, as at the ends of a shared
-   passage, its windows are refined one by one.  A window's identifier is built
-   from those of shorter strings at later offsets: two of 25 bytes give one of
-   50, two of those one of 100.  Of equal windows, all but the earliest repeat.
-   One task compares a bucket's runs, sent with their bytes; a bucket of more than
-   ``crowded`` kinds is spread by the identifiers of its windows instead.
+   passage, its windows are refined one by one in the bucket's task.  Sorting gives
+   each string of 25 bytes a bucket number.  Sorting by the numbers of two offsets
+   gives those of 50 bytes theirs, and these give the numbers of 100 bytes.  Of
+   windows with equal numbers, all but the earliest repeat.  A bucket of more than
+   ``crowded`` kinds is spread over tasks instead, by identifiers of its windows that
+   are built in the same way from hashes.
 """
 
 from __future__ import annotations
@@ -57,6 +58,22 @@ def _least_in_window(keys: np.ndarray, width: int) -> np.ndarray:
     return keys
 
 
+def bucket_numbers(data: np.ndarray, width: int) -> np.ndarray:
+    """The number of each window's bucket; equal windows, and only they, share one.
+
+    Buckets of short strings come first.  Sorting a window by its own bucket number and
+    that of a later offset refines them to strings of up to twice the length, and the
+    new numbers serve the next step.
+    """
+    have = max(1, width // 4)
+    _, numbers = np.unique(RangeHasher(data).windows(have), return_inverse=True)
+    while have < width:
+        step = min(have, width - have)
+        _, numbers = np.unique(numbers[:-step] * len(data) + numbers[step:], return_inverse=True)
+        have += step
+    return numbers
+
+
 def refined_codes(data: np.ndarray, width: int) -> np.ndarray:
     """An identifier of each window of ``width`` bytes, from shorter ones at later offsets."""
     have = max(1, width // 4)
@@ -170,12 +187,12 @@ def _compared(width: int):
             begin = np.cumsum(np.append(0, count + width - 1))[:-1]
             run = np.repeat(np.arange(len(frame)), count)
             offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-            codes = refined_codes(as_bytes(b"".join(frame["piece"])), width)[begin[run] + offset]
+            numbers = bucket_numbers(as_bytes(b"".join(frame["piece"])), width)[begin[run] + offset]
             bucket = frame["code"].to_numpy()[run]
             place = (frame["id"].to_numpy()[run], frame["text_key"].to_numpy()[run], frame["start"].to_numpy()[run] + offset)
-            order = np.lexsort((*place[::-1], codes, bucket))
+            order = np.lexsort((*place[::-1], numbers, bucket))
             late = np.zeros(len(run), bool)
-            late[order] = _after_first((bucket[order], codes[order]), tuple(p[order] for p in place))
+            late[order] = _after_first((bucket[order], numbers[order]), tuple(p[order] for p in place))
             found = np.flatnonzero(late)
             if len(found):
                 new = np.append(True, (np.diff(found) > 1) | (np.diff(run[found]) > 0))
