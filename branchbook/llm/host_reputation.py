@@ -4,8 +4,10 @@ Pages with a known outcome (good or bad) give each host a beta-binomial record.
 Few pages say little, so a host's share of good pages is shrunk towards that of its
 registered domain, the domain's towards that of its suffix, and the suffix's
 towards that of all pages.  How strongly is estimated from the data at each level:
-the less the shares of one level differ beyond chance, the stronger.  A host is
-blocked if even the upper bound of its share of good pages is too low.
+the less the shares of one level differ beyond chance, the stronger, as far as there
+are enough pages to tell.  What is uncertain about a domain or suffix stays uncertain
+for its hosts.  A host is blocked if even the upper bound of its share of good pages
+is too low.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchbook.llm.tables import read_table
+from branchbook.llm.tables import read_table, stored
 
 #: (host and path, verdict).  A rule fits its host and all subdomains where the path starts with the rule's.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -72,20 +74,35 @@ def _registered(suffixes: Collection[str]):
     return parts
 
 
-def _shrunk(level: DataFrame, most: float = 1000.0) -> DataFrame:
-    """``level`` (good, pages, prior) with ``strength``: how many pages the prior counts for.
+def _likeness(level: DataFrame) -> Column:
+    """How alike two pages of one member are beyond chance, from 0 to 0.5.
 
-    By the method of moments: the squared distances of the shares from their priors,
-    beyond what chance explains, give the spread of the level's true shares.
+    By the method of moments, from the squared distances of the members' shares from
+    their ``prior``.  Two standard errors are added, so few pages never prove that the
+    members of a level are the same.
     """
     chance = F.col("prior") * (1 - F.col("prior"))
+    pairs = F.col("pages") * (F.col("pages") - 1)
     moments = level.where("pages > 1").agg(
         F.sum((F.col("good") - F.col("pages") * F.col("prior")) ** 2 - F.col("pages") * chance).alias("beyond"),
-        F.sum(F.col("pages") * (F.col("pages") - 1) * chance).alias("possible"),
+        F.sum(pairs * chance).alias("possible"), F.sqrt(2 * F.sum(pairs * chance**2)).alias("error"),
+    )
+    found = (F.greatest(F.col("beyond"), F.lit(0.0)) + 2 * F.col("error")) / F.col("possible")
+    return F.coalesce(moments.select(F.least(F.lit(0.5), found)).scalar(), F.lit(0.5))
+
+
+def _posterior(level: DataFrame) -> DataFrame:
+    """``level`` (good, pages, prior, doubt) with the mean and variance of each member's share.
+
+    ``prior`` and ``doubt`` are the mean and variance of the share one level up.  The
+    doubt and the spread of the level's own shares together make a beta prior.
+    """
+    chance = F.col("prior") * (1 - F.col("prior"))
+    strength = F.greatest(F.lit(1e-3), chance / (_likeness(level) * chance + F.col("doubt")) - 1)
+    mean = (F.col("prior") * F.col("strength") + F.col("good")) / (F.col("strength") + F.col("pages"))
+    return level.withColumn("strength", strength).withColumn("mean", mean).withColumn(
+        "variance", F.col("mean") * (1 - F.col("mean")) / (F.col("strength") + F.col("pages") + 1)
     )
-    alike = F.col("beyond") / F.col("possible")  # correlation of two pages of one member
-    strength = F.when(alike > 0, F.least(F.lit(most), F.greatest(F.lit(1.0), 1 / alike - 1))).otherwise(F.lit(most))
-    return level.withColumn("strength", moments.select(F.coalesce(strength, F.lit(most))).scalar())
 
 
 def host_reputations(
@@ -104,18 +121,31 @@ def host_reputations(
     known = outcomes.where("host is not null and good is not null").groupBy("host").agg(
         F.sum(F.col("good").cast("double")).alias("good"), F.count("*").alias("pages")
     )
-    every = (
+    every = stored(
         hosts.select("host").distinct().join(known, "host", "full_outer").na.fill(0, ["good", "pages"])
-        .withColumn("parts", _registered(suffixes)("host")).select("host", "good", "pages", "parts.*")
+        .withColumn("parts", _registered(suffixes)("host")).select("host", "good", "pages", "parts.*"),
+        "host-records",
     )
-    share = (F.col("prior") * F.col("strength") + F.col("good")) / (F.col("strength") + F.col("pages"))
     sums = [F.sum("good").alias("good"), F.sum("pages").alias("pages")]
-    total = every.agg((F.sum("good") + 1) / (F.sum("pages") + 2)).scalar()
-    suffixes = _shrunk(every.groupBy("suffix").agg(*sums).withColumn("prior", total)).select("suffix", share.alias("prior"))
-    domains = _shrunk(every.groupBy("suffix", "domain").agg(*sums).join(suffixes, "suffix")).select("domain", share.alias("prior"))
-    posterior = _shrunk(every.join(domains, "domain")).withColumn("expected", share)
-    spread = F.sqrt(F.col("expected") * (1 - F.col("expected")) / (F.col("strength") + F.col("pages") + 1))
-    return posterior.select("host", "pages", "expected", F.least(F.lit(1.0), F.col("expected") + errors * spread).alias("upper"))
+    total = every.agg(*sums).first()
+    good, pages = total.good or 0.0, total.pages or 0
+    mean = (good + 1) / (pages + 2)
+    top = {"prior": F.lit(mean), "doubt": F.lit(mean * (1 - mean) / (pages + 3))}
+    above = [F.col("mean").alias("prior"), F.col("variance").alias("doubt")]
+    likeness = _likeness(every.withColumns(top))
+
+    def as_evidence(level: DataFrame) -> DataFrame:
+        """Many pages of one member are alike, so they say less about the level above than as many members would."""
+        weight = 1 / (1 + F.greatest(F.col("pages") - 1, F.lit(0.0)) * likeness)
+        return level.withColumns({"good": F.col("good") * weight, "pages": F.col("pages") * weight})
+
+    by_domain = stored(as_evidence(every).groupBy("suffix", "domain").agg(*sums), "domain-records")
+    suffixes = stored(_posterior(as_evidence(by_domain).groupBy("suffix").agg(*sums).withColumns(top)).select("suffix", *above), "suffix-shares")
+    domains = stored(_posterior(by_domain.join(suffixes, "suffix")).select("domain", *above), "domain-shares")
+    upper = F.col("mean") + errors * F.sqrt("variance")
+    return _posterior(every.join(domains, "domain")).select(
+        "host", "pages", F.col("mean").alias("expected"), F.least(F.lit(1.0), upper).alias("upper")
+    )
 
 
 def judged_pages(

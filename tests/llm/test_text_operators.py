@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from branchbook.llm import fingerprints, length_batches, near_copies, repeated_passages, source_mix, text_quality
+from branchbook.llm import fingerprints, length_batches, near_copies, positions, repeated_passages, source_mix, text_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, text_key string, position int, size string"
 
@@ -80,6 +80,28 @@ def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
     assert components == {(1, 1), (5, 1), (5, 5), (6, 5), (7, 7), (8, 8)}
 
 
+def test_texts_of_one_template_are_sent_a_few_times_each(spark, monkeypatch):
+    """Nearly all pairs stay just below the threshold, so hardly any text is linked."""
+    draw = random.Random(2)
+    common = [f"c{k}" for k in range(270)]
+    rows = [" ".join([*common, *[f"own{n}x{k}" for k in range(32)]]) for n in range(120)]
+    rows += [f"{rows[n]} {draw.random()}" for n in (3, 50, 50)]
+    sets = [shingles(text) for text in rows]
+    assert 0.79 < len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    counts = {}
+
+    def counted(frame, name, store=near_copies.stored):
+        table = store(frame, name)
+        counts[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_copies, "stored", counted)
+    documents = frame(spark, [(k, text, "s") for k, text in enumerate(rows)])
+    found = {r.doc_id: r.component_id for r in near_copies.near_copies(documents).collect()}
+    assert found == {k: k for k in range(120)} | {120: 3, 121: 50, 122: 50}
+    assert counts["promising-sets"] <= near_copies.BANDS * len(rows) and counts["all-links"] < 10
+
+
 def test_sketches_tell_alike_sets_from_others():
     for shared in (0.6, 0.95):
         for size in (300, 3000):
@@ -150,6 +172,20 @@ def test_mix_and_batches_handle_odd_rows(documents):
         assert len(slots) == 1 or len(slots) * slots[0][1] <= 2000
 
 
+def test_mix_and_batches_ignore_the_number_of_shuffle_partitions(spark, documents, monkeypatch):
+    monkeypatch.setattr(positions.numbered, "__defaults__", (5,))  # several parts even for few rows
+    found = []
+    for partitions in ("4", "60"):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            mix, batches = source_mix.sampled_copies(documents), length_batches.length_batches(documents, buckets=3, budget=500)
+            found.append([sorted(map(tuple, x.collect()), key=str) for x in (mix, batches)])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_bucket_bounds_need_least_padding():
     import itertools
 

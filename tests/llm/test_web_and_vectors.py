@@ -1,12 +1,13 @@
 """Web archives, page text, host reputation and vectors.  All pages and addresses are made up for the tests."""
 
 import io
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from branchbook.llm import host_reputation, main_text, near_vectors, web_archives
+from branchbook.llm import host_reputation, main_text, near_vectors, page_tree, web_archives
 from branchbook.llm.page_layouts import Layout
 from branchbook.llm.page_tree import parsed
 
@@ -130,3 +131,34 @@ def test_vectors_match_brute_force(spark, copies):
     assert found.pop(None) == (0, None)
     assert sum(found[k] != want[k] for k in want) <= 3
     assert near_vectors.near_vectors(frame.where(F.lit(False))).count() == 0
+
+
+def test_ten_outcomes_block_no_unseen_host(spark):
+    outcomes = spark.createDataFrame([(f"host{k}.com", int(k < 3)) for k in range(10)], "host string, good int")
+    found = host_reputation.host_reputations(spark.createDataFrame([("unseen.com",), ("other.org",)], "host string"), outcomes)
+    assert found.where("host in ('unseen.com', 'other.org') and upper < 0.5").isEmpty()
+
+
+def test_upper_bound_covers_the_true_shares(spark):
+    """Hosts with known shares of good pages, spread around those of their domains."""
+    draw = np.random.Generator(np.random.PCG64(4))
+    truth, outcomes = {}, []
+    for d in range(150):
+        share = draw.beta(3, 3)
+        for h in range(4):
+            truth[f"h{h}.d{d}.com"] = own = draw.beta(8 * share + 0.01, 8 * (1 - share) + 0.01)
+            outcomes += [(f"h{h}.d{d}.com", int(draw.random() < own)) for _ in range(draw.integers(0, 30))]
+    hosts = spark.createDataFrame([(h,) for h in truth], "host string")
+    found = host_reputation.host_reputations(hosts, spark.createDataFrame(outcomes, "host string, good int")).collect()
+    above = np.mean([truth[r.host] > r.upper for r in found])
+    assert len(found) == len(truth) and above < 0.05
+    assert np.mean([r.upper - r.expected for r in found if r.pages > 20]) < 0.2
+
+
+def test_broken_pages_take_time_in_proportion():
+    assert page_tree.parsed("super<wbr>long<br>line").blocks == [(0, "superlong line")]
+    assert page_tree.parsed("a<p>b<!-- never > ends").blocks == [(0, "a"), (1, "b")]
+    start = time.perf_counter()
+    for source in ("<a " * 300_000, "<div>" * 60_000 + "</section>" * 60_000, "<i><div>" + "<b>" * 60_000 + "</i>" * 60_000):
+        page_tree.parsed(source)
+    assert time.perf_counter() - start < 20
