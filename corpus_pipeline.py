@@ -4,7 +4,9 @@
 the batches.  Every stage takes all documents that the one before it kept, is
 written to the session's shared checkpoint folder and read back, so a lost executor
 costs no more than the stage that was running.  All stages but the last return the
-columns of ``documents``.
+columns of ``documents``.  Null and empty texts are documents without words: the
+quality classifier judges them like any others, they are nobody's near copies, and the
+mix takes none of them.  An empty table gives no batches.
 """
 
 from __future__ import annotations
@@ -41,8 +43,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deals the documents into batches of like length."""
-    return batched_documents(docs).select("batch", "slot", "n_words", "padded_length", "document.*")
+    """Deals the documents into batches of like length.
+
+    Adds ``batch``, ``slot``, ``n_words`` and ``padded_length``.  Where documents have a
+    column of that name (in any case), theirs stays and the new one ends in ``_``.
+    """
+    taken = {name.lower() for name in docs.columns}
+    added = []
+    for name in ("batch", "slot", "n_words", "padded_length"):
+        free = name
+        while free in taken:
+            free += "_"
+        added.append(F.col(name).alias(free))
+    return batched_documents(docs).select(*added, "document.*")
 
 
 STAGES = [
