@@ -1,10 +1,11 @@
 """A quality classifier that finds the bad passage in a long text.
 
 A label says whether a document is good, not which of its passages made it bad.
-So each document is a bag of passages.  Every passage is encoded from its own
-characters and words, gated attention learns from the document labels which
-passages matter, and the document is scored on the attention-weighted encoding.
-Long texts are scored on all their passages.
+So each document is a bag of passages.  Every passage is encoded from its characters,
+the shape of its words, and how far its words are typical of good or bad documents.
+Gated attention learns from the document labels which passages matter, and the
+document is scored on the attention-weighted encoding.  Long texts are scored on all
+their passages.
 """
 
 from __future__ import annotations
@@ -37,15 +38,21 @@ def _byte_kinds() -> np.ndarray:
 
 _BYTE_KINDS = _byte_kinds()
 _IS_MARK = np.isin(np.arange(256), [ord(c) for c in MARKS])
-FEATURES = _KINDS + 7
+SHAPES = _KINDS + 7
+FEATURES = SHAPES + 2
+VOCABULARY = 2**16  # words are told by this many hash values
+FOLDS = 5
 
 
-def passage_features(text: bytes | str | None) -> np.ndarray:
-    """One row for each passage of ``PASSAGE_WORDS`` words; a text without words is one row of zeros."""
+def passage_shapes(text: bytes | str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each passage of ``PASSAGE_WORDS`` words, and the hash value of each word.
+
+    A text without words is one passage of zeros.
+    """
     data = as_bytes(text)
     starts, ends = word_bounds(data)
     if not len(starts):
-        return np.zeros((1, FEATURES), np.float32)
+        return np.zeros((1, SHAPES), np.float32), np.zeros(0, np.uint16)
     first = np.arange(0, len(starts), PASSAGE_WORDS)
     words = np.diff(np.append(first, len(starts)))
     bounds = np.append(starts[first], len(data))
@@ -63,7 +70,34 @@ def passage_features(text: bytes | str | None) -> np.ndarray:
     again = np.append(False, codes[1:] == codes[:-1])
     each = [again, marks > 0, marks >= 2, marks == length, length / 10]
     means = [np.add.reduceat(x.astype(np.float32), first) / words for x in each]
-    return np.column_stack([kinds, *means, fresh / words, np.log1p(words)]).astype(np.float32)
+    shapes = np.column_stack([kinds, *means, fresh / words, np.log1p(words)]).astype(np.float32)
+    return shapes, (codes >> np.uint64(48)).astype(np.uint16)
+
+
+def with_leanings(shapes: np.ndarray, words: np.ndarray, leanings: np.ndarray) -> np.ndarray:
+    """All features of a text's passages: ``shapes``, and the mean leaning of the words and of those towards bad."""
+    if not len(words):
+        return np.column_stack([shapes, np.zeros((len(shapes), 2), np.float32)])
+    first = np.arange(0, len(words), PASSAGE_WORDS)
+    own = leanings[words]
+    count = np.diff(np.append(first, len(words)))
+    means = [np.add.reduceat(x, first) / count for x in (own, np.minimum(own, 0))]
+    return np.column_stack([shapes, *means]).astype(np.float32)
+
+
+def word_leanings(documents: list[np.ndarray], labels: np.ndarray, weight: float = 2.0) -> np.ndarray:
+    """For each hash value, how much likelier a document with such a word is good, as a difference of log odds.
+
+    Words in few documents are drawn towards 0, as if ``weight`` average documents had them too.
+    """
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    seen, good = np.zeros(VOCABULARY), np.zeros(VOCABULARY)
+    for words, label in zip(documents, labels, strict=True):
+        own = np.unique(words)
+        seen[own] += 1
+        good[own] += label
+    likely = (good + weight * share) / (seen + weight)
+    return (np.log(likely / (1 - likely)) - np.log(share / (1 - share))).astype(np.float32)
 
 
 class AttentionModel:
@@ -75,6 +109,7 @@ class AttentionModel:
         self.weights = {k: draw.normal(0, 1 / np.sqrt(shape[0]), shape) for k, shape in shapes.items()}
         self.weights |= {"encode_bias": np.zeros(hidden), "score_bias": np.zeros(1)}
         self.centre, self.scale = np.zeros(features), np.ones(features)
+        self.leanings = np.zeros(VOCABULARY, np.float32)
 
     def _forward(self, passages: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
@@ -131,7 +166,7 @@ def fitted_model(
     documents: DataFrame,
     labels: DataFrame,
     most_documents: int = 3000,
-    most_passages: int = 1000,
+    most_passages: int = 200,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
@@ -139,8 +174,10 @@ def fitted_model(
     """A model fitted on labelled documents outside the held-out fifth.
 
     At most ``most_documents`` labels are used, chosen by a hash of the id, and of
-    those the documents of at most ``most_passages`` passages; only their passage
-    features reach the driver.  Null ids and labels are passed over.  Without any
+    those the documents of at most ``most_passages`` passages; only their passages'
+    features and hashed words reach the driver, 220 MB at most.  A document's words are
+    weighed by labels of other documents only, so that the model sees in fitting what it
+    will see in unknown texts.  Null ids and labels are passed over.  Without any
     usable label every document scores 0.5.
     """
     chosen = (
@@ -151,22 +188,34 @@ def fitted_model(
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [passage_features(text) for text in frame["text"]]
-            short = np.array([len(x) <= most_passages for x in rows], bool)
+            rows = [passage_shapes(text) for text in frame["text"]]
+            short = np.array([len(shapes) <= most_passages for shapes, _ in rows], bool)
             yield pd.DataFrame({
-                "id": frame["id"], "label": frame["label"], "passages": [x.tobytes() for x in rows],
+                "id": frame["id"], "label": frame["label"],
+                "shapes": [shapes.tobytes() for shapes, _ in rows], "words": [words.tobytes() for _, words in rows],
             })[short]
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    sample = texts.join(chosen, "id").mapInPandas(features, "id long, label int, passages binary").toPandas()
+    sample = texts.join(chosen, "id").mapInPandas(features, "id long, label int, shapes binary, words binary").toPandas()
     model = AttentionModel(FEATURES)
     if not len(sample):
         model.weights["score"][:] = 0
         return model
-    sample = sample.sort_values(["id", "label"], kind="stable")
-    bags = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in sample["passages"]]
+    sample = sample.sort_values(["id", "label", "words"], kind="stable")
+    labels = sample["label"].to_numpy(float)
+    shapes = [np.frombuffer(x, np.float32).reshape(-1, SHAPES) for x in sample["shapes"]]
+    words = [np.frombuffer(x, np.uint16) for x in sample["words"]]
+    # Copies of a text share a fold, or they would give each other's label away.
+    fold = np.array([len(x) and int(x.astype(np.int64).sum() % FOLDS) for x in words])
+    bags: list[np.ndarray] = [None] * len(words)
+    for k in range(FOLDS):
+        others = np.flatnonzero(fold != k)
+        leanings = word_leanings([words[n] for n in others], labels[others])
+        for n in np.flatnonzero(fold == k):
+            bags[n] = with_leanings(shapes[n], words[n], leanings)
     first = np.cumsum([0, *map(len, bags)])[:-1]
-    model.fit(np.concatenate(bags).astype(float), first, sample["label"].to_numpy(float))
+    model.fit(np.concatenate(bags).astype(float), first, labels)
+    model.leanings = word_leanings(words, labels)
     return model
 
 
@@ -176,7 +225,7 @@ def text_score(model: AttentionModel):
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
-            bags = [passage_features(text) for text in texts]
+            bags = [with_leanings(*passage_shapes(text), model.leanings) for text in texts]
             first = np.cumsum([0, *map(len, bags)])[:-1]
             yield pd.Series(model.scores(np.concatenate(bags), first) if bags else np.zeros(0))
 

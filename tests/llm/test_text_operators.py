@@ -248,6 +248,19 @@ def test_quality_finds_the_bad_passage(spark):
     assert sum((r.score >= 0.3) == (r.doc_id % 4 > 0) for r in held) >= 0.95 * len(held)
 
 
+def test_quality_tells_vocabularies_apart(spark):
+    """Good and bad texts differ in nothing but which words they use."""
+    draw = random.Random(4)
+    letters = "bcdfghklmnprst"
+    words = ["".join(draw.choices(letters, k=6)) for _ in range(400)]
+    rows = [(k, " ".join(draw.choices(words[:250] if k % 2 else words[150:], k=150)), "s") for k in range(600)]
+    documents = frame(spark, rows)
+    labels = spark.createDataFrame([(k, k % 2) for k, *_ in rows], "doc_id long, quality int")
+    score = text_quality.text_score(text_quality.fitted_model(documents, labels))
+    held = documents.where(text_quality.is_held_out("doc_id")).select("doc_id", score("text").alias("score")).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in held) >= 0.95 * len(held) > 90
+
+
 def test_empty_tables(nothing, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for result in (
