@@ -11,8 +11,8 @@ where ``word``, ``entity`` and ``both`` count the texts that have them.  It is 1
 all texts with the word name the entity, and 0 if the word tells nothing.  Words above
 one limit are replaced by their shape, words above a second one are removed.
 
-Only built-in functions are used.  Texts are read three times and never shuffled,
-except for those in which a revealing word was found.
+Only built-in functions are used.  Texts are read three times.  They are shuffled only
+if those with revealing words are too many to be sent to all tasks.
 """
 
 from __future__ import annotations
@@ -185,7 +185,11 @@ def disclosures(
     """
     rows, found = personal_data(documents, id_column, text_column, reach)
     _, places = revealing_terms(documents, found, id_column, text_column, generalise, contexts)
-    per_text = places.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("terms"))
+    # Stored, so that its size is known when Spark decides whether the texts must move to meet it.
+    per_text = stored(
+        places.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("terms")),
+        "revealing-terms-by-text",
+    )
     texts = documents.select(text_key(documents, id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     any_term = F.concat(F.lit(f"(?iu){_TERM_START}(?:"), F.array_join(F.map_keys("terms"), "|"), F.lit(f"){_TERM_END}"))
     words = (
@@ -215,7 +219,7 @@ def sanitised(documents: DataFrame, remove: float = 0.97, text_column: str = "te
     pieces = spans.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0))).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "kind", "from", "disclosure"))).alias("spans")
     )
-    per_text = rows.join(pieces, "row").groupBy("key").agg(F.first("spans").alias("spans"))
+    per_text = stored(rows.join(pieces, "row").groupBy("key").agg(F.first("spans").alias("spans")), "spans-by-text")
     text = F.col("document")[text_column]
     labels = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
 
