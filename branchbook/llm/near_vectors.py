@@ -3,9 +3,14 @@
 A vector is rotated at random, by sign flips and fast Hadamard transforms, and its
 bucket is the axis that it then lies closest to.  ``HASHES`` such axes together
 name a bucket of one table, and there are ``TABLES`` tables.  A vector also goes to
-the buckets that it misses most narrowly.  All pairs within a bucket are compared
-by cosine in double precision, in blocks of bounded size; only counts and a few
-links for each vector leave the task.
+the buckets that it misses most narrowly.
+
+Only ids and sketches of 128 bits travel to the buckets.  The sketches of two vectors
+differ in about as many bits as their angle is wide, so they tell which vectors of a
+bucket may be near each other.  Such a party often meets in many buckets; it is named
+after its members and so counts once.  Its vectors are then fetched, and all pairs of
+the party are compared by cosine in double precision.  Only counts and a few links for
+each vector leave the task.
 """
 
 from __future__ import annotations
@@ -23,8 +28,8 @@ from branchbook.operators.graph import component_roots
 
 TABLES, HASHES, PROBES = 10, 2, 2
 ROTATIONS = 3
-BLOCK = 1024  # vectors of a bucket compared with each other in one go
-_TABLE_SHIFT = np.uint64(56)
+BLOCK = 1024  # a crowded bucket is cut into blocks of about so many vectors, compared two at a time
+SKETCH_BITS = 128
 
 
 def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -46,7 +51,7 @@ def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
 
 def buckets(vectors: np.ndarray) -> np.ndarray:
     """(rows, TABLES, 1 + PROBES) bucket numbers: the own bucket and the nearest misses."""
-    size, n = vectors.shape[1], np.arange(len(vectors))
+    length, n = vectors.shape[1], np.arange(len(vectors))
     out = np.empty((len(vectors), TABLES, 1 + PROBES), np.uint64)
     for table in range(TABLES):
         axes, gaps = [], []
@@ -60,73 +65,110 @@ def buckets(vectors: np.ndarray) -> np.ndarray:
         # Each probe replaces one axis by its runner-up; the smallest gaps are taken.
         order = np.argsort(np.concatenate(gaps, axis=1), axis=1, kind="stable")[:, :PROBES]
         for probe in range(1 + PROBES):
-            code = np.full(len(vectors), size, np.uint64)
+            code = np.full(len(vectors), length * TABLES + table, np.uint64)
             for k in range(HASHES):
                 rank = np.zeros(len(vectors), int)
                 if probe:
                     choice = order[:, probe - 1]
                     rank = np.where(choice // PROBES == k, choice % PROBES + 1, 0)
-                code = mixed(code * np.uint64(0x9E3779B97F4A7C15) + axes[k][n, rank] + np.uint64(1))
-            out[:, table, probe] = (code >> np.uint64(8)) | (np.uint64(table) << _TABLE_SHIFT)
+                code = code * np.uint64(2 * x.shape[1]) + axes[k][n, rank]
+            out[:, table, probe] = code
     return out
 
 
+def sketches(vectors: np.ndarray) -> np.ndarray:
+    """(rows, 2) numbers whose bits tell on which side of random planes a vector lies."""
+    planes = np.random.Generator(np.random.PCG64(vectors.shape[1])).standard_normal((vectors.shape[1], SKETCH_BITS))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+
+
+def most_differing_bits(least: float) -> int:
+    """Vectors of cosine ``least`` differ in more bits once in 300,000 pairs."""
+    share = np.arccos(np.clip(least, -1, 1)) / np.pi
+    return int(np.ceil(SKETCH_BITS * share + 4.5 * np.sqrt(SKETCH_BITS * share * (1 - share))))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for _, same in frame.groupby(frame["vector"].map(len)):
-            codes = buckets(np.stack(same["vector"].to_list()).astype(float)).reshape(len(same), -1)
-            yield same[["id", "copies"]].assign(
-                vector=[np.asarray(v, float).tobytes() for v in same["vector"]], codes=list(codes.view(np.int64))
+            x = _unit(np.stack(same["vector"].to_list()).astype(float))
+            left, right = sketches(x).T
+            yield same[["id", "copies", "key", "second_key"]].assign(
+                vector=[v.tobytes() for v in same["vector"]], codes=list(buckets(x).reshape(len(x), -1).view(np.int64)),
+                left=left, right=right,
             )
 
 
-def _seen_before(left: np.ndarray, right: np.ndarray, bucket: np.uint64) -> np.ndarray:
-    """Which pairs also share a bucket of a smaller number, where they are counted."""
-    seen = np.zeros(len(left), bool)
-    for table in range(int(bucket >> _TABLE_SHIFT) + 1):
-        for code in left[:, table].T:
-            seen |= (code < bucket) & (right[:, table] == code[:, None]).any(axis=1)
-    return seen
+def _first_reached(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows, the first row that it reaches over the pairs."""
+    first = np.arange(n)
+    while True:
+        lower = first.copy()
+        np.minimum.at(lower, left, first[right])
+        np.minimum.at(lower, right, first[left])
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
 
 
-def _linked(least: float):
-    """For each vector of a cell: how many vectors it links with, and the smallest id reached there."""
+def _parties(most: int):
+    """The vectors of each cell that may be near another one there, under the name of their party."""
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, ["bucket", "row", "column"]):
-            parts = []
-            for start, end in group_bounds(frame, ["bucket", "row", "column"]):
+            bits, ids = frame[["left", "right"]].to_numpy().astype(np.uint64), frame["id"].to_numpy()
+            end = np.concatenate([np.full(b - a, b) for a, b in group_bounds(frame, ["bucket", "row", "column"])])
+            rows, step, pairs = np.arange(len(frame)), 1, []
+            while len(rows := rows[rows + step < end[rows]]):
+                near = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]).sum(axis=1) <= most]
+                pairs.append((near, near + step))
+                step += 1
+            if not pairs:
+                continue
+            left, right = map(np.concatenate, zip(*pairs, strict=True))
+            first = _first_reached(left, right, len(frame))
+            inside = np.union1d(left, right)
+            name = np.zeros(len(frame), np.uint64)
+            np.add.at(name, first[inside], mixed(ids[inside].astype(np.uint64)))
+            yield pd.DataFrame({"party": name[first[inside]].view(np.int64), "id": ids[inside]})
+
+    return meet
+
+
+def _met_before(parties: pd.Series, party: int) -> np.ndarray:
+    """Which pairs of members also meet in a party of a smaller number, where they are counted."""
+    numbers, member = np.concatenate(parties.to_list()), np.repeat(np.arange(len(parties)), parties.map(len))
+    met = np.zeros((len(parties), len(parties)), bool)
+    earlier = np.flatnonzero(numbers < party)
+    earlier = earlier[np.argsort(numbers[earlier], kind="stable")]
+    for group in np.split(member[earlier], np.flatnonzero(np.diff(numbers[earlier])) + 1):
+        if len(group) > 1:
+            met[np.ix_(group, group)] = True
+    return met
+
+
+def _linked(least: float, dtype: str):
+    """For each member of a party: how many vectors it links with, and the smallest id reached there."""
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, ["party", "bytes"]):
+            for start, end in group_bounds(frame, ["party", "bytes"]):
                 part = frame.iloc[start:end]
-                x = np.frombuffer(b"".join(part["vector"]), float).reshape(len(part), -1)
-                x = x / np.abs(x).max(axis=1, keepdims=True)
-                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                x = _unit(np.frombuffer(b"".join(part["vector"]), dtype).reshape(len(part), -1).astype(float))
                 near = x @ x.T >= least
                 np.fill_diagonal(near, False)
-                if part["row"].iloc[0] != part["column"].iloc[0]:
-                    second = part["second"].to_numpy()
-                    near &= second[:, None] != second
-                left, right = np.nonzero(np.triu(near))
-                if not len(left):
+                if not near.any():
                     continue
-                codes = np.stack(part["codes"].to_list()).view(np.uint64).reshape(len(part), TABLES, -1)
-                bucket = np.array([part["bucket"].iloc[0]]).view(np.uint64)[0]
-                new = np.ones(len(left), bool)
-                for k in range(0, len(left), 65_536):
-                    some = slice(k, k + 65_536)
-                    new[some] = ~_seen_before(codes[left[some]], codes[right[some]], bucket)
-                copies, ids = part["copies"].to_numpy(), part["id"].to_numpy()
-                links = np.bincount(left[new], copies[right[new]], len(part)) + np.bincount(right[new], copies[left[new]], len(part))
-                root = ids.copy()
-                while True:
-                    lower = root.copy()
-                    np.minimum.at(lower, left, root[right])
-                    np.minimum.at(lower, right, root[left])
-                    if (lower == root).all():
-                        break
-                    root = lower
-                parts.append(pd.DataFrame({"id": ids, "links": links.astype(np.int64), "root": root}))
-            if parts:
-                yield pd.concat(parts)
+                ids = part["id"].to_numpy()
+                root = ids[_first_reached(*np.nonzero(np.triu(near)), len(part))]
+                near &= ~_met_before(part["parties"], part["party"].iloc[0])
+                yield pd.DataFrame({"id": ids, "links": near @ part["copies"].to_numpy(), "root": root})
 
     return compare
 
@@ -140,42 +182,58 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_i
     that are null, empty, all zero or hold null or non-finite components have no
     links, nor have rows with a null id, which are kept.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    kind = "float" if dict(vectors.dtypes)[vector_column] == "array<float>" else "double"
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(f"array<{kind}>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v))
     sound = F.coalesce(finite & F.exists("vector", lambda v: v != 0) & F.col("id").isNotNull(), F.lit(False))
+    keys = [F.xxhash64("vector").alias("key"), F.xxhash64(F.lit(1), "vector").alias("second_key")]
     hashed = stored(
         rows.where(sound).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .mapInPandas(_hashed, "id long, copies long, vector binary, codes array<long>"),
+        .select("id", "copies", "vector", *keys)
+        .mapInPandas(
+            _hashed,
+            "id long, copies long, key long, second_key long, vector binary, codes array<long>, left long, right long",
+        ),
         "hashed-vectors",
     )
-    placed = hashed.select("id", F.explode(F.array_distinct("codes")).alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    placed = hashed.select("id", "left", "right", F.explode(F.array_distinct("codes")).alias("bucket"))
+    crowded = stored(
+        placed.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")),
+        "crowded-buckets",
+    )
+    # Blocks of a crowded bucket meet two at a time, which also brings the vectors of each block together.
     cells = (
-        placed.join(shared.where("n > 1"), "bucket").withColumn("own", own)
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select(
-            "id", "bucket", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"),
-            (F.col("own") > F.col("other")).alias("second"),
-        )
+        placed.join(crowded, "bucket", "left").withColumn("own", F.coalesce(F.pmod(F.xxhash64("id"), "blocks"), F.lit(0)).cast("int"))
+        .withColumn("other", F.explode(F.expr("if(blocks is null, array(0), array_remove(sequence(0, blocks - 1), own))")))
+        .select("id", "left", "right", "bucket", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
+    )
+    cell = ["bucket", "row", "column"]
+    parties = stored(
+        cells.repartition(*cell).sortWithinPartitions(*cell)
+        .mapInPandas(_parties(most_differing_bits(least)), "party long, id long").distinct()
+        .groupBy("id").agg(F.collect_list("party").alias("parties")),
+        "vector-parties",
     )
     found = stored(
-        hashed.join(cells, "id").repartition("bucket", "row", "column").sortWithinPartitions("bucket", "row", "column")
-        .mapInPandas(_linked(least), "id long, links long, root long"),
+        hashed.select("id", "copies", "vector", F.octet_length("vector").alias("bytes")).join(parties, "id")
+        .withColumn("party", F.explode("parties"))
+        .repartition("party", "bytes").sortWithinPartitions("party", "bytes", "id")
+        .mapInPandas(_linked(least, "f4" if kind == "float" else "f8"), "id long, links long, root long"),
         "vector-links",
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = component_roots(stored(found.select(F.col("id").alias("src"), F.col("root").alias("dst")).distinct(), "vector-edges"))
     classes = (
-        rows.where(sound).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-        .join(links.withColumnRenamed("id", "first"), "first", "left").join(roots.withColumnRenamed("id", "first"), "first", "left")
+        hashed.select("id", "copies", "key", "second_key").join(links, "id", "left").join(roots, "id", "left")
         .select(
-            "vector", F.coalesce("component", "first").alias("component_id"),
+            "key", "second_key", F.coalesce("component", "id").alias("component_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
     return (
-        rows.withColumn("vector", F.when(sound, F.col("vector"))).join(classes, "vector", "left")
+        rows.select("id", *[F.when(sound, key).alias(name) for key, name in zip(keys, ("key", "second_key"), strict=True)])
+        .join(classes, ["key", "second_key"], "left")
         .select(
             F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("component_id", "id").alias("component_id"),

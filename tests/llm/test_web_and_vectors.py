@@ -133,6 +133,22 @@ def test_vectors_match_brute_force(spark, copies):
     assert near_vectors.near_vectors(frame.where(F.lit(False))).count() == 0
 
 
+def test_vectors_just_near_enough_are_found(spark, monkeypatch):
+    """Pairs at a cosine just above 0.9 among vectors without other links, in crowded buckets too."""
+    draw = np.random.default_rng(2)
+    one, other = draw.normal(size=(2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    rows = np.concatenate([one, 0.9001 * one + np.sqrt(1 - 0.9001**2) * other])
+    frame = spark.createDataFrame([(k, row) for k, row in enumerate(rows.tolist())], "vec_id long, embedding array<float>")
+    for block in (near_vectors.BLOCK, 3):
+        monkeypatch.setattr(near_vectors, "BLOCK", block)
+        found = near_vectors.near_vectors(frame).where("n_links > 0").collect()
+        assert len(found) >= 0.99 * len(rows)
+        assert all(r.n_links == 1 and r.component_id == r.vec_id % 2000 for r in found)
+
+
 def test_ten_outcomes_block_no_unseen_host(spark):
     outcomes = spark.createDataFrame([(f"host{k}.com", int(k < 3)) for k in range(10)], "host string, good int")
     found = host_reputation.host_reputations(spark.createDataFrame([("unseen.com",), ("other.org",)], "host string"), outcomes)
