@@ -11,7 +11,9 @@ of sorting every suffix.
    windows mostly name the same one; such a run of windows is one row.
 2. Sorting a bucket by the identifier of the bytes that its runs span refines it:
    of runs with equal bytes, all but the earliest repeat.  Copies are settled
-   here, a whole run at a time, and first of all inside each input batch.
+   here, a whole run at a time, and first of all inside each input batch.  Tasks take
+   ranges of the sorted runs, so a bucket of any size is dealt over as many tasks as
+   it fills; what lies at the ends of a range is settled by grouping instead.
 3. Where a bucket holds runs of different bytes, as at the ends of a shared
    passage, its windows are refined one by one in the bucket's task.  Sorting gives
    each string of 25 bytes a bucket number.  Sorting by the numbers of two offsets
@@ -131,23 +133,57 @@ def _after_first(group: tuple[np.ndarray, ...], place: tuple[np.ndarray, ...]) -
     return np.logical_or.reduce([p != p[first] for p in place])
 
 
-def _settled(crowded: int):
-    """Runs that repeat, and the earliest of each kind where a bucket holds several kinds (``open``)."""
+def _settled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs that repeat, and the earliest of each kind where a bucket holds several kinds (``open``).
 
-    def settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, ["gram"]):
-            gram, span = frame["gram"].to_numpy(), frame["span"].to_numpy()
-            place = [frame[c].to_numpy() for c in ("id", "text_key", "start")]
-            repeats = frame["repeats"].to_numpy() | _after_first((gram, span), place)
-            new_gram = np.append(True, gram[1:] != gram[:-1])
-            new_kind = (new_gram | np.append(True, span[1:] != span[:-1])) & ~repeats
-            bucket = np.cumsum(new_gram) - 1
-            kinds = np.bincount(bucket, weights=new_kind)[bucket]
-            yield frame[["gram", "id", "text_key", "start", "count"]].assign(
-                open=~repeats, crowded=kinds > crowded
-            )[repeats | (kinds > 1)]
-
-    return settle
+    The first and the last bucket of a task may go on in another one.  Their runs
+    are passed on with their bucket and kind (``span``), to be settled there.
+    """
+    first, held = None, None
+
+    def settle(frame: pd.DataFrame, last: int | None) -> pd.DataFrame:
+        gram, span = frame["gram"].to_numpy(), frame["span"].to_numpy()
+        known = frame["repeats"].to_numpy()
+        cut = ((gram == first) | (gram == last if last is not None else False)) & ~known
+        repeats = known | _after_first((gram, span), tuple(frame[c].to_numpy() for c in ("id", "text_key", "start")))
+        new_gram = np.append(True, gram[1:] != gram[:-1])
+        new_kind = (new_gram | np.append(True, span[1:] != span[:-1])) & ~known
+        bucket = np.cumsum(new_gram) - 1
+        kinds = np.bincount(bucket, weights=new_kind)[bucket].astype(np.int64)
+        return frame[["gram", "span", "id", "text_key", "start", "count"]].assign(
+            open=~repeats, kinds=kinds, cut=cut
+        )[repeats | cut | (kinds > 1)]
+
+    for frame in whole_groups(frames, ["gram"]):
+        if held is None:
+            first = frame["gram"].iloc[0]
+        else:
+            yield settle(held, None)
+        held = frame
+    if held is not None:
+        yield settle(held, held["gram"].iloc[-1])
+
+
+def _settled_runs(runs: DataFrame) -> DataFrame:
+    """(gram, id, text_key, start, count, open, kinds) of the runs that repeat or are open."""
+    order = ["gram", "span", "id", "text_key", "start"]
+    settled = stored(
+        runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+            _settled,
+            "gram long, span long, id long, text_key long, start int, count int, open boolean, kinds long, cut boolean",
+        ),
+        "settled-runs",
+    )
+    place = F.struct("id", "text_key", "start")
+    cut = settled.where("cut").drop("open", "kinds")
+    firsts = stored(cut.groupBy("gram", "span").agg(F.min(place).alias("first")), "first-runs")
+    kinds = firsts.groupBy("gram").agg(F.count("*").alias("kinds"))
+    joined = (
+        cut.join(firsts, ["gram", "span"]).withColumn("open", place == F.col("first"))
+        .join(kinds, "gram").where("kinds > 1 or not open")
+    )
+    columns = ["gram", "id", "text_key", "start", "count", "open", "kinds"]
+    return settled.where("not cut").select(columns).unionByName(joined.select(columns))
 
 
 def _opened(width: int):
@@ -241,16 +277,10 @@ def repeated_spans(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
     ).withColumn("text_key", F.xxhash64("text"))
     texts = own.select("id", "text_key", "text")
-    settled = stored(
-        texts.mapInPandas(
-            _runs(width), "gram long, span long, id long, text_key long, start int, count int, repeats boolean"
-        )
-        .repartition("gram")
-        .sortWithinPartitions("gram", "span", "id", "text_key", "start")
-        .mapInPandas(_settled(crowded), "gram long, id long, text_key long, start int, count int, open boolean, crowded boolean"),
-        "settled-runs",
-    )
-    unsettled = settled.where("open").groupBy("id", "text_key").agg(
+    settled = _settled_runs(texts.mapInPandas(
+        _runs(width), "gram long, span long, id long, text_key long, start int, count int, repeats boolean"
+    ))
+    unsettled = settled.where("open").withColumn("crowded", F.col("kinds") > crowded).groupBy("id", "text_key").agg(
         F.collect_set(F.struct("gram", "start", "count", "crowded")).alias("runs")
     ).select("id", "text_key", "runs.gram", "runs.start", "runs.count", "runs.crowded")
     opened = stored(

@@ -129,6 +129,43 @@ def test_repeated_spans_match_brute_force(documents, crowded):
     assert {r.document.doc_id: (bytes(r.kept_text), len(r.repeated_spans)) for r in found} == want
 
 
+def test_a_passage_in_every_text_is_dealt_over_tasks(spark, monkeypatch):
+    """Bucket 7 holds most runs, bucket 8 copies of one run; of each kind, all but the earliest repeat."""
+    rows = [(7, k % 2500, k, k, 0, 1, False) for k in range(5000)] + [(8, 1, k, k, 0, 1, False) for k in range(2000)]
+    rows += [(100 + k // 2, k % 4, k, k, 9, 1, k % 4 == 1) for k in range(400)]
+    firsts, kinds = {}, {}
+    for gram, span, k, *_, known in rows:
+        firsts.setdefault((gram, span), k)
+        if not known:
+            kinds.setdefault(gram, set()).add(span)
+    want = {
+        (gram, k, firsts[gram, span] == k and not known) for gram, span, k, *_, known in rows
+        if firsts[gram, span] != k or known or len(kinds[gram]) > 1
+    }
+    largest = []
+
+    def measured(table, name, store=repeated_passages.stored):
+        table = store(table, name)
+        if name == "settled-runs":
+            largest.append(table.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0])
+        return table
+
+    monkeypatch.setattr(repeated_passages, "stored", measured)
+    changed = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        names = "gram long, span long, id long, text_key long, start int, count int, repeats boolean"
+        found = repeated_passages._settled_runs(spark.createDataFrame(rows, names)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == len(want) and {(r.gram, r.id, r.open) for r in found} == want
+    assert {r.kinds for r in found if r.gram == 7 and r.open} == {2500}
+    assert largest[0] < len(rows) / 5
+
+
 def test_cut_texts_stay_valid_and_keep_columns(documents):
     cut = repeated_passages.without_repeats(documents)
     assert cut.columns == documents.columns and cut.count() == documents.count()
