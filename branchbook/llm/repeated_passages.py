@@ -117,6 +117,10 @@ def _runs(width: int):
             order = np.lexsort((start, texts, ids, span, gram))
             repeats = np.zeros(len(order), bool)
             repeats[order] = _after_first((gram[order], span[order]), (ids[order], texts[order], start[order]))
+            # Neighbouring runs that repeat go on as one.
+            new = np.append(True, ~(repeats[1:] & repeats[:-1]) | (row[1:] != row[:-1]))
+            count = np.add.reduceat(count, np.flatnonzero(new))
+            gram, span, start, ids, texts, repeats = (part[new] for part in (gram, span, start, ids, texts, repeats))
             gram = np.where(repeats, mixed(texts.astype(np.uint64) + start.astype(np.uint64)), gram)
             yield pd.DataFrame({
                 "gram": gram.view(np.int64), "span": span.view(np.int64), "id": ids, "text_key": texts,
