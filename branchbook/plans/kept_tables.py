@@ -163,28 +163,40 @@ def run_order_state_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the folder's kept periods up to date and return them.
 
     The first call builds them from all runs but the newest two.  Runs not kept yet are
-    then added one by one, and the newest once more, which changes nothing.
+    then added one by one, and the newest once more, which changes nothing.  Without any
+    run there are no periods, and nothing is kept.
     """
+    columns = [
+        "order_no", "valid_from", "valid_to", "location_id", "prefix", "customer_name", "created_by",
+        "salesrep", "po_no", "job_name", "order_date", "open_value",
+    ]
     history = open_source(spark, source_dir).order_history
     periods = OrderPeriods(spark, _kept_root(spark, source_dir))
     times = run_times(history)
+    if not times:
+        return history.withColumns({"valid_from": F.col("as_of"), "valid_to": F.col("as_of")}).select(columns)
     if not periods.store.run_keys():
         periods.build(history.where(F.col("as_of") <= ts_literal((times[:-2] or times[:1])[-1])))
     newest = periods.store.run_keys()[-1]
     for as_of in [*[t for t in times if moment_key(t) > newest], times[-1]]:
         periods.extend(rows_of_run(history, as_of), as_of)
-    return periods.read().select(
-        "order_no", "valid_from", "valid_to", "location_id", "prefix", "customer_name", "created_by",
-        "salesrep", "po_no", "job_name", "order_date", "open_value",
-    )
+    return periods.read().select(columns)
 
 
 def run_customers_over_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add the runs that are not summarised yet, each from its own orders, and answer all ranges."""
+    """Add the runs that are not summarised yet, each from its own orders, and answer all ranges.
+
+    Without any run there are no ranges.
+    """
     history = open_source(spark, source_dir).order_history
     sketches = CustomerSketches(spark, _kept_root(spark, source_dir))
-    known = set(sketches.store.run_keys())
-    for as_of in run_times(history):
+    known, times = set(sketches.store.run_keys()), run_times(history)
+    if not times:
+        return history.select(
+            "location_id", F.col("as_of").alias("first_as_of"), F.col("as_of").alias("last_as_of"),
+            F.lit(0.0).alias("distinct_customers"),
+        )
+    for as_of in times:
         if moment_key(as_of) not in known:
             sketches.add(rows_of_run(history, as_of), as_of)
     return sketches.over_ranges()

@@ -46,6 +46,18 @@ def test_periods_run_by_run_equal_a_build_at_once(spark, data_root, root):
         by_run.extend(rows_of_run(history, times[0]), times[0])
 
 
+@pytest.mark.parametrize("job", [kept_tables.run_order_state_periods, kept_tables.run_customers_over_weeks])
+def test_jobs_start_before_the_first_weekly_run(spark, data_root, root, job):
+    history, _ = some_weeks(spark, data_root, 1)
+    history.limit(0).write.parquet(f"{root}/order_history.parquet")
+    before = job(spark, root)
+    assert before.count() == 0
+    history.write.mode("append").parquet(f"{root}/order_history.parquet")
+    after = job(spark, root)
+    assert after.count() > 0
+    assert after.dtypes == before.dtypes
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_jobs_match_reference_sql(spark, data_root, folder):
     path = os.path.join(data_root, folder)
