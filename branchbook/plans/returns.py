@@ -9,6 +9,11 @@ no join), then the small address table (broadcast by Spark's size check), then t
 (shuffle on location and item).  Unvouched documents can match a line
 several times; reports that need one row per line reduce the unvouched
 table per (document, line) first, so no line is multiplied.
+
+Stock positions and unvouched documents grow with the return lines, so
+both are merge-joined at any size.  Spark's size check goes by the
+compressed files: it would broadcast millions of their few-column rows, and
+every executor would hold them all in memory.
 """
 
 from __future__ import annotations
@@ -172,7 +177,7 @@ def qualifying_return_lines(
         F.col("moving_average_cost").alias("mac"),
     )
     joined = joined.join(
-        stock,
+        stock.hint("merge"),
         (F.col("location_id") == F.col("stock_location_id"))
         & (F.col("inv_mast_uid") == F.col("stock_inv_mast_uid")),
         "inner",
@@ -220,7 +225,7 @@ def open_returns_unsorted(
     lines = qualifying_return_lines(return_hdr, return_line, address, inv_loc, settings)
     uv = _unvouched_keys(unvouched)
     joined = lines.join(
-        uv,
+        uv.hint("merge"),
         (F.col("return_key") == F.col("uv_document")) & (F.col("line_number") == F.col("uv_line")),
         "left",
     )
@@ -283,7 +288,7 @@ def supplier_return_exposure(
         .agg(F.sum("extended_cost_home").alias("uv_cost"))
     )
     lines = lines.join(
-        uv,
+        uv.hint("merge"),
         (F.col("return_key") == F.col("uv_document")) & (F.col("line_number") == F.col("uv_line")),
         "left",
     )

@@ -1,12 +1,17 @@
 """Physical plans stay JVM-side, never pair all rows, and push filters into the scan."""
 
 import contextlib
+import datetime as dt
 import importlib
 import io
 import os
+import re
+from decimal import Decimal
 
 import pytest
 
+from rows import table
+
 MODULES = ["sales", "transfers", "returns", "pricing", "models"]
 JOBS = [
     (m, name)
@@ -81,3 +86,35 @@ def test_rank_limits_apply_before_the_shuffle(spark, folder, job):
 
     text = plan_text(getattr(sales, job)(spark, folder))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.fixture(scope="module")
+def few_returns(spark, tmp_path_factory):
+    """Extracts of one open return line that two unvouched documents match (made up for the test)."""
+    to = tmp_path_factory.mktemp("returns")
+    rows = {
+        "address": [{"id": 10001, "name": "ALDER CREEK", "kind": "LOCATION"}],
+        "return_hdr": [{"inventory_return_hdr_uid": 1, "location_id": 10001, "return_number": 12345,
+                        "supplier_id": 130500, "row_status_flag": 702, "date_created": dt.datetime(2024, 12, 1)}],
+        "return_line": [{"inventory_return_hdr_uid": 1, "line_number": 1, "inv_mast_uid": 1, "item_id": "A",
+                         "qty_returned": Decimal(1), "unit_price": Decimal(3), "row_status_flag": 702}],
+        "inv_loc": [{"item_id": "A", "inv_mast_uid": 1, "location_id": 10001}],
+        "unvouched": [{"unvouched_document_no": "12345", "line_number": 1, "extended_cost_home": Decimal(c)}
+                      for c in (7, 8)],
+    }
+    for name, found in rows.items():
+        table(spark, name, found).write.parquet(str(to / f"{name}.parquet"))
+    return str(to)
+
+
+def joins_by_right_key(text: str) -> dict[str, str]:
+    return {key: join for join, key in re.findall(r"(\w+Join)\b.*\nLeft keys.*\nRight keys \[\d+\]: \[(\w+)#", text)}
+
+
+def test_returns_by_location_year_never_broadcasts_stock_or_unvouched(spark, few_returns):
+    from branchbook.plans import returns
+
+    df = returns.run_returns_by_location_year(spark, few_returns)
+    joins = joins_by_right_key(plan_text(df))
+    assert joins["stock_location_id"] == joins["uv_document"] == "SortMergeJoin"
+    assert [tuple(r) for r in df.collect()] == [("ALDER CREEK", 2024, 1, 6)]
