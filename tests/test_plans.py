@@ -118,3 +118,14 @@ def test_returns_by_location_year_never_broadcasts_stock_or_unvouched(spark, few
     joins = joins_by_right_key(plan_text(df))
     assert joins["stock_location_id"] == joins["uv_document"] == "SortMergeJoin"
     assert [tuple(r) for r in df.collect()] == [("ALDER CREEK", 2024, 1, 6)]
+
+
+def test_returns_crosstab_never_broadcasts_stock_or_unvouched(spark, few_returns):
+    from branchbook.plans import returns
+
+    df = returns.run_returns_crosstab(spark, few_returns)
+    joins = joins_by_right_key(plan_text(df))
+    assert joins["stock_location_id"] == joins["uv_document"] == "SortMergeJoin"
+    row = df.collect()[0]
+    assert (row.location_name, row.return_count_2024, row.unit_price_total_2024) == ("ALDER CREEK", 1, 6)
+    assert (row.return_count_2023, row.unit_price_total_2023) == (0, 0)
